@@ -132,6 +132,34 @@ _NEEDS = {
 _MEASURES = """count(*)::BIGINT AS orders, sum(is_success)::BIGINT AS successes,
   sum(amount)::DECIMAL(38,2) AS amount, sum(latency_ms)::BIGINT AS latency_ms"""
 
+
+def _counter_upsert_sql(key: str, key_length: int, suffix: str) -> str:
+    """Stored counters of one key length plus the log's deltas for that grain."""
+    fields = (("total_order", "totalOrder", "o"), ("total_money", "totalMoney", "a"),
+              ("total_success_order", "totalSuccessOrder", "s"), ("total_millis_time", "totalMillisTime", "l"))
+    pivots = ",\n    ".join(
+        f"max(CASE WHEN field = '{f}{suffix}' THEN TRY_CAST(trim(field_value) AS DECIMAL(38,2)) END) AS {c}"
+        for c, f, _ in fields
+    )
+    outs = ",\n  ".join(
+        f"CAST(CASE WHEN d.k IS NOT NULL THEN coalesce(s.{c}, 0) + d.{m} ELSE s.{c} END AS DECIMAL(38,2)) AS {c}"
+        for c, _, m in fields
+    )
+    return f"""
+WITH stored AS (
+  SELECT counter_key,
+    {pivots}
+  FROM counter_snapshot WHERE length(counter_key) = {key_length} GROUP BY counter_key
+),
+delta AS (
+  SELECT {key} AS k, count(*) AS o, sum(amount) AS a, sum(is_success) AS s, sum(latency_ms) AS l
+  FROM nfacts GROUP BY {key}
+)
+SELECT coalesce(s.counter_key, d.k) AS counter_key,
+  {outs}
+FROM stored s FULL OUTER JOIN delta d ON s.counter_key = d.k"""
+
+
 # Final selects, with the shared steps each one uses.
 QUERY_SQL: dict[str, tuple[tuple[str, ...], str]] = {
     "log_line_decode": (("decoded",), """
@@ -272,7 +300,36 @@ WHERE l.topic = 'topup-log' AND (
   NOT EXISTS (SELECT 1 FROM stored)
   OR EXISTS (SELECT 1 FROM stored s WHERE s.msg_partition = l.msg_partition AND l.msg_offset >= s.next_offset))"""),
     "log_replay_publish": ((), "SELECT value, CAST(NULL AS VARCHAR) AS key FROM topup_log"),
+    "daily_counter_upsert": (("nfacts",), _counter_upsert_sql("day", 8, "")),
+    "hourly_counter_upsert": (("nfacts",), _counter_upsert_sql("hour", 10, "_hour2")),
+    "counter_expiry": (("nfacts",), """
+WITH writes AS (
+  SELECT 'day' AS grain, f.day AS bucket, timezone('UTC', l.publish_ts) AS ts, f.is_success, f.amount, f.latency_ms
+  FROM nfacts f JOIN topup_log l USING (msg_id)
+  UNION ALL
+  SELECT 'hour', f.hour, timezone('UTC', l.publish_ts), f.is_success, f.amount, f.latency_ms
+  FROM nfacts f JOIN topup_log l USING (msg_id)
+),
+gaps AS (
+  SELECT *, lag(ts) OVER (PARTITION BY grain, bucket ORDER BY ts) AS prev_ts FROM writes
+),
+lives AS (
+  SELECT *, sum(CASE WHEN prev_ts IS NULL OR epoch_us(ts) - epoch_us(prev_ts) > 172800000000 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY grain, bucket ORDER BY ts ROWS UNBOUNDED PRECEDING) AS life
+  FROM gaps
+),
+current_life AS (
+  SELECT * FROM (SELECT *, max(life) OVER (PARTITION BY grain, bucket) AS last_life FROM lives)
+  WHERE life = last_life
+),
+as_of AS (SELECT max(timezone('UTC', publish_ts)) AS t FROM topup_log)
+SELECT grain, bucket, count(*)::BIGINT AS orders, sum(is_success)::BIGINT AS successes,
+       sum(amount)::DECIMAL(38,2) AS amount, sum(latency_ms)::BIGINT AS latency_ms, max(ts) AS last_write_ts
+FROM current_life GROUP BY grain, bucket
+HAVING max(ts) >= (SELECT t FROM as_of) - INTERVAL 172800 SECOND"""),
 }
+QUERY_SQL["stream_crash_restart"] = QUERY_SQL["notify_stream_job"]
+QUERY_SQL["stream_top_provinces"] = QUERY_SQL["top_provinces"]
 
 
 def _with_dependencies(names: tuple[str, ...]) -> list[str]:
