@@ -27,8 +27,8 @@ JSON_OPTIONS = {
     "allowUnquotedControlChars": "false",
 }
 
-# JSON whitespace is space, tab, CR and LF; the object must span the rest.
-_OBJECT_SHAPE = r"^[ \t\r\n]*\{(?s:.*)\}[ \t\r\n]*$"
+# JSON whitespace: space, tab, CR and LF.
+_JSON_WHITESPACE = " \t\r\n"
 
 
 def log_array_schema(fields: tuple[tuple[str, str], ...] = LOG_FIELDS) -> T.ArrayType:
@@ -46,8 +46,10 @@ def parse_log_array(value: Column, fields: tuple[tuple[str, str], ...] = LOG_FIE
 
 def is_object(value: Column, parsed: Column) -> Column:
     """True when the line is exactly one JSON object; never null."""
+    body = F.btrim(value, F.lit(_JSON_WHITESPACE))
     return F.coalesce(
-        value.rlike(_OBJECT_SHAPE)
+        body.startswith(F.lit("{"))
+        & body.endswith(F.lit("}"))
         & (F.size(parsed) == 1)
         & parsed.getItem(0).isNotNull(),
         F.lit(False),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rechargeflow.functions.json_fields import log_fields, parse_log_array
@@ -19,10 +19,24 @@ from rechargeflow.schema import LOG_FIELDS
 DECODED_FIELDS: tuple[str, ...] = tuple(name for name, _ in LOG_FIELDS)
 
 
+def evaluate_once(df: DataFrame, *cols: Column) -> DataFrame:
+    """``df.select(*cols)``, with each column computed exactly once per row.
+
+    The columns are produced by a generator that emits one row per input row.
+    The optimizer does not copy a generator's expressions into later filters
+    or projections, so an expensive column (a JSON parse, a timestamp) is not
+    re-evaluated wherever a filter on it is pushed down.
+    """
+    return df.select(F.inline(F.array(F.struct(*cols))))
+
+
 def decode_log(log: DataFrame, keep: Sequence[str] = ("msg_id",), value_col: str = "value") -> DataFrame:
     """Adds ``is_object``, the decoded fields and ``stage``; keeps ``keep`` and the raw value."""
     keep = [c for c in keep if c != value_col]
-    parsed = log.select(*keep, F.col(value_col).alias("value"), parse_log_array(F.col(value_col)).alias("_parsed"))
+    value = F.col(value_col)
+    parsed = evaluate_once(
+        log, *[F.col(c) for c in keep], value.alias("value"), parse_log_array(value).alias("_parsed")
+    )
     decoded = parsed.select(*keep, "value", *log_fields(F.col("value"), F.col("_parsed")))
     return decoded.withColumn("stage", canonical_stage(F.col("service_name")))
 

@@ -24,7 +24,7 @@ from rechargeflow.functions.measures import (
     success_latency_ms,
 )
 from rechargeflow.functions.timestamps import compact_timestamp
-from rechargeflow.operators.decode import decode_log
+from rechargeflow.operators.decode import decode_log, evaluate_once
 from rechargeflow.operators.lookup import attach_province
 from rechargeflow.schema import (
     END_TIME_COLUMN,
@@ -48,8 +48,9 @@ def _end_time_text(stage: Column) -> Column:
 def classify(decoded: DataFrame) -> DataFrame:
     """Adds ``request_ts``, ``end_ts``, ``ok`` and ``reject_reason`` (NULL when accepted)."""
     stage = F.col("stage")
-    typed = decoded.select(
-        "*",
+    typed = evaluate_once(
+        decoded,
+        *[F.col(c) for c in decoded.columns],
         compact_timestamp(F.col("request_id")).alias("request_ts"),
         compact_timestamp(_end_time_text(stage)).alias("end_ts"),
         is_success(F.col("business_result")).alias("ok"),

@@ -1,10 +1,13 @@
 """Province lookup: a left equi-join of facts to the province dimension.
 
-The dimension is broadcast only after its row count is checked against a
-limit, so a dimension that grew unexpectedly falls back to a shuffle join
-instead of exhausting executor memory. Codes match exactly; an unknown or
-missing code keeps the row and gets the empty name, so all unknown codes form
-one ``''`` group in roll-ups.
+The join carries no broadcast hint by default: Spark's planner broadcasts the
+dimension only while its size estimate is under
+``spark.sql.autoBroadcastJoinThreshold`` (and adaptive execution re-checks the
+actual size at run time), falling back to a shuffle join beyond it. A caller
+that wants an explicit bound passes ``max_broadcast_rows``: the dimension is
+then counted and broadcast only when it has at most that many rows. Codes
+match exactly; an unknown or missing code keeps the row and gets the empty
+name, so all unknown codes form one ``''`` group in roll-ups.
 """
 
 from __future__ import annotations
@@ -36,13 +39,14 @@ def attach_province(
     dimension: DataFrame,
     code_col: str = "province_code",
     name_col: str = "province",
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Adds ``name_col``: the dimension name of ``code_col``, or ``''`` when unknown or null."""
     dim = dimension.select(
         F.col("province_code").alias("_dim_code"), F.col("province").alias("_dim_name")
     )
-    dim = bounded_broadcast(dim, max_broadcast_rows)
+    if max_broadcast_rows is not None:
+        dim = bounded_broadcast(dim, max_broadcast_rows)
     joined = df.join(dim, df[code_col] == dim["_dim_code"], "left")
     return joined.withColumn(
         name_col, F.coalesce(F.col("_dim_name"), F.lit(UNKNOWN_PROVINCE))

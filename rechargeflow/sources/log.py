@@ -17,9 +17,23 @@ RECORDS_PER_SECOND_PER_PARTITION = 100
 BATCH_INTERVAL_SECONDS = 5
 
 
-def read_log_table(spark: SparkSession, path: str) -> DataFrame:
-    """An archived log table (Parquet) with the message columns."""
-    return spark.read.schema(LOG_TABLE_SCHEMA).parquet(path)
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spreads a scan over at least ``min_partitions`` tasks (default: the session's parallelism).
+
+    Parquet splits by row group, so a small log written as one row group is
+    scanned by a single task, which then parses all of its JSON alone. Only
+    such a scan, with fewer splits than cores, is repartitioned (round robin);
+    a large log already has far more splits than cores and is left unshuffled.
+    """
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < wanted:
+        return df.repartition(wanted)
+    return df
+
+
+def read_log_table(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """An archived log table (Parquet) with the message columns, spread over the cores."""
+    return spread(spark.read.schema(LOG_TABLE_SCHEMA).parquet(path), min_partitions)
 
 
 def read_log_text(spark: SparkSession, path: str) -> DataFrame:
