@@ -73,25 +73,33 @@ def rejected_lines(classified: DataFrame, id_col: str = "msg_id") -> DataFrame:
     )
 
 
-def accepted_fact_rows(classified: DataFrame, stage: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Accepted lines of one measured stage as facts without the province name."""
-    if stage not in END_TIME_COLUMN:
-        raise ValueError(f"no end-time field is known for stage {stage!r}")
+def fact_columns() -> list[Column]:
+    """Time keys and measures of a classified line (meaningful for accepted lines)."""
     ok = F.col("ok")
-    rows = classified.where((F.col("stage") == F.lit(stage)) & F.col("reject_reason").isNull())
-    return rows.select(
-        "msg_id",
-        "request_id",
+    return [
         F.substring("request_id", 1, 8).alias("day"),
         F.substring("request_id", 1, 10).alias("hour"),
         F.substring("request_id", 1, 12).alias("minute"),
-        "request_ts",
-        "end_ts",
-        "province_code",
         ok.cast("int").alias("is_success"),
         charge_amount(ok, F.col("charge_fee")).alias("amount"),
         success_latency_ms(ok, F.col("request_ts"), F.col("end_ts")).alias("latency_ms"),
-        *keep,
+    ]
+
+
+def is_fact_of(stage: str) -> Column:
+    """True for an accepted line of ``stage``; never null."""
+    if stage not in END_TIME_COLUMN:
+        raise ValueError(f"no end-time field is known for stage {stage!r}")
+    return F.coalesce((F.col("stage") == F.lit(stage)) & F.col("reject_reason").isNull(), F.lit(False))
+
+
+def accepted_fact_rows(classified: DataFrame, stage: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Accepted lines of one measured stage as facts without the province name."""
+    rows = classified.where(is_fact_of(stage))
+    day, hour, minute, success, amount, latency = fact_columns()
+    return rows.select(
+        "msg_id", "request_id", day, hour, minute, "request_ts", "end_ts", "province_code",
+        success, amount, latency, *keep,
     )
 
 

@@ -6,6 +6,11 @@
   (e.g. days) present in the new rows are replaced, all others kept.
 * ``read_partitioned`` reads such a table back with its partition columns as
   strings, so keys like ``20260601`` are not turned into numbers.
+
+Partitioned writes first rebalance the rows by the partition columns: each
+write task then holds rows of one partition value, so a table gets a few
+files per day instead of one per task and day, and adaptive execution splits
+a heavy day into tasks of the advisory size instead of one huge task.
 """
 
 from __future__ import annotations
@@ -24,7 +29,8 @@ def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
 def replace_partitions(df: DataFrame, table_path: str, partition_cols: Sequence[str]) -> None:
     """Replaces exactly the partitions present in ``df``; other partitions stay."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(table_path)
@@ -33,7 +39,7 @@ def replace_partitions(df: DataFrame, table_path: str, partition_cols: Sequence[
 
 def write_partitioned(df: DataFrame, table_path: str, partition_cols: Sequence[str]) -> None:
     """Writes a fresh table partitioned by ``partition_cols``."""
-    df.write.mode("overwrite").partitionBy(*partition_cols).parquet(table_path)
+    df.hint("rebalance", *partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(table_path)
 
 
 def read_partitioned(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:

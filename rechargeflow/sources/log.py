@@ -91,10 +91,17 @@ def kafka_log_stream(spark: SparkSession, options: dict[str, str]) -> DataFrame:
     )
 
 
-def file_log_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The log as a stream of Parquet files landed in a folder, a few files per batch."""
-    return (
+def file_log_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1,
+                    min_partitions: int | None = None) -> DataFrame:
+    """The log as a stream of Parquet files landed in a folder, a few files per batch.
+
+    A landed file is usually a single Parquet row group, read by one task; with
+    ``min_partitions`` each batch is spread round robin over that many tasks
+    before its lines are parsed.
+    """
+    stream = (
         spark.readStream.schema(LOG_TABLE_SCHEMA)
         .option("maxFilesPerTrigger", str(files_per_batch))
         .parquet(landing_dir)
     )
+    return stream.repartition(min_partitions) if min_partitions else stream

@@ -3,8 +3,9 @@
 The job reads the log topic (Kafka, or a landing folder of message files),
 and for each micro-batch, in one ``foreachBatch`` callback:
 
-1. decodes and classifies the batch once and keeps it in memory for the
-   callback (a batch is bounded by the intake cap);
+1. decodes and classifies each message once (defined on the stream itself)
+   and keeps the batch in memory for the callback (a batch is bounded by the
+   intake cap);
 2. writes rejected messages, with their reason, to the quarantine table;
 3. sums the batch's notification facts once at the finest grain
    (day, hour, province) and derives every sink from that small result:
@@ -27,6 +28,7 @@ request-time bucket: nothing is dropped for lateness.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -36,7 +38,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rechargeflow.operators import counters, rollups
 from rechargeflow.operators.decode import decode_log
-from rechargeflow.operators.facts import accepted_fact_rows, classify, rejected_lines
+from rechargeflow.operators.facts import classify, fact_columns, is_fact_of, rejected_lines
 from rechargeflow.operators.lookup import attach_province
 from rechargeflow.schema import RECHARGE_NOTIFY_REQ
 from rechargeflow.sinks import files, layouts
@@ -92,56 +94,73 @@ class NotifyJobTables:
         return self._p("offsets")
 
 
-def write_notify_batch(
-    batch: DataFrame,
-    batch_id: int,
-    dimension: DataFrame,
-    tables: NotifyJobTables,
-    group: str = KPI_GROUP,
-    after_sinks: Callable[[int], None] | None = None,
-) -> None:
-    """Processes one micro-batch of log messages into all sinks (see the module doc)."""
-    classified = classify(decode_log(batch, keep=("msg_id", "topic", "msg_partition", "msg_offset")))
+def classified_messages(stream: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Each message of the stream, decoded and classified once, in a compact form.
+
+    Columns: the message coordinates, ``reject_reason`` and the raw ``value``
+    (kept only for rejected messages), ``is_fact`` (an accepted notification),
+    and the fact's time keys, measures and province. Defined on the stream, so
+    the decoding expressions are analysed once, not again for every batch.
+    """
+    classified = classify(decode_log(stream, keep=("msg_id", "topic", "msg_partition", "msg_offset")))
     rejected = F.col("reject_reason").isNotNull()
-    compact = classified.select(
+    day, hour, _, success, amount, latency = fact_columns()
+    rows = classified.select(
         "msg_id",
         "topic",
         "msg_partition",
         "msg_offset",
         "reject_reason",
         F.when(rejected, F.col("value")).alias("value"),
-        "stage",
-        "request_id",
-        "request_ts",
-        "end_ts",
+        is_fact_of(RECHARGE_NOTIFY_REQ).alias("is_fact"),
+        day,
+        hour,
         "province_code",
-        "ok",
-        "charge_fee",
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        files.write_batch(rejected_lines(compact), tables.quarantine, batch_id)
+        success,
+        amount,
+        latency,
+    )
+    return attach_province(rows, dimension)
+
 
-        facts = attach_province(accepted_fact_rows(compact, RECHARGE_NOTIFY_REQ), dimension)
-        cube = rollups.with_failures(rollups.sum_measures(facts, "day", "hour", "province")).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+def write_notify_batch(
+    batch: DataFrame,
+    batch_id: int,
+    tables: NotifyJobTables,
+    group: str = KPI_GROUP,
+    after_sinks: Callable[[int], None] | None = None,
+) -> None:
+    """Writes one micro-batch of classified messages into all sinks (see the module doc)."""
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cube = rollups.with_failures(
+            rollups.sum_measures(batch.where(F.col("is_fact")), "day", "hour", "province")
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            # The first write computes and caches the batch and its cube.
             files.write_batch(cube, tables.deltas, batch_id)
             day = rollups.resum_measures(cube, "day")
             hour = rollups.resum_measures(cube, "hour")
-            files.write_batch(counters.counter_hash_rows(day, "day", counters.DAY_KEY_LENGTH), tables.day_counters, batch_id)
-            files.write_batch(counters.counter_hash_rows(hour, "hour", counters.HOUR_KEY_LENGTH), tables.hour_counters, batch_id)
-            files.write_batch(layouts.failures_table(cube), tables.failures_table, batch_id)
             daily_orders = rollups.resum_measures(cube, "day", "province")
-            files.write_batch(layouts.province_orders_table(daily_orders), tables.province_orders_table, batch_id)
-            files.write_batch(layouts.hourly_amount_table(cube), tables.hourly_amount_table, batch_id)
+            sinks = [
+                (rejected_lines(batch), tables.quarantine),
+                (counters.counter_hash_rows(day, "day", counters.DAY_KEY_LENGTH), tables.day_counters),
+                (counters.counter_hash_rows(hour, "hour", counters.HOUR_KEY_LENGTH), tables.hour_counters),
+                (layouts.failures_table(cube), tables.failures_table),
+                (layouts.province_orders_table(daily_orders), tables.province_orders_table),
+                (layouts.hourly_amount_table(cube), tables.hourly_amount_table),
+            ]
+            # The remaining sinks read only cached data; their small jobs run concurrently.
+            with ThreadPoolExecutor(max_workers=len(sinks)) as pool:
+                for done in [pool.submit(files.write_batch, df, path, batch_id) for df, path in sinks]:
+                    done.result()
         finally:
             cube.unpersist()
         if after_sinks is not None:
             after_sinks(batch_id)
-        files.write_batch(offset_store.committed_offsets(compact, group), tables.offsets, batch_id)
+        files.write_batch(offset_store.committed_offsets(batch, group), tables.offsets, batch_id)
     finally:
-        compact.unpersist()
+        batch.unpersist()
 
 
 def start_notify_stream_job(
@@ -156,17 +175,17 @@ def start_notify_stream_job(
 ) -> StreamingQuery:
     """Starts the job on a stream of log messages; returns the running query.
 
-    ``dimension`` is read once and kept in memory; it is small and of fixed size.
+    ``dimension`` is a small static table joined to the stream.
     ``after_sinks`` runs after a batch's sinks are written and before its
     offsets are recorded (a hook for monitoring, or for crash drills).
     """
-    dim = dimension.persist(StorageLevel.MEMORY_AND_DISK)
+    messages = classified_messages(stream, dimension)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_notify_batch(batch, batch_id, dim, tables, group, after_sinks)
+        write_notify_batch(batch, batch_id, tables, group, after_sinks)
 
     writer = (
-        stream.writeStream.foreachBatch(process)
+        messages.writeStream.foreachBatch(process)
         .option("checkpointLocation", tables.checkpoint)
         .trigger(**(trigger or PRODUCTION_TRIGGER))
     )

@@ -28,6 +28,10 @@ class CrashDrill(RuntimeError):
     """Raised inside a batch to stop the stream abruptly during a drill."""
 
 
+def _stream(spark: SparkSession, landing: str) -> DataFrame:
+    return file_log_stream(spark, landing, min_partitions=spark.sparkContext.defaultParallelism)
+
+
 def _land(spark: SparkSession, tables: str, root: str, files: int) -> str:
     landing = f"{root}/landing"
     land_messages(TableFolder(spark, tables).log(), landing, files)
@@ -42,7 +46,7 @@ def run_notify_job(spark: SparkSession, tables: str, files: int = REPLAY_FILES,
     out = notify_job.NotifyJobTables(f"{root}/sinks")
     dimension = TableFolder(spark, tables).dimension()
     query = notify_job.start_notify_stream_job(
-        spark, file_log_stream(spark, landing), dimension, out, trigger=RUN_TO_END
+        spark, _stream(spark, landing), dimension, out, trigger=RUN_TO_END
     )
     query.awaitTermination()
     return out
@@ -77,14 +81,14 @@ def stream_crash_restart(spark: SparkSession, tables: str, crash_after_batch: in
             raise CrashDrill(f"stopping inside batch {batch_id}")
 
     first = notify_job.start_notify_stream_job(
-        spark, file_log_stream(spark, landing), dimension, out, trigger=RUN_TO_END, after_sinks=crash
+        spark, _stream(spark, landing), dimension, out, trigger=RUN_TO_END, after_sinks=crash
     )
     try:
         first.awaitTermination()
     except StreamingQueryException:
         pass
     second = notify_job.start_notify_stream_job(
-        spark, file_log_stream(spark, landing), dimension, out, trigger=RUN_TO_END
+        spark, _stream(spark, landing), dimension, out, trigger=RUN_TO_END
     )
     second.awaitTermination()
     return notify_job.stored_totals(spark, out)
@@ -95,7 +99,7 @@ def stream_running_totals(spark: SparkSession, tables: str, files: int = REPLAY_
     root = work_dir(spark, "running-totals")
     landing = _land(spark, tables, root, files)
     query = views.start_running_totals(
-        file_log_stream(spark, landing), f"{root}/updates", f"{root}/_checkpoint", trigger=RUN_TO_END
+        _stream(spark, landing), f"{root}/updates", f"{root}/_checkpoint", trigger=RUN_TO_END
     )
     query.awaitTermination()
     return views.latest_totals(spark, f"{root}/updates")
@@ -107,7 +111,7 @@ def stream_top_provinces(spark: SparkSession, tables: str, k: int = 10, files: i
     landing = _land(spark, tables, root, files)
     dimension = TableFolder(spark, tables).dimension()
     query = views.start_province_leaderboard(
-        file_log_stream(spark, landing), dimension, f"{root}/rankings", f"{root}/_checkpoint", k,
+        _stream(spark, landing), dimension, f"{root}/rankings", f"{root}/_checkpoint", k,
         trigger=RUN_TO_END,
     )
     query.awaitTermination()
