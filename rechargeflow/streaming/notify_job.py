@@ -42,6 +42,7 @@ from rechargeflow.operators.facts import classify, fact_columns, is_fact_of, rej
 from rechargeflow.operators.lookup import attach_province
 from rechargeflow.schema import RECHARGE_NOTIFY_REQ
 from rechargeflow.sinks import files, layouts
+from rechargeflow.sinks.key_value import write_counter_hashes
 from rechargeflow.sources import offsets as offset_store
 
 KPI_GROUP = "topup-kpi"
@@ -129,6 +130,7 @@ def write_notify_batch(
     tables: NotifyJobTables,
     group: str = KPI_GROUP,
     after_sinks: Callable[[int], None] | None = None,
+    counter_client_factory: Callable[[], object] | None = None,
 ) -> None:
     """Writes one micro-batch of classified messages into all sinks (see the module doc)."""
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -154,6 +156,8 @@ def write_notify_batch(
             with ThreadPoolExecutor(max_workers=len(sinks)) as pool:
                 for done in [pool.submit(files.write_batch, df, path, batch_id) for df, path in sinks]:
                     done.result()
+            if counter_client_factory is not None:
+                push_touched_counters(batch.sparkSession, tables, day, hour, counter_client_factory)
         finally:
             cube.unpersist()
         if after_sinks is not None:
@@ -172,17 +176,20 @@ def start_notify_stream_job(
     group: str = KPI_GROUP,
     after_sinks: Callable[[int], None] | None = None,
     query_name: str | None = None,
+    counter_client_factory: Callable[[], object] | None = None,
 ) -> StreamingQuery:
     """Starts the job on a stream of log messages; returns the running query.
 
     ``dimension`` is a small static table joined to the stream.
     ``after_sinks`` runs after a batch's sinks are written and before its
     offsets are recorded (a hook for monitoring, or for crash drills).
+    With ``counter_client_factory``, the day and hour counters a batch touched
+    are also set to their stored totals in a key-value store.
     """
     messages = classified_messages(stream, dimension)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_notify_batch(batch, batch_id, tables, group, after_sinks)
+        write_notify_batch(batch, batch_id, tables, group, after_sinks, counter_client_factory)
 
     writer = (
         messages.writeStream.foreachBatch(process)
@@ -227,6 +234,19 @@ def stored_counter_totals(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def push_touched_counters(spark: SparkSession, tables: NotifyJobTables, day: DataFrame, hour: DataFrame,
+                          client_factory: Callable[[], object]) -> None:
+    """Sets the counters of the keys in ``day`` and ``hour`` to their totals over all stored batches.
+
+    Totals, not increments, are written, and only keys the batch touched get
+    their time-to-live renewed, so idle keys still expire in the store.
+    """
+    for touched, path in ((day.select(F.col("day").alias("counter_key")), tables.day_counters),
+                          (hour.select(F.col("hour").alias("counter_key")), tables.hour_counters)):
+        totals = stored_counter_totals(spark, path).join(touched, "counter_key", "left_semi")
+        write_counter_hashes(totals, client_factory)
+
+
 def committed_offset_hash(spark: SparkSession, tables: NotifyJobTables, stored: DataFrame) -> DataFrame:
     """The group's offset hash after the recorded batches: the furthest position per field wins."""
     recorded = spark.read.parquet(tables.offsets)
