@@ -25,10 +25,14 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     such a scan, with fewer splits than cores, is repartitioned (round robin);
     a large log already has far more splits than cores and is left unshuffled.
     """
-    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < wanted:
-        return df.repartition(wanted)
-    return df
+    session = df.sparkSession
+    try:
+        wanted = min_partitions or session.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (e.g. Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(wanted) if splits < wanted else df
 
 
 def read_log_table(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
@@ -55,12 +59,15 @@ def kafka_intake_cap(partitions: int, per_partition_rate: int = RECORDS_PER_SECO
 def kafka_source_options(bootstrap_servers: str, topic: str, partitions: int,
                          starting_offsets: str | None = None,
                          per_partition_rate: int = RECORDS_PER_SECOND_PER_PARTITION,
-                         interval_seconds: int = BATCH_INTERVAL_SECONDS) -> dict[str, str]:
+                         interval_seconds: int = BATCH_INTERVAL_SECONDS,
+                         min_tasks: int | None = None) -> dict[str, str]:
     """Options of a Kafka stream of the log topic.
 
     With ``starting_offsets`` (JSON from stored offsets) the query is assigned
     exactly the stored partitions; otherwise it subscribes from the earliest
-    offset. A checkpoint of the query takes precedence over both.
+    offset. A checkpoint of the query takes precedence over both. ``min_tasks``
+    splits each batch's offset ranges over at least that many tasks, so the
+    JSON parse of a batch is not limited to one task per topic partition.
     """
     from rechargeflow.sources.offsets import kafka_assign_json
 
@@ -69,6 +76,8 @@ def kafka_source_options(bootstrap_servers: str, topic: str, partitions: int,
         "maxOffsetsPerTrigger": str(kafka_intake_cap(partitions, per_partition_rate, interval_seconds)),
         "failOnDataLoss": "false",
     }
+    if min_tasks:
+        opts["minPartitions"] = str(min_tasks)
     if starting_offsets:
         opts["assign"] = kafka_assign_json(starting_offsets)
         opts["startingOffsets"] = starting_offsets
