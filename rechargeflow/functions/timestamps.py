@@ -47,7 +47,3 @@ def is_compact_timestamp(text: Column) -> Column:
     """True when the first 17 characters are a valid compact time; never null."""
     return compact_timestamp(text).isNotNull()
 
-
-def compact_text(ts: Column) -> Column:
-    """Formats a timestamp back to 17 digits in UTC (inverse of :func:`compact_timestamp`)."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyyMMddHHmmssSSS")

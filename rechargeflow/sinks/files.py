@@ -46,8 +46,3 @@ def read_partitioned(spark: SparkSession, table_path: str, schema: T.StructType)
     """Reads a partitioned table with an explicit schema (partition columns included)."""
     return spark.read.schema(schema).option("basePath", table_path).parquet(table_path)
 
-
-def schema_with(df: DataFrame, extra: Sequence[tuple[str, T.DataType]]) -> T.StructType:
-    """``df``'s schema plus extra (partition) columns."""
-    fields = list(df.schema.fields) + [T.StructField(n, t) for n, t in extra]
-    return T.StructType(fields)
