@@ -30,14 +30,19 @@ def evaluate_once(df: DataFrame, *cols: Column) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*cols))))
 
 
-def decode_log(log: DataFrame, keep: Sequence[str] = ("msg_id",), value_col: str = "value") -> DataFrame:
-    """Adds ``is_object``, the decoded fields and ``stage``; keeps ``keep`` and the raw value."""
+def decode_log(log: DataFrame, keep: Sequence[str] = ("msg_id",), value_col: str = "value",
+               extra_fields: tuple[tuple[str, str], ...] = ()) -> DataFrame:
+    """Adds ``is_object``, the decoded fields and ``stage``; keeps ``keep`` and the raw value.
+
+    ``extra_fields`` adds more (column, JSON key) pairs to the seven fields read by default.
+    """
     keep = [c for c in keep if c != value_col]
+    fields = LOG_FIELDS + tuple(extra_fields)
     value = F.col(value_col)
     parsed = evaluate_once(
-        log, *[F.col(c) for c in keep], value.alias("value"), parse_log_array(value).alias("_parsed")
+        log, *[F.col(c) for c in keep], value.alias("value"), parse_log_array(value, fields).alias("_parsed")
     )
-    decoded = parsed.select(*keep, "value", *log_fields(F.col("value"), F.col("_parsed")))
+    decoded = parsed.select(*keep, "value", *log_fields(F.col("value"), F.col("_parsed"), fields))
     return decoded.withColumn("stage", canonical_stage(F.col("service_name")))
 
 

@@ -1,4 +1,5 @@
-"""Inspection of the raw log and the dimension: decoding, quarantine, stages, codes.
+"""Inspection of the raw log and the dimension: decoding, quarantine, stages, codes,
+and feed-quality reports (order funnel, message lateness).
 
 Each function takes a session and a folder of input tables and returns a
 DataFrame; none collects data to the driver.
@@ -8,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rechargeflow.operators import decode, facts, lookup, rollups
+from rechargeflow.operators import decode, facts, lookup, quality, rollups
 from rechargeflow.plans.tables import TableFolder
 from rechargeflow.session import work_dir
 
@@ -49,3 +50,14 @@ def province_code_lookup(spark: SparkSession, tables: str) -> DataFrame:
 def stage_volume_by_day(spark: SparkSession, tables: str) -> DataFrame:
     """Messages and successes per request day and stage, over all five stages."""
     return rollups.stage_volume_by_day(TableFolder(spark, tables).decoded())
+
+
+def order_funnel_by_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct orders reaching each stage per request day, with the share of created orders."""
+    decoded = decode.decode_log(TableFolder(spark, tables).log(), extra_fields=quality.ORDER_ID_FIELD)
+    return quality.order_funnel(decoded)
+
+
+def notification_lateness_by_day(spark: SparkSession, tables: str) -> DataFrame:
+    """How late top-up result messages are published after the result, per request day."""
+    return quality.notification_lateness(TableFolder(spark, tables).notification_facts(keep=("publish_ts",)))

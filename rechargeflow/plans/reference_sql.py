@@ -31,7 +31,7 @@ log_kv AS (
          e.id
   FROM (SELECT msg_id, vj FROM log_obj WHERE is_object) o, json_each(o.vj) e
   WHERE e.key IN ('serviceName', 'bussinessRst', 'chargefee', 'requestId', 'provinceCode',
-                  'receiveNotifyTime', 'endReqTime')
+                  'receiveNotifyTime', 'endReqTime', 'orderId')
 ),
 log_fields AS (
   SELECT msg_id,
@@ -41,13 +41,14 @@ log_fields AS (
          arg_max(sv, id) FILTER (WHERE key = 'requestId').v AS request_id,
          arg_max(sv, id) FILTER (WHERE key = 'provinceCode').v AS province_code,
          arg_max(sv, id) FILTER (WHERE key = 'receiveNotifyTime').v AS receive_notify_time,
-         arg_max(sv, id) FILTER (WHERE key = 'endReqTime').v AS end_req_time
+         arg_max(sv, id) FILTER (WHERE key = 'endReqTime').v AS end_req_time,
+         arg_max(sv, id) FILTER (WHERE key = 'orderId').v AS order_id
   FROM log_kv GROUP BY msg_id
 ),
 decoded AS (
   SELECT o.msg_id, o.value, o.is_object,
          f.service_name, f.business_result, f.charge_fee, f.request_id, f.province_code,
-         f.receive_notify_time, f.end_req_time,
+         f.receive_notify_time, f.end_req_time, f.order_id,
          CASE lower(f.service_name)
            WHEN 'makeneworder' THEN 'makeNewOrder'
            WHEN 'sendpayreq' THEN 'sendPayReq'
@@ -328,6 +329,18 @@ SELECT grain, bucket, count(*)::BIGINT AS orders, sum(is_success)::BIGINT AS suc
 FROM current_life GROUP BY grain, bucket
 HAVING max(ts) >= (SELECT t FROM as_of) - INTERVAL 172800 SECOND"""),
 }
+QUERY_SQL["order_funnel_by_day"] = (("decoded",), """
+WITH per_order AS (
+  SELECT CASE WHEN length(request_id) >= 8 THEN substr(request_id, 1, 8) END AS day, stage, order_id,
+         count(*) AS messages
+  FROM decoded WHERE stage IS NOT NULL AND order_id IS NOT NULL GROUP BY 1, 2, 3
+),
+per_stage AS (
+  SELECT day, stage, count(*)::BIGINT AS orders, sum(messages)::BIGINT AS messages FROM per_order GROUP BY 1, 2
+),
+created AS (SELECT day, orders AS c FROM per_stage WHERE stage = 'makeNewOrder')
+SELECT p.day, p.stage, p.orders, p.messages, p.orders::DOUBLE / c.c AS share_of_created
+FROM per_stage p LEFT JOIN created c ON p.day IS NOT DISTINCT FROM c.day""")
 QUERY_SQL["stream_crash_restart"] = QUERY_SQL["notify_stream_job"]
 QUERY_SQL["stream_top_provinces"] = QUERY_SQL["top_provinces"]
 
