@@ -1,7 +1,7 @@
 """Runs of the streaming jobs over an archived log, to completion.
 
 Each function lands the archived ``topup_log`` in a fresh landing folder
-(several files, so the stream runs several micro-batches), runs a streaming
+(so that the stream runs several micro-batches), runs a streaming
 job over it with an ``availableNow`` trigger under the session's checkpoint
 directory, waits for it to finish, and returns what its sinks hold. They are
 backfills and drills: the production deployment uses the same job functions
@@ -15,12 +15,13 @@ from pyspark.sql.utils import StreamingQueryException
 
 from rechargeflow.plans.tables import TableFolder
 from rechargeflow.session import work_dir
-from rechargeflow.sources.landing import land_messages
+from rechargeflow.sources.landing import files_per_batch, land_messages, landing_file_count
 from rechargeflow.sources.log import file_log_stream
 from rechargeflow.streaming import notify_job, views
 
-# The archived log is replayed as this many landing files, one per micro-batch.
-REPLAY_FILES = 4
+# A small archived log is replayed in this many micro-batches; a large one lands
+# as one file per input split and is read at most MAX_FILES_PER_BATCH files per batch.
+REPLAY_BATCHES = 4
 RUN_TO_END = {"availableNow": True}
 
 
@@ -28,21 +29,25 @@ class CrashDrill(RuntimeError):
     """Raised inside a batch to stop the stream abruptly during a drill."""
 
 
-def _stream(spark: SparkSession, landing: str) -> DataFrame:
-    return file_log_stream(spark, landing, min_partitions=spark.sparkContext.defaultParallelism)
+def _stream(spark: SparkSession, landing: tuple[str, int]) -> DataFrame:
+    path, per_batch = landing
+    return file_log_stream(spark, path, per_batch, min_partitions=spark.sparkContext.defaultParallelism)
 
 
-def _land(spark: SparkSession, tables: str, root: str, files: int) -> str:
-    landing = f"{root}/landing"
-    land_messages(TableFolder(spark, tables).log(), landing, files)
-    return landing
+def _land(spark: SparkSession, tables: str, root: str, batches: int) -> tuple[str, int]:
+    """Lands the archived log under ``root``; returns the folder and the files per batch."""
+    path = f"{root}/landing"
+    log = TableFolder(spark, tables).log()
+    files = landing_file_count(log, batches)
+    land_messages(log, path, files)
+    return path, files_per_batch(files, batches)
 
 
-def run_notify_job(spark: SparkSession, tables: str, files: int = REPLAY_FILES,
+def run_notify_job(spark: SparkSession, tables: str, batches: int = REPLAY_BATCHES,
                    root: str | None = None) -> notify_job.NotifyJobTables:
     """Replays the archived log through the notification job until it is fully read."""
     root = root or work_dir(spark, "notify-stream")
-    landing = _land(spark, tables, root, files)
+    landing = _land(spark, tables, root, batches)
     out = notify_job.NotifyJobTables(f"{root}/sinks")
     dimension = TableFolder(spark, tables).dimension()
     query = notify_job.start_notify_stream_job(
@@ -62,17 +67,18 @@ def stream_batch_deltas(spark: SparkSession, tables: str) -> DataFrame:
     return notify_job.stored_deltas(spark, run_notify_job(spark, tables))
 
 
-def stream_crash_restart(spark: SparkSession, tables: str, crash_after_batch: int = 1,
-                         files: int = REPLAY_FILES) -> DataFrame:
-    """Crash drill: the job dies after a batch's sinks are written, then resumes from its checkpoint.
+def crash_drill(spark: SparkSession, tables: str, crash_after_batch: int = 1,
+                batches: int = REPLAY_BATCHES) -> tuple[notify_job.NotifyJobTables, bool]:
+    """Runs the notification job, kills it inside one batch, and resumes it from its checkpoint.
 
     The first run stops abruptly inside batch ``crash_after_batch``, after its
     sink writes but before Spark records the batch as done. The second run
     starts from the same checkpoint, replays that batch (replacing its earlier
-    writes) and reads the rest. The returned totals equal an uninterrupted run.
+    writes) and reads the rest. Returns the sink folders and whether the
+    first run did stop.
     """
     root = work_dir(spark, "crash-drill")
-    landing = _land(spark, tables, root, files)
+    landing = _land(spark, tables, root, batches)
     out = notify_job.NotifyJobTables(f"{root}/sinks")
     dimension = TableFolder(spark, tables).dimension()
 
@@ -83,21 +89,29 @@ def stream_crash_restart(spark: SparkSession, tables: str, crash_after_batch: in
     first = notify_job.start_notify_stream_job(
         spark, _stream(spark, landing), dimension, out, trigger=RUN_TO_END, after_sinks=crash
     )
+    crashed = False
     try:
         first.awaitTermination()
     except StreamingQueryException:
-        pass
+        crashed = True
     second = notify_job.start_notify_stream_job(
         spark, _stream(spark, landing), dimension, out, trigger=RUN_TO_END
     )
     second.awaitTermination()
+    return out, crashed
+
+
+def stream_crash_restart(spark: SparkSession, tables: str, crash_after_batch: int = 1,
+                         batches: int = REPLAY_BATCHES) -> DataFrame:
+    """Sink totals after a crash drill; they equal an uninterrupted run."""
+    out, _ = crash_drill(spark, tables, crash_after_batch, batches)
     return notify_job.stored_totals(spark, out)
 
 
-def stream_running_totals(spark: SparkSession, tables: str, files: int = REPLAY_FILES) -> DataFrame:
+def stream_running_totals(spark: SparkSession, tables: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Running day and hour totals after the whole log has streamed in."""
     root = work_dir(spark, "running-totals")
-    landing = _land(spark, tables, root, files)
+    landing = _land(spark, tables, root, batches)
     query = views.start_running_totals(
         _stream(spark, landing), f"{root}/updates", f"{root}/_checkpoint", trigger=RUN_TO_END
     )
@@ -105,10 +119,10 @@ def stream_running_totals(spark: SparkSession, tables: str, files: int = REPLAY_
     return views.latest_totals(spark, f"{root}/updates")
 
 
-def stream_top_provinces(spark: SparkSession, tables: str, k: int = 10, files: int = REPLAY_FILES) -> DataFrame:
+def stream_top_provinces(spark: SparkSession, tables: str, k: int = 10, batches: int = REPLAY_BATCHES) -> DataFrame:
     """The live top-k province ranking as it stands after the whole log has streamed in."""
     root = work_dir(spark, "leaderboard")
-    landing = _land(spark, tables, root, files)
+    landing = _land(spark, tables, root, batches)
     dimension = TableFolder(spark, tables).dimension()
     query = views.start_province_leaderboard(
         _stream(spark, landing), dimension, f"{root}/rankings", f"{root}/_checkpoint", k,

@@ -25,14 +25,14 @@ def _batch_totals(spark, tables):
 
 def test_stream_equals_batch_for_any_cut(spark, sf_small):
     expected = _batch_totals(spark, sf_small)
-    for files in (1, 5):
-        out = replays.run_notify_job(spark, sf_small, files=files)
+    for batches in (1, 5):
+        out = replays.run_notify_job(spark, sf_small, batches=batches)
         got = notify_job.stored_totals(spark, out).collect()
         assert compare.same_rows(got, expected), compare.diff(got, expected)
 
 
 def test_sinks_agree_with_the_deltas(spark, sf_small):
-    out = replays.run_notify_job(spark, sf_small, files=3)
+    out = replays.run_notify_job(spark, sf_small, batches=3)
     totals = notify_job.stored_totals(spark, out)
     day = rollups.resum_measures(totals, "day")
     counters = notify_job.stored_counter_totals(spark, out.day_counters)
@@ -53,8 +53,12 @@ def test_sinks_agree_with_the_deltas(spark, sf_small):
 def test_crash_at_any_batch_keeps_totals(spark, sf_small):
     expected = _batch_totals(spark, sf_small)
     for crash_at in (0, 2):
-        got = replays.stream_crash_restart(spark, sf_small, crash_after_batch=crash_at, files=3).collect()
+        out, crashed = replays.crash_drill(spark, sf_small, crash_after_batch=crash_at, batches=3)
+        assert crashed
+        got = notify_job.stored_totals(spark, out).collect()
         assert compare.same_rows(got, expected), compare.diff(got, expected)
+        batch_ids = {r.batch_id for r in notify_job.stored_deltas(spark, out).select("batch_id").distinct().collect()}
+        assert batch_ids == {0, 1, 2}
 
 
 def test_running_totals_and_leaderboard(spark, sf_small):
@@ -62,11 +66,11 @@ def test_running_totals_and_leaderboard(spark, sf_small):
     day = rollups.sum_measures(facts, "day").select(F.lit("day").alias("g"), "day", "orders", "successes", "amount", "latency_ms")
     hour = rollups.sum_measures(facts, "hour").select(F.lit("hour"), "hour", "orders", "successes", "amount", "latency_ms")
     expected = day.unionAll(hour).collect()
-    got = replays.stream_running_totals(spark, sf_small, files=3).collect()
+    got = replays.stream_running_totals(spark, sf_small, batches=3).collect()
     assert compare.same_rows(got, expected), compare.diff(got, expected)
     from rechargeflow.operators import reports
 
-    ranking = replays.stream_top_provinces(spark, sf_small, files=3).collect()
+    ranking = replays.stream_top_provinces(spark, sf_small, batches=3).collect()
     assert compare.same_rows(ranking, reports.province_ranking(facts, 10).collect())
 
 
