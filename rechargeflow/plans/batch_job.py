@@ -7,15 +7,15 @@ partition overwrite (by day, or by run for the quarantine), so running the
 job again on the same input replaces its own rows instead of appending them.
 
 The lines are decoded exactly once: the classified lines (typed fields,
-reject reason, raw value only when rejected) are staged as Parquet under the
-job's folder, and every output is derived from that staged table. This keeps
-the costly JSON parse to one pass and cuts the lineage, so a lost executor
-recomputes from the staged files rather than from the raw log.
+reject reason, raw value only when rejected) are staged as Parquet in a fresh
+folder under the session's checkpoint directory, and every output is derived
+from that staged table. This keeps the costly JSON parse to one pass and cuts
+the lineage, so a lost executor recomputes from the staged files rather than
+from the raw log.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,7 +86,7 @@ def run_request_batch_job(
 
     classified = classify(decode_log(lines, keep=(id_col,)))
     rejected = F.col("reject_reason").isNotNull()
-    staged_path = f"{out}/_staged/{uuid.uuid4().hex}"
+    staged_path = work_dir(spark, "batch-job-staged")
     (
         classified.where(rejected | (F.col("stage") == F.lit(SEND_RECHARGE_REQ)))
         .select(
