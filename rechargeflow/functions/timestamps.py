@@ -1,11 +1,14 @@
 """Compact 17-digit times, ``yyyyMMddHHmmssSSS``, read as UTC wall-clock time.
 
 Request ids start with such a time and the end-time fields hold one. Spark's
-datetime patterns cannot parse the digits run together, so the parts are cut
-out by position and assembled with ``try_make_timestamp``, which returns NULL
-for impossible dates (month 13, 30 February). Hours above 23 and minutes or
-seconds above 59 are refused too (``make_timestamp`` would roll a second of 60
-into the next minute), and so is year 0000, which has no calendar date.
+datetime patterns cannot parse the 17 digits run together, so a ``.`` is put
+before the milliseconds and an explicit ``Z`` offset after them: the text is
+then parsed with ``yyyyMMddHHmmss.SSSX``, which makes the result independent
+of the session time zone. Spark's strict resolver returns NULL (through
+``try_to_timestamp``) for impossible dates such as month 13 or 30 February,
+hours above 23 and minutes or seconds above 59. The first 17 characters must
+all be digits (the pattern alone would accept 16), and year 0000, which has
+no calendar date, is refused.
 """
 
 from __future__ import annotations
@@ -14,36 +17,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SEVENTEEN_DIGITS = r"^[0-9]{17}"
-
-
-def _part(text: Column, pos: int, length: int) -> Column:
-    return F.substring(text, pos, length).try_cast("int")
+_PATTERN = "yyyyMMddHHmmss.SSSX"
 
 
 def compact_timestamp(text: Column) -> Column:
     """Timestamp of the first 17 digits, or NULL when they are not a valid time."""
-    plausible = (
-        text.rlike(_SEVENTEEN_DIGITS)
-        & (F.substring(text, 1, 4) != F.lit("0000"))
-        & (F.substring(text, 13, 2) <= F.lit("59"))
-    )
-    # ssSSS as milliseconds, then exact decimal seconds.
-    seconds = (
-        F.substring(text, 13, 5).try_cast("decimal(5,0)") / F.lit(1000).cast("decimal(4,0)")
-    ).cast("decimal(8,6)")
-    ts = F.try_make_timestamp(
-        _part(text, 1, 4),
-        _part(text, 5, 2),
-        _part(text, 7, 2),
-        _part(text, 9, 2),
-        _part(text, 11, 2),
-        seconds,
-        F.lit("UTC"),
-    )
-    return F.when(plausible, ts)
+    plausible = text.rlike(_SEVENTEEN_DIGITS) & (F.substring(text, 1, 4) != F.lit("0000"))
+    zoned = F.concat(F.substring(text, 1, 14), F.lit("."), F.substring(text, 15, 3), F.lit("Z"))
+    return F.when(plausible, F.try_to_timestamp(zoned, F.lit(_PATTERN)))
 
 
 def is_compact_timestamp(text: Column) -> Column:
     """True when the first 17 characters are a valid compact time; never null."""
     return compact_timestamp(text).isNotNull()
-

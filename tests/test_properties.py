@@ -19,7 +19,6 @@ from builders import compact, dimension_frame, log_frame
 from rechargeflow.operators.facts import notification_facts
 
 PROVINCES = [("100", "North"), ("200", "South")]
-STAGES = {"makeneworder", "sendpayreq", "paynotifyreq", "sendrechargereq", "rechargenotifyreq"}
 ABSENT = object()
 BASE = dt.datetime(2026, 6, 1, 12, 0, 0)
 
