@@ -24,15 +24,13 @@ def parse_province_lines(lines: DataFrame, line_col: str = "line", line_no_col:
 
 
 def read_province_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Numbered lines of a dimension text file (UTF-8, one ``code name`` per line).
+    """Lines of a dimension text file (UTF-8, one ``code name`` per line) with their order.
 
-    The file is small and of fixed size, so it is read whole in one task to
-    number its lines exactly.
+    ``line_no`` increases with the position of the line in the file (it is not
+    consecutive), which is all that "the later line wins" needs.
     """
-    text = spark.read.text(path, wholetext=True)
-    return text.select(
-        F.posexplode(F.split(F.col("value"), r"\r?\n")).alias("pos", "line")
-    ).select((F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    text = spark.read.text(path)
+    return text.select(F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
 
 
 def load_province_dimension(spark: SparkSession, path: str) -> DataFrame:

@@ -147,3 +147,13 @@ def test_fee_and_success_rules(spark):
         assert (g.ok, g.fee_ok) == (r[2], r[3]), r
         if r[2] and r[3] or not r[2]:
             assert g.amount == r[4], r
+
+
+def test_dimension_file_later_line_wins(spark, tmp_path):
+    from rechargeflow.sources.dimension import load_province_dimension
+
+    # A made-up dimension file with a blank line, a tab and a repeated code.
+    path = tmp_path / "city.txt"
+    path.write_text("100 Alpha\n\n200\tBeta\n100 Gamma\r\n300 Delta Ray\n", encoding="utf-8")
+    got = {r.province_code: r.province for r in load_province_dimension(spark, str(path)).collect()}
+    assert got == {"100": "Gamma", "200": "Beta", "300": "Delta"}
