@@ -14,6 +14,7 @@ time apply; the job's own settings (UTC, adaptive execution) are added.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 from collections.abc import Callable
 
@@ -30,7 +31,12 @@ def report_functions() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     for module in (log_quality, notification_kpis, request_kpis):
         for name in dir(module):
             fn = getattr(module, name)
-            if callable(fn) and getattr(fn, "__module__", None) == module.__name__ and not name.startswith("_"):
+            if (
+                inspect.isfunction(fn)
+                and fn.__module__ == module.__name__
+                and not name.startswith("_")
+                and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables"]
+            ):
                 names[name] = fn
     return names
 
