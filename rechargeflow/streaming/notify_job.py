@@ -32,6 +32,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -94,6 +95,10 @@ class NotifyJobTables:
     def offsets(self) -> str:
         return self._p("offsets")
 
+    @property
+    def compacted(self) -> str:
+        return self._p("deltas_compacted")
+
 
 def classified_messages(stream: DataFrame, dimension: DataFrame) -> DataFrame:
     """Each message of the stream, decoded and classified once, in a compact form.
@@ -131,6 +136,7 @@ def write_notify_batch(
     group: str = KPI_GROUP,
     after_sinks: Callable[[int], None] | None = None,
     counter_client_factory: Callable[[], object] | None = None,
+    compact_every: int | None = None,
 ) -> None:
     """Writes one micro-batch of classified messages into all sinks (see the module doc)."""
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -163,6 +169,8 @@ def write_notify_batch(
         if after_sinks is not None:
             after_sinks(batch_id)
         files.write_batch(offset_store.committed_offsets(batch, group), tables.offsets, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_deltas(batch.sparkSession, tables, batch_id)
     finally:
         batch.unpersist()
 
@@ -177,6 +185,7 @@ def start_notify_stream_job(
     after_sinks: Callable[[int], None] | None = None,
     query_name: str | None = None,
     counter_client_factory: Callable[[], object] | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Starts the job on a stream of log messages; returns the running query.
 
@@ -184,12 +193,14 @@ def start_notify_stream_job(
     ``after_sinks`` runs after a batch's sinks are written and before its
     offsets are recorded (a hook for monitoring, or for crash drills).
     With ``counter_client_factory``, the day and hour counters a batch touched
-    are also set to their stored totals in a key-value store.
+    are also set to their stored totals in a key-value store. With
+    ``compact_every``, every that many batches the deltas so far are summed
+    into a snapshot (see :func:`compact_deltas`).
     """
     messages = classified_messages(stream, dimension)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_notify_batch(batch, batch_id, tables, group, after_sinks, counter_client_factory)
+        write_notify_batch(batch, batch_id, tables, group, after_sinks, counter_client_factory, compact_every)
 
     writer = (
         messages.writeStream.foreachBatch(process)
@@ -201,9 +212,47 @@ def start_notify_stream_job(
     return writer.start()
 
 
+def _latest_compaction(spark: SparkSession, tables: NotifyJobTables) -> int | None:
+    """The last batch id covered by the newest compacted snapshot, or None."""
+    try:
+        snapshots = spark.read.parquet(tables.compacted)
+    except AnalysisException:
+        return None
+    return snapshots.agg(F.max(F.col("upto_batch").cast("bigint"))).first()[0]
+
+
+def compact_deltas(spark: SparkSession, tables: NotifyJobTables, upto_batch: int) -> None:
+    """Sums the deltas of batches ``<= upto_batch`` into one snapshot partition.
+
+    Readers then combine the newest snapshot with the batches after it, so
+    they list and read a few files instead of one partition per batch since
+    the stream started. Nothing is deleted; older batch partitions can be
+    expired by the storage's retention. Running it again for the same batch
+    rewrites the same snapshot.
+    """
+    deltas = spark.read.parquet(tables.deltas).where(F.col("batch_id").cast("bigint") <= F.lit(upto_batch))
+    summed = rollups.resum_measures(deltas, "day", "hour", "province")
+    summed.write.mode("overwrite").parquet(f"{tables.compacted}/upto_batch={int(upto_batch)}")
+
+
+def _current_deltas(spark: SparkSession, tables: NotifyJobTables) -> DataFrame:
+    deltas = spark.read.parquet(tables.deltas).select(
+        F.col("batch_id").cast("bigint").alias("batch_id"), "day", "hour", "province",
+        "orders", "successes", "amount", "latency_ms",
+    )
+    upto = _latest_compaction(spark, tables)
+    if upto is None:
+        return deltas
+    snapshot = spark.read.parquet(f"{tables.compacted}/upto_batch={upto}").select(
+        F.lit(upto).cast("bigint").alias("batch_id"), "day", "hour", "province",
+        "orders", "successes", "amount", "latency_ms",
+    )
+    return snapshot.unionByName(deltas.where(F.col("batch_id") > F.lit(upto)))
+
+
 def stored_totals(spark: SparkSession, tables: NotifyJobTables) -> DataFrame:
-    """Totals held by the sinks: per-batch deltas re-summed per (day, hour, province)."""
-    deltas = spark.read.parquet(tables.deltas)
+    """Totals held by the sinks: the compacted snapshot plus later per-batch deltas, per (day, hour, province)."""
+    deltas = _current_deltas(spark, tables)
     summed = rollups.resum_measures(deltas, "day", "hour", "province")
     return rollups.with_failures(summed).select(
         "day", "hour", "province", "orders", "successes", "failures", "amount", "latency_ms"

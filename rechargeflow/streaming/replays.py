@@ -44,14 +44,14 @@ def _land(spark: SparkSession, tables: str, root: str, batches: int) -> tuple[st
 
 
 def run_notify_job(spark: SparkSession, tables: str, batches: int = REPLAY_BATCHES,
-                   root: str | None = None) -> notify_job.NotifyJobTables:
+                   root: str | None = None, compact_every: int | None = None) -> notify_job.NotifyJobTables:
     """Replays the archived log through the notification job until it is fully read."""
     root = root or work_dir(spark, "notify-stream")
     landing = _land(spark, tables, root, batches)
     out = notify_job.NotifyJobTables(f"{root}/sinks")
     dimension = TableFolder(spark, tables).dimension()
     query = notify_job.start_notify_stream_job(
-        spark, _stream(spark, landing), dimension, out, trigger=RUN_TO_END
+        spark, _stream(spark, landing), dimension, out, trigger=RUN_TO_END, compact_every=compact_every
     )
     query.awaitTermination()
     return out

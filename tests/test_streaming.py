@@ -136,3 +136,15 @@ def test_resume_reads_stored_partitions_only(spark):
     everything = offset_store.resume_from_stored_offsets(log, offsets, "nobody", "topup-log")
     assert everything.count() == 9
     assert offset_store.starting_offsets_json(offset_store.parse_stored_offsets(offsets, "g", "topup-log")) == '{"topup-log": {"0": 103}}'
+
+
+def test_compaction_keeps_totals(spark, sf_small):
+    expected = _batch_totals(spark, sf_small)
+    out = replays.run_notify_job(spark, sf_small, batches=4)
+    notify_job.compact_deltas(spark, out, upto_batch=1)
+    got = notify_job.stored_totals(spark, out).collect()
+    assert compare.same_rows(got, expected), compare.diff(got, expected)
+    notify_job.compact_deltas(spark, out, upto_batch=3)
+    assert compare.same_rows(notify_job.stored_totals(spark, out).collect(), expected)
+    rolling = replays.run_notify_job(spark, sf_small, batches=5, compact_every=2)
+    assert compare.same_rows(notify_job.stored_totals(spark, rolling).collect(), expected)
