@@ -113,10 +113,10 @@ def stream_running_totals(spark: SparkSession, tables: str, batches: int = REPLA
     root = work_dir(spark, "running-totals")
     landing = _land(spark, tables, root, batches)
     query = views.start_running_totals(
-        _stream(spark, landing), f"{root}/updates", f"{root}/_checkpoint", trigger=RUN_TO_END
+        _stream(spark, landing), f"{root}/snapshots", f"{root}/_checkpoint", trigger=RUN_TO_END
     )
     query.awaitTermination()
-    return views.latest_totals(spark, f"{root}/updates")
+    return views.latest_totals(spark, f"{root}/snapshots")
 
 
 def stream_top_provinces(spark: SparkSession, tables: str, k: int = 10, batches: int = REPLAY_BATCHES) -> DataFrame:

@@ -41,20 +41,21 @@ def running_totals(facts: DataFrame) -> DataFrame:
     return rollups.sum_measures(keyed, "grain", "bucket")
 
 
-def start_running_totals(stream: DataFrame, updates_path: str, checkpoint: str,
+def start_running_totals(stream: DataFrame, snapshots_path: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
-    """Keeps running day and hour totals; each batch stores the buckets it changed.
+    """Keeps running day and hour totals; each batch stores the complete current totals.
 
-    The query runs in ``update`` mode: a batch writes only the buckets whose
-    totals changed, with their new totals, into its ``batch_id`` partition.
+    The query runs in ``complete`` mode: the state holds one row per day and
+    hour bucket, and every batch writes all of them into its own ``batch_id``
+    partition, so a reader needs only the newest partition.
     """
     totals = running_totals(stream_facts(stream))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        files.write_batch(batch, updates_path, batch_id)
+        files.write_batch(batch, snapshots_path, batch_id)
 
     return (
-        totals.writeStream.outputMode("update")
+        totals.writeStream.outputMode("complete")
         .foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or PRODUCTION_TRIGGER))
@@ -62,16 +63,20 @@ def start_running_totals(stream: DataFrame, updates_path: str, checkpoint: str,
     )
 
 
-def latest_totals(spark: SparkSession, updates_path: str) -> DataFrame:
-    """Current totals: each bucket's row from the latest batch that changed it."""
-    updates = spark.read.parquet(updates_path)
-    latest = updates.groupBy("grain", "bucket").agg(
-        F.max_by(
-            F.struct("orders", "successes", "amount", "latency_ms"), F.col("batch_id").cast("bigint")
-        ).alias("t")
-    )
-    return latest.select(
-        "grain", "bucket", "t.orders", "t.successes", "t.amount", "t.latency_ms"
+def latest_batch(spark: SparkSession, path: str) -> DataFrame:
+    """The partition written by the newest batch of a ``batch_id``-partitioned table.
+
+    Only the partition column is read to find the newest batch; then only
+    that partition's files are read.
+    """
+    newest = spark.read.parquet(path).select(F.max(F.col("batch_id").cast("bigint"))).first()[0]
+    return spark.read.parquet(f"{path.rstrip('/')}/batch_id={newest}")
+
+
+def latest_totals(spark: SparkSession, snapshots_path: str) -> DataFrame:
+    """Current running totals: the newest batch's complete snapshot."""
+    return latest_batch(spark, snapshots_path).select(
+        "grain", "bucket", "orders", "successes", "amount", "latency_ms"
     )
 
 
@@ -99,10 +104,5 @@ def start_province_leaderboard(stream: DataFrame, dimension: DataFrame, rankings
 
 
 def latest_ranking(spark: SparkSession, rankings_path: str) -> DataFrame:
-    """The ranking stored by the latest batch."""
-    rankings = spark.read.parquet(rankings_path)
-    last = rankings.agg(F.max(F.col("batch_id").cast("bigint")).alias("b"))
-    return (
-        rankings.join(F.broadcast(last), F.col("batch_id").cast("bigint") == F.col("b"))
-        .select("rank", "province", "orders", "successes", "success_rate")
-    )
+    """The ranking stored by the newest batch."""
+    return latest_batch(spark, rankings_path).select("rank", "province", "orders", "successes", "success_rate")
