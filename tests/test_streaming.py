@@ -148,3 +148,28 @@ def test_compaction_keeps_totals(spark, sf_small):
     assert compare.same_rows(notify_job.stored_totals(spark, out).collect(), expected)
     rolling = replays.run_notify_job(spark, sf_small, batches=5, compact_every=2)
     assert compare.same_rows(notify_job.stored_totals(spark, rolling).collect(), expected)
+
+
+def test_batches_without_notifications(spark):
+    from rechargeflow.sources.landing import land_messages
+    from rechargeflow.sources.log import file_log_stream
+    from builders import dimension_frame
+
+    # Made-up messages: the first file holds only junk and other stages, the second two results.
+    start = dt.datetime(2026, 6, 1, 10, 0, 0)
+    end = start + dt.timedelta(seconds=2)
+    first = log_frame(spark, ["junk", line(record("sendPayReq", start, None)), ""])
+    second = log_frame(spark, [line(record("reChargeNotifyReq", start, end)),
+                               line(record("reChargeNotifyReq", start, end, status="9999", serial=2))], start_id=10)
+    root = work_dir(spark, "empty-batch")
+    land_messages(first, f"{root}/landing", 1)
+    land_messages(second, f"{root}/landing", 1)
+    tables = notify_job.NotifyJobTables(f"{root}/sinks")
+    query = notify_job.start_notify_stream_job(
+        spark, file_log_stream(spark, f"{root}/landing"), dimension_frame(spark, [("100", "North")]), tables,
+        trigger={"availableNow": True},
+    )
+    query.awaitTermination()
+    totals = notify_job.stored_totals(spark, tables).collect()
+    assert [(r.province, r.orders, r.successes, r.failures, r.latency_ms) for r in totals] == [("North", 2, 1, 1, 2000)]
+    assert spark.read.parquet(tables.quarantine).count() == 2
