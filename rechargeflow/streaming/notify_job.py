@@ -40,7 +40,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rechargeflow.operators import counters, rollups
 from rechargeflow.operators.decode import decode_log
 from rechargeflow.operators.facts import classify, fact_columns, is_fact_of, rejected_lines
-from rechargeflow.operators.lookup import attach_province
+from rechargeflow.operators.lookup import BROADCAST_ROW_LIMIT, attach_province
 from rechargeflow.schema import RECHARGE_NOTIFY_REQ
 from rechargeflow.sinks import files, layouts
 from rechargeflow.sinks.key_value import write_counter_hashes
@@ -100,6 +100,16 @@ class NotifyJobTables:
         return self._p("deltas_compacted")
 
 
+def static_dimension(dimension: DataFrame) -> DataFrame:
+    """The dimension kept in memory for a long-running stream.
+
+    A stream-static join re-runs its static side in every micro-batch; caching
+    the small dimension once avoids re-reading and re-parsing its file each
+    batch. The join then broadcasts it after a row-count check.
+    """
+    return dimension.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def classified_messages(stream: DataFrame, dimension: DataFrame) -> DataFrame:
     """Each message of the stream, decoded and classified once, in a compact form.
 
@@ -126,7 +136,7 @@ def classified_messages(stream: DataFrame, dimension: DataFrame) -> DataFrame:
         amount,
         latency,
     )
-    return attach_province(rows, dimension)
+    return attach_province(rows, static_dimension(dimension), max_broadcast_rows=BROADCAST_ROW_LIMIT)
 
 
 def write_notify_batch(

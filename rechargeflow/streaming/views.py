@@ -9,6 +9,7 @@ query's checkpoint.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rechargeflow.operators import reports, rollups
 from rechargeflow.operators.decode import decode_log
 from rechargeflow.operators.facts import accepted_fact_rows, classify
-from rechargeflow.operators.lookup import attach_province
+from rechargeflow.operators.lookup import BROADCAST_ROW_LIMIT, attach_province
 from rechargeflow.schema import RECHARGE_NOTIFY_REQ
 from rechargeflow.sinks import files
 
@@ -27,7 +28,8 @@ def stream_facts(stream: DataFrame, dimension: DataFrame | None = None) -> DataF
     """Notification facts of a message stream (province attached when a dimension is given)."""
     facts = accepted_fact_rows(classify(decode_log(stream)), RECHARGE_NOTIFY_REQ)
     if dimension is not None:
-        facts = attach_province(facts, dimension)
+        cached = dimension.persist(StorageLevel.MEMORY_AND_DISK)
+        facts = attach_province(facts, cached, max_broadcast_rows=BROADCAST_ROW_LIMIT)
     return facts
 
 
