@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rechargeflow.schema import LOG_TABLE_SCHEMA
 
-# The reference deployment's intake cap and batch interval.
+# Intake cap of the streaming job (records per second per topic partition) and its batch interval.
 RECORDS_PER_SECOND_PER_PARTITION = 100
 BATCH_INTERVAL_SECONDS = 5
 
