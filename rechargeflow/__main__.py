@@ -57,12 +57,15 @@ def _stream_job(spark: SparkSession, args: argparse.Namespace) -> None:
         kafka_log_stream,
         kafka_source_options,
         load_province_dimension,
+        text_log_stream,
     )
     from rechargeflow.streaming.notify_job import NotifyJobTables, start_notify_stream_job
 
     if args.kafka:
         opts = kafka_source_options(args.kafka, args.topic, args.partitions, min_tasks=args.min_tasks)
         stream = kafka_log_stream(spark, opts)
+    elif args.landing_format == "text":
+        stream = text_log_stream(spark, args.landing, args.files_per_batch, min_partitions=args.min_tasks)
     else:
         stream = file_log_stream(spark, args.landing, args.files_per_batch, min_partitions=args.min_tasks)
     trigger = {"availableNow": True} if args.once else None
@@ -90,7 +93,9 @@ def main(argv: list[str] | None = None) -> None:
     stream = sub.add_parser("stream-job", help="top-up notification streaming job")
     source = stream.add_mutually_exclusive_group(required=True)
     source.add_argument("--kafka", help="bootstrap servers")
-    source.add_argument("--landing", help="landing folder of Parquet message files")
+    source.add_argument("--landing", help="landing folder of message files")
+    stream.add_argument("--landing-format", choices=["parquet", "text"], default="parquet",
+                        help="Parquet message files, or text files of log lines as a replay publishes them")
     stream.add_argument("--topic", default="topup-log")
     stream.add_argument("--partitions", type=int, default=12)
     stream.add_argument("--files-per-batch", type=int, default=1)

@@ -11,6 +11,7 @@ from rechargeflow.sources.log import (
     kafka_source_options,
     read_log_table,
     read_log_text,
+    text_log_stream,
 )
 from rechargeflow.sources.offsets import (
     commit_offsets,
@@ -32,4 +33,5 @@ __all__ = [
     "read_province_lines",
     "resume_from_stored_offsets",
     "starting_offsets_json",
+    "text_log_stream",
 ]

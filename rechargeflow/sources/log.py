@@ -114,3 +114,28 @@ def file_log_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
         .parquet(landing_dir)
     )
     return stream.repartition(min_partitions) if min_partitions else stream
+
+
+def text_log_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1,
+                    min_partitions: int | None = None) -> DataFrame:
+    """The log as a stream of text files (one message per LF-terminated line) in a folder.
+
+    This is what a replay publishes to a landing folder. Text lines carry no
+    message coordinates, so ``msg_id``, ``topic``, ``msg_partition``,
+    ``msg_offset`` and ``publish_ts`` are NULL; everything else in the
+    streaming jobs works the same.
+    """
+    lines = (
+        spark.readStream.option("lineSep", "\n")
+        .option("maxFilesPerTrigger", str(files_per_batch))
+        .text(landing_dir)
+    )
+    stream = lines.select(
+        F.lit(None).cast("bigint").alias("msg_id"),
+        F.lit(None).cast("string").alias("topic"),
+        F.lit(None).cast("int").alias("msg_partition"),
+        F.lit(None).cast("bigint").alias("msg_offset"),
+        F.lit(None).cast("timestamp").alias("publish_ts"),
+        "value",
+    )
+    return stream.repartition(min_partitions) if min_partitions else stream

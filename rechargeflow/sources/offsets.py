@@ -85,8 +85,14 @@ def resume_from_stored_offsets(log: DataFrame, offsets: DataFrame, group: str, t
 
 
 def committed_offsets(consumed: DataFrame, group: str) -> DataFrame:
-    """New hash entries after consuming ``consumed``: greatest offset + 1 per partition."""
-    return consumed.groupBy("topic", "msg_partition").agg(
+    """New hash entries after consuming ``consumed``: greatest offset + 1 per partition.
+
+    Messages without coordinates (e.g. read from text files) record nothing.
+    """
+    positioned = consumed.where(
+        F.col("topic").isNotNull() & F.col("msg_partition").isNotNull() & F.col("msg_offset").isNotNull()
+    )
+    return positioned.groupBy("topic", "msg_partition").agg(
         (F.max("msg_offset") + 1).alias("_next")
     ).select(
         F.lit(group).alias("group_id"),

@@ -173,3 +173,21 @@ def test_batches_without_notifications(spark):
     totals = notify_job.stored_totals(spark, tables).collect()
     assert [(r.province, r.orders, r.successes, r.failures, r.latency_ms) for r in totals] == [("North", 2, 1, 1, 2000)]
     assert spark.read.parquet(tables.quarantine).count() == 2
+
+
+def test_stream_of_published_text_lines(spark, sf_small):
+    from rechargeflow.sources.log import text_log_stream
+
+    folder = TableFolder(spark, sf_small)
+    root = work_dir(spark, "text-stream")
+    topic_jobs.publish_to_landing(folder.log(), f"{root}/landing")
+    tables = notify_job.NotifyJobTables(f"{root}/sinks")
+    query = notify_job.start_notify_stream_job(
+        spark, text_log_stream(spark, f"{root}/landing", files_per_batch=2), folder.dimension(), tables,
+        trigger={"availableNow": True},
+    )
+    query.awaitTermination()
+    got = notify_job.stored_totals(spark, tables).collect()
+    expected = _batch_totals(spark, sf_small)
+    assert compare.same_rows(got, expected), compare.diff(got, expected)
+    assert spark.read.parquet(tables.offsets).count() == 0
