@@ -23,6 +23,8 @@ from rechargeflow.streaming import notify_job, views
 # as one file per input split and is read at most MAX_FILES_PER_BATCH files per batch.
 REPLAY_BATCHES = 4
 RUN_TO_END = {"availableNow": True}
+# State partitions of the stateful views (their state is a few hundred keys).
+STATE_PARTITIONS = 2
 
 
 class CrashDrill(RuntimeError):
@@ -108,12 +110,27 @@ def stream_crash_restart(spark: SparkSession, tables: str, crash_after_batch: in
     return notify_job.stored_totals(spark, out)
 
 
+def state_session(spark: SparkSession, partitions: int = STATE_PARTITIONS) -> SparkSession:
+    """A session sharing ``spark``'s cluster whose stateful queries keep ``partitions`` state partitions.
+
+    A streaming aggregation fixes its number of state partitions from
+    ``spark.sql.shuffle.partitions`` when it first starts, and commits every
+    partition's state in every batch. The views keep only a few hundred keys,
+    so a handful of partitions is enough at any data size.
+    """
+    child = spark.newSession()
+    wanted = min(partitions, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    child.conf.set("spark.sql.shuffle.partitions", str(max(1, wanted)))
+    return child
+
+
 def stream_running_totals(spark: SparkSession, tables: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Running day and hour totals after the whole log has streamed in."""
     root = work_dir(spark, "running-totals")
     landing = _land(spark, tables, root, batches)
+    stateful = state_session(spark)
     query = views.start_running_totals(
-        _stream(spark, landing), f"{root}/snapshots", f"{root}/_checkpoint", trigger=RUN_TO_END
+        _stream(stateful, landing), f"{root}/snapshots", f"{root}/_checkpoint", trigger=RUN_TO_END
     )
     query.awaitTermination()
     return views.latest_totals(spark, f"{root}/snapshots")
@@ -123,9 +140,10 @@ def stream_top_provinces(spark: SparkSession, tables: str, k: int = 10, batches:
     """The live top-k province ranking as it stands after the whole log has streamed in."""
     root = work_dir(spark, "leaderboard")
     landing = _land(spark, tables, root, batches)
-    dimension = TableFolder(spark, tables).dimension()
+    stateful = state_session(spark)
+    dimension = TableFolder(stateful, tables).dimension()
     query = views.start_province_leaderboard(
-        _stream(spark, landing), dimension, f"{root}/rankings", f"{root}/_checkpoint", k,
+        _stream(stateful, landing), dimension, f"{root}/rankings", f"{root}/_checkpoint", k,
         trigger=RUN_TO_END,
     )
     query.awaitTermination()
