@@ -78,3 +78,23 @@ def test_rankings_use_limits(spark, sf_small, capsys):
     facts = TableFolder(spark, sf_small).notification_facts()
     assert "TakeOrderedAndProject" in _plan(reports.province_ranking(facts), capsys)
     assert "WindowGroupLimit" in _plan(reports.province_ranking_per_day(facts), capsys)
+
+
+def test_dimension_over_the_bound_is_not_broadcast(spark, capsys):
+    from builders import dimension_frame
+    from rechargeflow.operators.lookup import attach_province
+
+    facts = spark.createDataFrame([("100",), ("200",), ("999",), (None,)], "province_code string")
+    dim = dimension_frame(spark, [("100", "North"), ("200", "South")])
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = attach_province(facts, dim, max_broadcast_rows=1)
+        plan = _plan(joined, capsys)
+        rows = sorted((r.province_code or "", r.province) for r in joined.collect())
+        bounded = _plan(attach_province(facts, dim, max_broadcast_rows=10), capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+    assert rows == [("", ""), ("100", "North"), ("200", "South"), ("999", "")]
+    assert "BroadcastHashJoin" in bounded
