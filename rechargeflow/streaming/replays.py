@@ -1,7 +1,8 @@
 """Runs of the streaming jobs over an archived log, to completion.
 
-Each function lands the archived ``topup_log`` in a fresh landing folder
-(so that the stream runs several micro-batches), runs a streaming
+Each function streams the archived ``topup_log`` (in place when it has
+several files, else from a landing copy split into several files, so that the
+stream runs several micro-batches), runs a streaming
 job over it with an ``availableNow`` trigger under the session's checkpoint
 directory, waits for it to finish, and returns what its sinks hold. They are
 backfills and drills: the production deployment uses the same job functions
@@ -37,9 +38,20 @@ def _stream(spark: SparkSession, landing: tuple[str, int]) -> DataFrame:
 
 
 def _land(spark: SparkSession, tables: str, root: str, batches: int) -> tuple[str, int]:
-    """Lands the archived log under ``root``; returns the folder and the files per batch."""
+    """The folder to stream the archived log from, and the files per batch.
+
+    An archive that already has at least ``batches`` files (any large one) is
+    streamed in place, without a copy. A smaller one is landed under ``root``
+    as more files, so that the replay still runs several micro-batches.
+    """
+    folder = TableFolder(spark, tables)
+    archive = folder.path("topup_log")
+    archived_files = len(spark.read.parquet(archive).inputFiles())
+    if archived_files > 1 and archived_files >= batches:
+        # A multi-file table is a folder, which a file stream can read directly.
+        return archive, files_per_batch(archived_files, batches)
     path = f"{root}/landing"
-    log = TableFolder(spark, tables).log()
+    log = folder.log()
     files = landing_file_count(log, batches)
     land_messages(log, path, files)
     return path, files_per_batch(files, batches)

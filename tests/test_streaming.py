@@ -191,3 +191,17 @@ def test_stream_of_published_text_lines(spark, sf_small):
     expected = _batch_totals(spark, sf_small)
     assert compare.same_rows(got, expected), compare.diff(got, expected)
     assert spark.read.parquet(tables.offsets).count() == 0
+
+
+def test_multi_file_archive_streams_in_place(spark, sf_small):
+    folder = TableFolder(spark, sf_small)
+    tables = work_dir(spark, "archive")
+    folder.log().repartition(6).write.parquet(f"{tables}/topup_log.parquet")
+    folder.province_lines().write.parquet(f"{tables}/province_lines.parquet")
+    root = work_dir(spark, "in-place")
+    path, per_batch = replays._land(spark, tables, root, 3)
+    assert path == f"{tables}/topup_log.parquet" and per_batch == 2
+    out = replays.run_notify_job(spark, tables, batches=3)
+    got = notify_job.stored_totals(spark, out).collect()
+    assert compare.same_rows(got, _batch_totals(spark, sf_small))
+    assert {r.batch_id for r in notify_job.stored_deltas(spark, out).select("batch_id").distinct().collect()} == {0, 1, 2}
