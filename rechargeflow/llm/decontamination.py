@@ -21,23 +21,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rechargeflow.llm.corpus import free_name, read_table, stored
+from rechargeflow.llm.word_windows import NORMAL, WordWindows, words_of
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 16_000_000
 
-# Words are runs of digits, letters a to z and non-ASCII characters; all else separates them.
-_NORMAL = bytes(
-    c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256)
-)
-_BASE = 0x9E3779B97F4A7C15
 _FILTER_BITS = 22
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """The lower-case words of a text, in UTF-8."""
-    return (text or "").encode("utf-8").translate(_NORMAL).split()
-
-
 class WindowIndex:
     """The windows of a block of benchmark texts, with the items each occurs in."""
 
@@ -50,45 +41,28 @@ class WindowIndex:
                 found = self.items.setdefault(size, {}).setdefault(b" ".join(words[i : i + size]), set())
                 if item_id is not None:
                     found.add(str(item_id))
-        self._powers = self._inverses = np.ones(1, np.uint64)
         self._maybe = {}
         for size, windows in self.items.items():
             self._maybe[size] = np.zeros(1 << _FILTER_BITS, bool)
             for window in windows:
-                one = np.frombuffer(window, np.uint8)
-                self._maybe[size][self._hashes(one, np.array([0]), np.array([len(one)])) >> np.uint64(64 - _FILTER_BITS)] = True
-
-    def _hashes(self, letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Polynomial hashes of the byte ranges, from one running sum over the text."""
-        if len(self._powers) <= len(letters):
-            size = 2 * len(letters) + 1
-            self._powers = np.cumprod(np.r_[np.uint64(1), np.full(size, _BASE, np.uint64)])
-            self._inverses = np.cumprod(np.r_[np.uint64(1), np.full(size, pow(_BASE, -1, 1 << 64), np.uint64)])
-        sums = np.zeros(len(letters) + 1, np.uint64)
-        np.cumsum(letters * self._powers[: len(letters)], out=sums[1:])
-        hashes = (sums[ends] - sums[starts]) * self._inverses[starts]
-        return (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
+                self._maybe[size][self._slots(WordWindows(window.split()), size)] = True
+
+    @staticmethod
+    def _slots(words: WordWindows, size: int) -> np.ndarray:
+        return words.hashes(size) >> np.uint64(64 - _FILTER_BITS)
 
     def scan(self, text: str | None) -> tuple[int, list[int], list[int], list[str]]:
         """Word count, first and last words of the hit ranges, and the items whose windows occur."""
         words = words_of(text)
         hit, found = None, set()
-        if words:
-            joined = b" ".join(words)
-            letters = np.frombuffer(joined, np.uint8)
-            gaps = np.flatnonzero(letters == 32)
-            starts, ends = np.r_[0, gaps + 1], np.r_[gaps, len(letters)]
-            for size, windows in self.items.items():
-                if size > len(words):
-                    continue
-                first, last = starts[: len(words) - size + 1], ends[size - 1 :]
-                maybe = self._maybe[size][self._hashes(letters, first, last) >> np.uint64(64 - _FILTER_BITS)]
-                for i in np.flatnonzero(maybe).tolist():
-                    items = windows.get(joined[first[i] : last[i]])
-                    if items is not None:
-                        hit = np.zeros(len(words) + 2, np.int8) if hit is None else hit
-                        hit[i + 1 : i + 1 + size] = 1
-                        found |= items
+        text_windows = WordWindows(words) if words else None
+        for size, windows in self.items.items() if words else ():
+            for i in np.flatnonzero(self._maybe[size][self._slots(text_windows, size)]).tolist():
+                items = windows.get(text_windows.window(i, size))
+                if items is not None:
+                    hit = np.zeros(len(words) + 2, np.int8) if hit is None else hit
+                    hit[i + 1 : i + 1 + size] = 1
+                    found |= items
         if hit is None:
             return len(words), [], [], []
         edges = np.diff(hit)
@@ -156,7 +130,7 @@ def cut_words(text: str | None, ranges: list[tuple[int, int]]) -> str | None:
     if text is None or not ranges:
         return text
     raw = text.encode("utf-8")
-    words = [m.span() for m in re.finditer(rb"[^ ]+", raw.translate(_NORMAL))]
+    words = [m.span() for m in re.finditer(rb"[^ ]+", raw.translate(NORMAL))]
     kept, at = [], 0
     for first, last in sorted(ranges):
         kept.append(raw[at : max(at, words[first][0])])
