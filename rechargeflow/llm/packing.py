@@ -45,7 +45,7 @@ class TokenIds:
     those of its words one after another.
     """
 
-    def __init__(self, tokenizer: str, kept_words: int = 700_000):
+    def __init__(self, tokenizer: str, kept_words: int = 500_000):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.kept: dict[str, bytes] = {}
