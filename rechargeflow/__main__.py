@@ -57,12 +57,18 @@ def _stream_job(spark: SparkSession, args: argparse.Namespace) -> None:
         kafka_log_stream,
         kafka_source_options,
         load_province_dimension,
+        parse_stored_offsets,
+        starting_offsets_json,
         text_log_stream,
     )
     from rechargeflow.streaming.notify_job import NotifyJobTables, start_notify_stream_job
 
     if args.kafka:
-        opts = kafka_source_options(args.kafka, args.topic, args.partitions, min_tasks=args.min_tasks)
+        starts = None
+        if args.offsets:
+            stored = parse_stored_offsets(spark.read.parquet(args.offsets), args.group, args.topic)
+            starts = starting_offsets_json(stored)
+        opts = kafka_source_options(args.kafka, args.topic, args.partitions, starts, min_tasks=args.min_tasks)
         stream = kafka_log_stream(spark, opts)
     elif args.landing_format == "text":
         stream = text_log_stream(spark, args.landing, args.files_per_batch, min_partitions=args.min_tasks)
@@ -98,6 +104,8 @@ def main(argv: list[str] | None = None) -> None:
                         help="Parquet message files, or text files of log lines as a replay publishes them")
     stream.add_argument("--topic", default="topup-log")
     stream.add_argument("--partitions", type=int, default=12)
+    stream.add_argument("--offsets", help="table of stored offsets to start from, unless the job has a checkpoint")
+    stream.add_argument("--group", default="topup-kpi", help="consumer group whose offsets are used")
     stream.add_argument("--files-per-batch", type=int, default=1)
     stream.add_argument("--min-tasks", type=int, default=None)
     stream.add_argument("--dimension", required=True)

@@ -1,6 +1,5 @@
 """Column expressions used by the operators; all run inside Spark's code generation."""
 
-from rechargeflow.functions.json_fields import decode_log_value
 from rechargeflow.functions.measures import (
     charge_amount,
     is_decimal_text,
@@ -14,7 +13,6 @@ __all__ = [
     "canonical_stage",
     "charge_amount",
     "compact_timestamp",
-    "decode_log_value",
     "is_compact_timestamp",
     "is_decimal_text",
     "is_success",

@@ -2,8 +2,9 @@
 
 A line counts as a JSON object only when, apart from surrounding JSON
 whitespace, it is exactly one object. Spark's JSON reader stops after the first
-value and ignores what follows, so the line is parsed wrapped in ``[...]``: a
-second value or trailing text then breaks the array or adds a second element.
+value and ignores what follows, so the line is parsed as the first of two
+elements of an array. Only if the second one comes back as it was written did the
+first one end where the line does.
 One declared schema of string fields is used and nothing is inferred; a bare
 number keeps its JSON text, a repeated key keeps its last value and keys match
 case-sensitively.
@@ -29,6 +30,8 @@ JSON_OPTIONS = {
 
 # JSON whitespace: space, tab, CR and LF.
 _JSON_WHITESPACE = " \t\r\n"
+# The second element of the array, behind the line: an object with one of the fields that are always read.
+_END_KEY, _END_MARK = LOG_FIELDS[0][1], "end of line"
 
 
 def log_array_schema(fields: tuple[tuple[str, str], ...] = LOG_FIELDS) -> T.ArrayType:
@@ -39,8 +42,15 @@ def log_array_schema(fields: tuple[tuple[str, str], ...] = LOG_FIELDS) -> T.Arra
 
 
 def parse_log_array(value: Column, fields: tuple[tuple[str, str], ...] = LOG_FIELDS) -> Column:
-    """Parses ``[value]`` once; the result feeds :func:`log_fields`."""
-    wrapped = F.concat(F.lit("["), value, F.lit("]"))
+    """Parses ``[value, end mark]`` once; the result feeds :func:`log_fields`.
+
+    Bare numbers in the fields are quoted first, which keeps their text: the parser
+    would turn ``1000.00`` into ``1000.0``.
+    """
+    keys = "|".join(key for _, key in fields)
+    number = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+    quoted = F.regexp_replace(value, rf'("(?:{keys})"[ \t\r\n]*:[ \t\r\n]*)({number})(?=[ \t\r\n,}}])', '$1"$2"')
+    wrapped = F.concat(F.lit("["), quoted, F.lit(f', {{"{_END_KEY}": "{_END_MARK}"}}]'))
     return F.from_json(wrapped, log_array_schema(fields), JSON_OPTIONS)
 
 
@@ -50,8 +60,9 @@ def is_object(value: Column, parsed: Column) -> Column:
     return F.coalesce(
         body.startswith(F.lit("{"))
         & body.endswith(F.lit("}"))
-        & (F.size(parsed) == 1)
-        & parsed.getItem(0).isNotNull(),
+        & (F.size(parsed) == 2)
+        & parsed.getItem(0).isNotNull()
+        & (F.get(parsed, F.lit(1)).getField(_END_KEY) == F.lit(_END_MARK)),
         F.lit(False),
     )
 
@@ -67,8 +78,3 @@ def log_fields(
         cols.append(F.when(ok, first.getField(key)).alias(name))
     return cols
 
-
-def decode_log_value(value: Column, fields: tuple[tuple[str, str], ...] = LOG_FIELDS) -> Column:
-    """A single struct column ``(is_object, <fields>...)`` for ad-hoc use in a select."""
-    parsed = parse_log_array(value, fields)
-    return F.struct(*log_fields(value, parsed, fields))

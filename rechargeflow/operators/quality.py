@@ -2,9 +2,8 @@
 
 * ``order_funnel`` counts, per request day, the distinct orders seen at each of
   the five stages and the share of the day's created orders that reached each
-  stage. Distinct orders are counted exactly with a two-step aggregation:
-  (day, stage, order) triples are combined map-side and shuffled by order id,
-  so a busy day or stage is spread over many tasks.
+  stage; orders without a creation message don't count for the share. Messages
+  are summed per order first, so a busy day or stage is spread over many tasks.
 * ``notification_lateness`` measures, per request day, how long after a
   top-up result was produced its message was published: the reason the stream
   jobs keep their totals without a watermark.
@@ -12,10 +11,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rechargeflow.schema import MAKE_NEW_ORDER
+from rechargeflow.schema import MAKE_NEW_ORDER, STAGES
 
 # Extra log field the funnel needs: the order id shared by an order's stages.
 ORDER_ID_FIELD = (("order_id", "orderId"),)
@@ -29,22 +28,20 @@ def order_funnel(decoded: DataFrame) -> DataFrame:
     day = F.when(F.length(rid) >= 8, F.substring(rid, 1, 8))
     per_order = (
         decoded.where(F.col("stage").isNotNull() & F.col("order_id").isNotNull())
-        .groupBy(day.alias("day"), "stage", "order_id")
-        .agg(F.count(F.lit(1)).alias("messages"))
+        .groupBy(day.alias("day"), "order_id")
+        .agg(*[F.count_if(F.col("stage") == F.lit(s)).alias(s) for s in STAGES])
     )
-    per_stage = per_order.groupBy("day", "stage").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("messages").cast("bigint").alias("messages")
+    seen = F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).alias("messages")) for s in STAGES])
+    per_stage = (
+        per_order.select("day", (F.col(MAKE_NEW_ORDER) > 0).alias("created"), F.inline(seen))
+        .where(F.col("messages") > 0)
+        .groupBy("day", "stage")
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("messages").alias("messages"), F.count_if("created").alias("of_created"))
     )
-    created = per_stage.where(F.col("stage") == F.lit(MAKE_NEW_ORDER)).select(
-        F.col("day").alias("_day"), F.col("orders").alias("_created")
-    )
-    joined = per_stage.join(created, per_stage["day"].eqNullSafe(created["_day"]), "left")
-    return joined.select(
-        "day",
-        "stage",
-        "orders",
-        "messages",
-        F.try_divide(F.col("orders").cast("double"), F.col("_created").cast("double")).alias("share_of_created"),
+    created = F.max(F.when(F.col("stage") == F.lit(MAKE_NEW_ORDER), F.col("orders"))).over(Window.partitionBy("day"))
+    return per_stage.select(
+        "day", "stage", "orders", "messages",
+        F.try_divide(F.col("of_created").cast("double"), created.cast("double")).alias("share_of_created"),
     )
 
 

@@ -27,10 +27,8 @@ from rechargeflow.operators.decode import decode_log
 from rechargeflow.operators.facts import accepted_fact_rows, classify
 from rechargeflow.operators.lookup import attach_province
 from rechargeflow.plans.tables import TableFolder
-from rechargeflow.plans.topic_jobs import publish_to_landing
 from rechargeflow.schema import FACT_COLUMNS, SEND_RECHARGE_REQ
 from rechargeflow.session import work_dir
-from rechargeflow.sources.log import read_log_text
 from rechargeflow.sinks import files, layouts
 
 
@@ -152,13 +150,11 @@ def read_daily_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def request_batch_job(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
-    """Writes the archived log out as a log file, runs the batch job on its text lines,
-    and returns the minute table the job wrote."""
+    """Runs the batch job on the archived log's messages and returns the minute table it wrote."""
     folder = TableFolder(spark, tables)
-    out = out_dir or work_dir(spark, "request-batch-job")
-    log_file = f"{out}/log"
-    publish_to_landing(folder.log(), log_file)
-    outputs = run_request_batch_job(spark, read_log_text(spark, log_file), folder.dimension(), out, run_key="topup_log")
+    lines = folder.log().select(F.col("msg_id").alias("line_id"), "value")
+    outputs = run_request_batch_job(
+        spark, lines, folder.dimension(), out_dir or work_dir(spark, "request-batch-job"), run_key="topup_log")
     return read_minute_table(spark, outputs.minute_table)
 
 

@@ -9,6 +9,7 @@ snapshot plus the sum of all deltas, written back as hash entries.
 
 from __future__ import annotations
 
+import datetime
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,7 +94,7 @@ def hourly_counter_upsert(spark: SparkSession, tables: str, store_path: str | No
 def counter_expiry(spark: SparkSession, tables: str, ttl_seconds: int = counters.COUNTER_TTL_SECONDS) -> DataFrame:
     """Day and hour counters alive at the log's last publish time under idle expiry."""
     folder = TableFolder(spark, tables)
-    as_of = folder.log().agg(F.max("publish_ts").alias("as_of")).first()["as_of"]
+    as_of = folder.log().agg(F.max("publish_ts").alias("as_of")).first()["as_of"] or datetime.datetime(1970, 1, 1)
     facts = folder.notification_facts(keep=("publish_ts",))
     live = counters.live_counters(counters.day_and_hour_writes(facts), as_of, ttl_seconds)
     return live.select("grain", "bucket", "orders", "successes", "amount", "latency_ms", "last_write_ts")

@@ -338,9 +338,14 @@ WITH per_order AS (
 per_stage AS (
   SELECT day, stage, count(*)::BIGINT AS orders, sum(messages)::BIGINT AS messages FROM per_order GROUP BY 1, 2
 ),
-created AS (SELECT day, orders AS c FROM per_stage WHERE stage = 'makeNewOrder')
-SELECT p.day, p.stage, p.orders, p.messages, p.orders::DOUBLE / c.c AS share_of_created
-FROM per_stage p LEFT JOIN created c ON p.day IS NOT DISTINCT FROM c.day""")
+created AS (SELECT day, order_id FROM per_order WHERE stage = 'makeNewOrder'),
+reached AS (
+  SELECT p.day, p.stage, count(c.order_id) AS n
+  FROM per_order p LEFT JOIN created c ON p.day IS NOT DISTINCT FROM c.day AND p.order_id = c.order_id GROUP BY 1, 2
+)
+SELECT p.day, p.stage, p.orders, p.messages,
+       r.n::DOUBLE / nullif((SELECT count(*) FROM created c WHERE c.day IS NOT DISTINCT FROM p.day), 0) AS share_of_created
+FROM per_stage p JOIN reached r ON p.day IS NOT DISTINCT FROM r.day AND p.stage = r.stage""")
 QUERY_SQL["stream_crash_restart"] = QUERY_SQL["notify_stream_job"]
 QUERY_SQL["stream_top_provinces"] = QUERY_SQL["top_provinces"]
 

@@ -17,17 +17,25 @@ from pyspark.sql import functions as F
 from rechargeflow.plans.tables import TableFolder
 from rechargeflow.session import work_dir
 from rechargeflow.sources import offsets as offset_store
-from rechargeflow.sources.log import read_log_text
 
 KPI_GROUP = "topup-kpi"
 LOG_TOPIC = "topup-log"
 
 
 def publish_to_landing(lines: DataFrame, landing_dir: str) -> None:
-    """Writes each ``value`` as one text line (LF-terminated) into a landing folder."""
+    """Writes each ``value`` as one text line (LF-terminated) into a landing folder.
+
+    For consumers that read text. A value with a line feed becomes several lines;
+    :func:`publish_messages` keeps it whole.
+    """
     lines.select("value").write.mode("append").option("lineSep", "\n").text(landing_dir)
 
 
+def publish_messages(lines: DataFrame, landing_dir: str) -> None:
+    """Writes each ``value`` as one keyless message of a Parquet landing folder, character for character."""
+    lines.select("value", F.lit(None).cast("string").alias("key")).write.mode("append").parquet(landing_dir)
+
+
 def publish_to_kafka(lines: DataFrame, bootstrap_servers: str, topic: str) -> None:
     """Sends each ``value`` to a Kafka topic with no message key (needs the Kafka connector)."""
     (
@@ -42,8 +50,8 @@ def publish_to_kafka(lines: DataFrame, bootstrap_servers: str, topic: str) -> No
 def log_replay_publish(spark: SparkSession, tables: str, landing_dir: str | None = None) -> DataFrame:
     """Publishes the log's lines to a landing folder and returns the published messages."""
     landing = landing_dir or work_dir(spark, "landing")
-    publish_to_landing(TableFolder(spark, tables).log(), landing)
-    return read_log_text(spark, landing).select("value", F.lit(None).cast("string").alias("key"))
+    publish_messages(TableFolder(spark, tables).log(), landing)
+    return spark.read.parquet(landing)
 
 
 def resume_from_stored_offsets(spark: SparkSession, tables: str, group: str = KPI_GROUP,

@@ -2,8 +2,8 @@
 
 Jobs that write intermediate or sink tables put them under the folder the
 cluster names as its checkpoint directory (``spark.checkpoint.dir``), which is
-shared storage on a cluster. Only when the session has none, as in a local
-test session, is a local folder created and registered.
+shared storage on a cluster. Where it is unset, a local session gets a local
+folder, and any other master an error.
 """
 
 from __future__ import annotations
@@ -56,6 +56,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir")
     if configured:
         sc.setCheckpointDir(configured)
+    elif not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="rechargeflow-checkpoints-"))
     return sc.getCheckpointDir()

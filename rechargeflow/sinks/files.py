@@ -1,7 +1,7 @@
 """Parquet writers whose re-runs never duplicate rows.
 
-* ``write_batch`` overwrites one ``batch_id=<n>`` partition, so a stream
-  batch replayed after a crash replaces its own earlier output.
+* ``write_batch`` overwrites one ``batch_id=<n>`` partition of its run, so a
+  stream batch replayed after a crash replaces its own earlier output.
 * ``replace_partitions`` uses dynamic partition overwrite: the partitions
   (e.g. days) present in the new rows are replaced, all others kept.
 * ``read_partitioned`` reads such a table back with its partition columns as
@@ -21,9 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
-    """Writes ``df`` as the ``batch_id`` partition of a table, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/batch_id={int(batch_id)}")
+def write_batch(df: DataFrame, table_path: str, batch_id: int, run: str | None = None) -> None:
+    """Writes ``df`` as the ``batch_id`` partition of a table, replacing an earlier attempt.
+
+    Batch ids restart at 0 with every new checkpoint. A table that outlives its
+    checkpoints needs ``run``, a name that each checkpoint has for itself.
+    """
+    part = f"run={run}/" if run else ""
+    df.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{part}batch_id={int(batch_id)}")
 
 
 def replace_partitions(df: DataFrame, table_path: str, partition_cols: Sequence[str]) -> None:

@@ -21,8 +21,9 @@ def failures_table(hourly_failures: DataFrame) -> DataFrame:
 
 
 def province_orders_table(daily_orders: DataFrame) -> DataFrame:
-    """``table13``: provience, totalOrder, totalSuccessOrder (the day is not part of it)."""
+    """``table13``: day, provience, totalOrder, totalSuccessOrder; the old layout has no day."""
     return daily_orders.select(
+        "day",
         F.col("province").alias("provience"),
         F.col("orders").alias("totalOrder"),
         F.col("successes").alias("totalSuccessOrder"),
@@ -30,9 +31,10 @@ def province_orders_table(daily_orders: DataFrame) -> DataFrame:
 
 
 def hourly_amount_table(hourly_amount: DataFrame) -> DataFrame:
-    """``table14``: hour, totalSuccessOrder, money (the province is not part of it)."""
+    """``table14``: hour, provience, totalSuccessOrder, money; the old layout has no province."""
     return hourly_amount.select(
         "hour",
+        F.col("province").alias("provience"),
         F.col("successes").alias("totalSuccessOrder"),
         F.col("amount").alias("money"),
     )

@@ -2,37 +2,15 @@
 
 A file stream reads a landing folder a few files per micro-batch. Writing an
 archived log there, range-partitioned by publish time, replays the topic in
-roughly its arrival order. The number of files follows the size of the
-input (about one per input split), so a large archive lands as many
-well-sized files rather than a few huge ones.
+roughly its arrival order.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 
 from rechargeflow.schema import LOG_TABLE_SCHEMA
 
-# At most this many landed files go into one micro-batch of a replay.
-MAX_FILES_PER_BATCH = 1024
-
-
-def landing_file_count(log: DataFrame, batches: int) -> int:
-    """About one file per input split of ``log``, rounded up to a multiple of ``batches``."""
-    try:
-        splits = log.rdd.getNumPartitions()
-    except Exception:
-        splits = 1
-    batches = max(1, batches)
-    return math.ceil(max(splits, batches) / batches) * batches
-
-
-def files_per_batch(files: int, batches: int) -> int:
-    """Files per micro-batch so that ``files`` are read in about ``batches`` batches (bounded)."""
-    return max(1, min(MAX_FILES_PER_BATCH, math.ceil(files / max(1, batches))))
-
 
 def land_messages(log: DataFrame, landing_dir: str, files: int) -> None:
     """Writes the log's messages into ``landing_dir`` as ``files`` Parquet files."""

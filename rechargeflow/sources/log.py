@@ -17,27 +17,14 @@ RECORDS_PER_SECOND_PER_PARTITION = 100
 BATCH_INTERVAL_SECONDS = 5
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spreads a scan over at least ``min_partitions`` tasks (default: the session's parallelism).
+def read_log_table(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """An archived log table (Parquet) with the message columns.
 
-    Parquet splits by row group, so a small log written as one row group is
-    scanned by a single task, which then parses all of its JSON alone. Only
-    such a scan, with fewer splits than cores, is repartitioned (round robin);
-    a large log already has far more splits than cores and is left unshuffled.
+    Its file splits set the tasks. With ``min_partitions`` the messages are dealt
+    over that many tasks first, for archives whose few files would keep cores idle.
     """
-    session = df.sparkSession
-    try:
-        wanted = min_partitions or session.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (e.g. Spark Connect) keep the scan as it is.
-        return df
-    return df.repartition(wanted) if splits < wanted else df
-
-
-def read_log_table(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
-    """An archived log table (Parquet) with the message columns, spread over the cores."""
-    return spread(spark.read.schema(LOG_TABLE_SCHEMA).parquet(path), min_partitions)
+    log = spark.read.schema(LOG_TABLE_SCHEMA).parquet(path)
+    return log.repartition(min_partitions) if min_partitions else log
 
 
 def read_log_text(spark: SparkSession, path: str) -> DataFrame:
@@ -60,21 +47,23 @@ def kafka_source_options(bootstrap_servers: str, topic: str, partitions: int,
                          starting_offsets: str | None = None,
                          per_partition_rate: int = RECORDS_PER_SECOND_PER_PARTITION,
                          interval_seconds: int = BATCH_INTERVAL_SECONDS,
-                         min_tasks: int | None = None) -> dict[str, str]:
+                         min_tasks: int | None = None, fail_on_data_loss: bool = True) -> dict[str, str]:
     """Options of a Kafka stream of the log topic.
 
     With ``starting_offsets`` (JSON from stored offsets) the query is assigned
     exactly the stored partitions; otherwise it subscribes from the earliest
     offset. A checkpoint of the query takes precedence over both. ``min_tasks``
     splits each batch's offset ranges over at least that many tasks, so the
-    JSON parse of a batch is not limited to one task per topic partition.
+    JSON parse of a batch is not limited to one task per topic partition. The
+    stream fails if records it has not read are gone from the topic, unless
+    ``fail_on_data_loss`` is off.
     """
     from rechargeflow.sources.offsets import kafka_assign_json
 
     opts = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "maxOffsetsPerTrigger": str(kafka_intake_cap(partitions, per_partition_rate, interval_seconds)),
-        "failOnDataLoss": "false",
+        "failOnDataLoss": str(fail_on_data_loss).lower(),
     }
     if min_tasks:
         opts["minPartitions"] = str(min_tasks)
@@ -102,17 +91,20 @@ def kafka_log_stream(spark: SparkSession, options: dict[str, str]) -> DataFrame:
 
 def file_log_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1,
                     min_partitions: int | None = None) -> DataFrame:
-    """The log as a stream of Parquet files landed in a folder, a few files per batch.
+    """The log as a stream of Parquet files, a few files per batch.
 
-    A landed file is usually a single Parquet row group, read by one task; with
-    ``min_partitions`` each batch is spread round robin over that many tasks
-    before its lines are parsed.
+    ``landing_dir`` is a folder of message files or an archived table, be it a
+    folder or one file. With ``min_partitions`` each batch is spread round robin
+    over that many tasks before its lines are parsed.
     """
-    stream = (
-        spark.readStream.schema(LOG_TABLE_SCHEMA)
-        .option("maxFilesPerTrigger", str(files_per_batch))
-        .parquet(landing_dir)
-    )
+    reader = spark.readStream.schema(LOG_TABLE_SCHEMA).option("maxFilesPerTrigger", str(files_per_batch))
+    folder, _, name = landing_dir.rstrip("/").rpartition("/")
+    files = spark.read.schema(LOG_TABLE_SCHEMA).parquet(landing_dir).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}"):
+        # A file stream reads folders: the file's own, with all other files filtered out.
+        stream = reader.option("pathGlobFilter", name).parquet(folder)
+    else:
+        stream = reader.parquet(landing_dir)
     return stream.repartition(min_partitions) if min_partitions else stream
 
 

@@ -16,8 +16,9 @@ and for each micro-batch, in one ``foreachBatch`` callback:
 4. only after all sinks are written, records the batch's next offsets per
    partition for the consumer group.
 
-Every sink writes its batch into its own ``batch_id=<n>`` partition with
-overwrite. Spark's checkpoint records which batches are done; a batch that
+Every sink writes its batch into its own ``run=<name>/batch_id=<n>`` partition
+with overwrite; the run is named after the checkpoint, so a new checkpoint adds
+to what earlier ones stored. Spark's checkpoint records which batches are done; a batch that
 was running when the job stopped is replayed with the same input on restart
 and replaces its own partial output, so no batch is lost or counted twice.
 Totals are sums of the stored per-batch deltas, which do not depend on how
@@ -52,16 +53,21 @@ PRODUCTION_TRIGGER = {"processingTime": "5 seconds"}
 
 @dataclass(frozen=True)
 class NotifyJobTables:
-    """Folders of one deployment of the notification job."""
+    """Folders of one deployment of the notification job.
+
+    A job that starts over, for example from stored offsets, takes a new
+    ``checkpoint_dir`` and keeps the same ``root``.
+    """
 
     root: str
+    checkpoint_dir: str | None = None
 
     def _p(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
     @property
     def checkpoint(self) -> str:
-        return self._p("_checkpoint")
+        return self.checkpoint_dir or self._p("_checkpoint")
 
     @property
     def deltas(self) -> str:
@@ -143,6 +149,7 @@ def write_notify_batch(
     batch: DataFrame,
     batch_id: int,
     tables: NotifyJobTables,
+    run: str,
     group: str = KPI_GROUP,
     after_sinks: Callable[[int], None] | None = None,
     counter_client_factory: Callable[[], object] | None = None,
@@ -156,7 +163,7 @@ def write_notify_batch(
         ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             # The first write computes and caches the batch and its cube.
-            files.write_batch(cube, tables.deltas, batch_id)
+            files.write_batch(cube, tables.deltas, batch_id, run)
             day = rollups.resum_measures(cube, "day")
             hour = rollups.resum_measures(cube, "hour")
             daily_orders = rollups.resum_measures(cube, "day", "province")
@@ -170,7 +177,7 @@ def write_notify_batch(
             ]
             # The remaining sinks read only cached data; their small jobs run concurrently.
             with ThreadPoolExecutor(max_workers=len(sinks)) as pool:
-                for done in [pool.submit(files.write_batch, df, path, batch_id) for df, path in sinks]:
+                for done in [pool.submit(files.write_batch, df, path, batch_id, run) for df, path in sinks]:
                     done.result()
             if counter_client_factory is not None:
                 push_touched_counters(batch.sparkSession, tables, day, hour, counter_client_factory)
@@ -178,9 +185,9 @@ def write_notify_batch(
             cube.unpersist()
         if after_sinks is not None:
             after_sinks(batch_id)
-        files.write_batch(offset_store.committed_offsets(batch, group), tables.offsets, batch_id)
+        files.write_batch(offset_store.committed_offsets(batch, group), tables.offsets, batch_id, run)
         if compact_every and (batch_id + 1) % compact_every == 0:
-            compact_deltas(batch.sparkSession, tables, batch_id)
+            compact_deltas(batch.sparkSession, tables, batch_id, run)
     finally:
         batch.unpersist()
 
@@ -209,8 +216,12 @@ def start_notify_stream_job(
     """
     messages = classified_messages(stream, dimension)
 
+    run: list[str] = []
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_notify_batch(batch, batch_id, tables, group, after_sinks, counter_client_factory, compact_every)
+        if not run:
+            run.append(checkpoint_run(spark, tables.checkpoint))
+        write_notify_batch(batch, batch_id, tables, run[0], group, after_sinks, counter_client_factory, compact_every)
 
     writer = (
         messages.writeStream.foreachBatch(process)
@@ -222,42 +233,52 @@ def start_notify_stream_job(
     return writer.start()
 
 
-def _latest_compaction(spark: SparkSession, tables: NotifyJobTables) -> int | None:
-    """The last batch id covered by the newest compacted snapshot, or None."""
+def checkpoint_run(spark: SparkSession, checkpoint: str) -> str:
+    """The name of the run that a checkpoint belongs to: the query id that Spark keeps in it."""
+    return spark.read.json(f"{checkpoint}/metadata").first()["id"]
+
+
+def _latest_compactions(spark: SparkSession, tables: NotifyJobTables) -> dict[str, int]:
+    """For every run with a compacted snapshot, the last batch that its newest one covers."""
     try:
         snapshots = spark.read.parquet(tables.compacted)
     except AnalysisException:
-        return None
-    return snapshots.agg(F.max(F.col("upto_batch").cast("bigint"))).first()[0]
+        return {}
+    newest = snapshots.groupBy(F.col("run").cast("string").alias("run")).agg(F.max(F.col("upto_batch").cast("bigint")).alias("upto"))
+    return {r["run"]: r["upto"] for r in newest.collect()}
 
 
-def compact_deltas(spark: SparkSession, tables: NotifyJobTables, upto_batch: int) -> None:
-    """Sums the deltas of batches ``<= upto_batch`` into one snapshot partition.
+def compact_deltas(spark: SparkSession, tables: NotifyJobTables, upto_batch: int, run: str | None = None) -> None:
+    """Sums a run's batches ``<= upto_batch`` into one snapshot partition; by default of the checkpoint's run.
 
-    Readers then combine the newest snapshot with the batches after it, so
-    they list and read a few files instead of one partition per batch since
-    the stream started. Nothing is deleted; older batch partitions can be
-    expired by the storage's retention. Running it again for the same batch
-    rewrites the same snapshot.
+    It adds the batches since the run's newest snapshot to that snapshot, so
+    batches that a snapshot covers can be expired by the storage's retention.
+    Readers combine the newest snapshot with the batches after it. Nothing is
+    deleted, and a batch that a snapshot covers already is not added again.
     """
-    deltas = spark.read.parquet(tables.deltas).where(F.col("batch_id").cast("bigint") <= F.lit(upto_batch))
-    summed = rollups.resum_measures(deltas, "day", "hour", "province")
-    summed.write.mode("overwrite").parquet(f"{tables.compacted}/upto_batch={int(upto_batch)}")
+    run = run or checkpoint_run(spark, tables.checkpoint)
+    done = _latest_compactions(spark, tables).get(run, -1)
+    if done >= upto_batch:
+        return
+    rows = _current_deltas(spark, tables).where((F.col("run") == run) & (F.col("batch_id") <= F.lit(upto_batch)))
+    rollups.resum_measures(rows, "day", "hour", "province").write.mode("overwrite").parquet(
+        f"{tables.compacted}/run={run}/upto_batch={int(upto_batch)}")
 
 
 def _current_deltas(spark: SparkSession, tables: NotifyJobTables) -> DataFrame:
-    deltas = spark.read.parquet(tables.deltas).select(
-        F.col("batch_id").cast("bigint").alias("batch_id"), "day", "hour", "province",
-        "orders", "successes", "amount", "latency_ms",
-    )
-    upto = _latest_compaction(spark, tables)
-    if upto is None:
-        return deltas
-    snapshot = spark.read.parquet(f"{tables.compacted}/upto_batch={upto}").select(
-        F.lit(upto).cast("bigint").alias("batch_id"), "day", "hour", "province",
-        "orders", "successes", "amount", "latency_ms",
-    )
-    return snapshot.unionByName(deltas.where(F.col("batch_id") > F.lit(upto)))
+    """The newest snapshot of every run and the batches after it, with ``run`` and ``batch_id``."""
+    columns = ["day", "hour", "province", "orders", "successes", "amount", "latency_ms"]
+    run = F.col("run").cast("string")
+    batch = F.col("batch_id").cast("bigint")
+    rows = spark.read.parquet(tables.deltas)
+    newest = _latest_compactions(spark, tables)
+    for name, upto in newest.items():
+        rows = rows.where((run != name) | (batch > F.lit(upto)))
+    rows = rows.select(run.alias("run"), batch.alias("batch_id"), *columns)
+    for name, upto in newest.items():
+        snapshot = spark.read.parquet(f"{tables.compacted}/run={name}/upto_batch={upto}")
+        rows = rows.unionByName(snapshot.select(F.lit(name).alias("run"), F.lit(upto).cast("bigint").alias("batch_id"), *columns))
+    return rows
 
 
 def stored_totals(spark: SparkSession, tables: NotifyJobTables) -> DataFrame:
@@ -297,13 +318,16 @@ def push_touched_counters(spark: SparkSession, tables: NotifyJobTables, day: Dat
                           client_factory: Callable[[], object]) -> None:
     """Sets the counters of the keys in ``day`` and ``hour`` to their totals over all stored batches.
 
-    Totals, not increments, are written, and only keys the batch touched get
-    their time-to-live renewed, so idle keys still expire in the store.
+    The totals come from the newest snapshots and the batches after them. Totals,
+    not increments, are written, and only keys the batch touched get their
+    time-to-live renewed, so idle keys still expire in the store.
     """
-    for touched, path in ((day.select(F.col("day").alias("counter_key")), tables.day_counters),
-                          (hour.select(F.col("hour").alias("counter_key")), tables.hour_counters)):
-        totals = stored_counter_totals(spark, path).join(touched, "counter_key", "left_semi")
-        write_counter_hashes(totals, client_factory)
+    stored = _current_deltas(spark, tables)
+    for grain, touched, length in (("day", day, counters.DAY_KEY_LENGTH), ("hour", hour, counters.HOUR_KEY_LENGTH)):
+        totals = rollups.resum_measures(stored.join(touched.select(grain), grain, "left_semi"), grain)
+        entries = counters.counter_hash_rows(totals, grain, length)
+        write_counter_hashes(
+            entries.withColumn("field_value", F.col("field_value").cast("decimal(38,2)").cast("string")), client_factory)
 
 
 def committed_offset_hash(spark: SparkSession, tables: NotifyJobTables, stored: DataFrame) -> DataFrame:

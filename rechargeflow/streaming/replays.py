@@ -1,12 +1,10 @@
 """Runs of the streaming jobs over an archived log, to completion.
 
-Each function streams the archived ``topup_log`` (in place when it has
-several files, else from a landing copy split into several files, so that the
-stream runs several micro-batches), runs a streaming
-job over it with an ``availableNow`` trigger under the session's checkpoint
-directory, waits for it to finish, and returns what its sinks hold. They are
-backfills and drills: the production deployment uses the same job functions
-with the Kafka source and a processing-time trigger.
+Each function streams the archived ``topup_log`` in place with an
+``availableNow`` trigger, a fixed number of files per batch, waits for the job to
+finish, and returns what its sinks hold. They are backfills and drills: the
+production deployment uses the same job functions with the Kafka source and a
+processing-time trigger.
 """
 
 from __future__ import annotations
@@ -16,56 +14,28 @@ from pyspark.sql.utils import StreamingQueryException
 
 from rechargeflow.plans.tables import TableFolder
 from rechargeflow.session import work_dir
-from rechargeflow.sources.landing import files_per_batch, land_messages, landing_file_count
 from rechargeflow.sources.log import file_log_stream
 from rechargeflow.streaming import notify_job, views
 
-# A small archived log is replayed in this many micro-batches; a large one lands
-# as one file per input split and is read at most MAX_FILES_PER_BATCH files per batch.
-REPLAY_BATCHES = 4
+FILES_PER_BATCH = 64
 RUN_TO_END = {"availableNow": True}
-# State partitions of the stateful views (their state is a few hundred keys).
-STATE_PARTITIONS = 2
 
 
 class CrashDrill(RuntimeError):
     """Raised inside a batch to stop the stream abruptly during a drill."""
 
 
-def _stream(spark: SparkSession, landing: tuple[str, int]) -> DataFrame:
-    path, per_batch = landing
-    return file_log_stream(spark, path, per_batch, min_partitions=spark.sparkContext.defaultParallelism)
+def _archive(spark: SparkSession, tables: str, files_per_batch: int) -> DataFrame:
+    return file_log_stream(spark, TableFolder(spark, tables).path("topup_log"), files_per_batch)
 
 
-def _land(spark: SparkSession, tables: str, root: str, batches: int) -> tuple[str, int]:
-    """The folder to stream the archived log from, and the files per batch.
-
-    An archive that already has at least ``batches`` files (any large one) is
-    streamed in place, without a copy. A smaller one is landed under ``root``
-    as more files, so that the replay still runs several micro-batches.
-    """
-    folder = TableFolder(spark, tables)
-    archive = folder.path("topup_log")
-    archived_files = len(spark.read.parquet(archive).inputFiles())
-    if archived_files > 1 and archived_files >= batches:
-        # A multi-file table is a folder, which a file stream can read directly.
-        return archive, files_per_batch(archived_files, batches)
-    path = f"{root}/landing"
-    log = folder.log()
-    files = landing_file_count(log, batches)
-    land_messages(log, path, files)
-    return path, files_per_batch(files, batches)
-
-
-def run_notify_job(spark: SparkSession, tables: str, batches: int = REPLAY_BATCHES,
+def run_notify_job(spark: SparkSession, tables: str, files_per_batch: int = FILES_PER_BATCH,
                    root: str | None = None, compact_every: int | None = None) -> notify_job.NotifyJobTables:
     """Replays the archived log through the notification job until it is fully read."""
-    root = root or work_dir(spark, "notify-stream")
-    landing = _land(spark, tables, root, batches)
-    out = notify_job.NotifyJobTables(f"{root}/sinks")
-    dimension = TableFolder(spark, tables).dimension()
+    out = notify_job.NotifyJobTables(f"{root or work_dir(spark, 'notify-stream')}/sinks")
     query = notify_job.start_notify_stream_job(
-        spark, _stream(spark, landing), dimension, out, trigger=RUN_TO_END, compact_every=compact_every
+        spark, _archive(spark, tables, files_per_batch), TableFolder(spark, tables).dimension(), out,
+        trigger=RUN_TO_END, compact_every=compact_every,
     )
     query.awaitTermination()
     return out
@@ -81,19 +51,16 @@ def stream_batch_deltas(spark: SparkSession, tables: str) -> DataFrame:
     return notify_job.stored_deltas(spark, run_notify_job(spark, tables))
 
 
-def crash_drill(spark: SparkSession, tables: str, crash_after_batch: int = 1,
-                batches: int = REPLAY_BATCHES) -> tuple[notify_job.NotifyJobTables, bool]:
+def crash_drill(spark: SparkSession, tables: str, crash_after_batch: int = 0,
+                files_per_batch: int = FILES_PER_BATCH) -> notify_job.NotifyJobTables:
     """Runs the notification job, kills it inside one batch, and resumes it from its checkpoint.
 
     The first run stops abruptly inside batch ``crash_after_batch``, after its
     sink writes but before Spark records the batch as done. The second run
     starts from the same checkpoint, replays that batch (replacing its earlier
-    writes) and reads the rest. Returns the sink folders and whether the
-    first run did stop.
+    writes) and reads the rest. Raises an error if the log ends before that batch.
     """
-    root = work_dir(spark, "crash-drill")
-    landing = _land(spark, tables, root, batches)
-    out = notify_job.NotifyJobTables(f"{root}/sinks")
+    out = notify_job.NotifyJobTables(f"{work_dir(spark, 'crash-drill')}/sinks")
     dimension = TableFolder(spark, tables).dimension()
 
     def crash(batch_id: int) -> None:
@@ -101,62 +68,43 @@ def crash_drill(spark: SparkSession, tables: str, crash_after_batch: int = 1,
             raise CrashDrill(f"stopping inside batch {batch_id}")
 
     first = notify_job.start_notify_stream_job(
-        spark, _stream(spark, landing), dimension, out, trigger=RUN_TO_END, after_sinks=crash
+        spark, _archive(spark, tables, files_per_batch), dimension, out, trigger=RUN_TO_END, after_sinks=crash
     )
-    crashed = False
     try:
         first.awaitTermination()
-    except StreamingQueryException:
-        crashed = True
+    except StreamingQueryException as error:
+        if CrashDrill.__name__ not in str(error):
+            raise
+    else:
+        raise RuntimeError(f"the stream ended before batch {crash_after_batch}")
     second = notify_job.start_notify_stream_job(
-        spark, _stream(spark, landing), dimension, out, trigger=RUN_TO_END
+        spark, _archive(spark, tables, files_per_batch), dimension, out, trigger=RUN_TO_END
     )
     second.awaitTermination()
-    return out, crashed
+    return out
 
 
-def stream_crash_restart(spark: SparkSession, tables: str, crash_after_batch: int = 1,
-                         batches: int = REPLAY_BATCHES) -> DataFrame:
+def stream_crash_restart(spark: SparkSession, tables: str) -> DataFrame:
     """Sink totals after a crash drill; they equal an uninterrupted run."""
-    out, _ = crash_drill(spark, tables, crash_after_batch, batches)
-    return notify_job.stored_totals(spark, out)
-
-
-def state_session(spark: SparkSession, partitions: int = STATE_PARTITIONS) -> SparkSession:
-    """A session sharing ``spark``'s cluster whose stateful queries keep ``partitions`` state partitions.
-
-    A streaming aggregation fixes its number of state partitions from
-    ``spark.sql.shuffle.partitions`` when it first starts, and commits every
-    partition's state in every batch. The views keep only a few hundred keys,
-    so a handful of partitions is enough at any data size.
-    """
-    child = spark.newSession()
-    wanted = min(partitions, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    child.conf.set("spark.sql.shuffle.partitions", str(max(1, wanted)))
-    return child
+    return notify_job.stored_totals(spark, crash_drill(spark, tables))
 
 
-def stream_running_totals(spark: SparkSession, tables: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+def stream_running_totals(spark: SparkSession, tables: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Running day and hour totals after the whole log has streamed in."""
     root = work_dir(spark, "running-totals")
-    landing = _land(spark, tables, root, batches)
-    stateful = state_session(spark)
     query = views.start_running_totals(
-        _stream(stateful, landing), f"{root}/snapshots", f"{root}/_checkpoint", trigger=RUN_TO_END
+        _archive(spark, tables, files_per_batch), f"{root}/snapshots", f"{root}/_checkpoint", trigger=RUN_TO_END
     )
     query.awaitTermination()
     return views.latest_totals(spark, f"{root}/snapshots")
 
 
-def stream_top_provinces(spark: SparkSession, tables: str, k: int = 10, batches: int = REPLAY_BATCHES) -> DataFrame:
+def stream_top_provinces(spark: SparkSession, tables: str, k: int = 10, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The live top-k province ranking as it stands after the whole log has streamed in."""
     root = work_dir(spark, "leaderboard")
-    landing = _land(spark, tables, root, batches)
-    stateful = state_session(spark)
-    dimension = TableFolder(stateful, tables).dimension()
     query = views.start_province_leaderboard(
-        _stream(stateful, landing), dimension, f"{root}/rankings", f"{root}/_checkpoint", k,
-        trigger=RUN_TO_END,
+        _archive(spark, tables, files_per_batch), TableFolder(spark, tables).dimension(), f"{root}/rankings",
+        f"{root}/_checkpoint", k, trigger=RUN_TO_END,
     )
     query.awaitTermination()
     return views.latest_ranking(spark, f"{root}/rankings")

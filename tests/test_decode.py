@@ -157,3 +157,13 @@ def test_dimension_file_later_line_wins(spark, tmp_path):
     path.write_text("100 Alpha\n\n200\tBeta\n100 Gamma\r\n300 Delta Ray\n", encoding="utf-8")
     got = {r.province_code: r.province for r in load_province_dimension(spark, str(path)).collect()}
     assert got == {"100": "Gamma", "200": "Beta", "300": "Delta"}
+
+
+def test_only_whole_lines_count_as_objects_and_numbers_keep_their_text(spark):
+    # Made-up lines: the first four are not exactly one object.
+    values = ['{"serviceName":"x"}] junk }', '{"serviceName":"x"},{"serviceName":"y"}', '{"serviceName":"x"}]}', '{"serviceName":"x"} {}',
+              '{"serviceName":"x","chargefee":1000.00}', '{"chargefee" : 12345678.905 }', '{"retMsg":"a \\"chargefee\\": 1.50,","chargefee":"2"}',
+              '{"chargefee":01}']
+    rows = {r.msg_id: r for r in decoded_lines(log_frame(spark, values, start_id=0)).collect()}
+    assert [rows[i].is_object for i in range(8)] == [False] * 4 + [True] * 3 + [False]
+    assert [rows[i].charge_fee for i in (4, 5, 6)] == ["1000.00", "12345678.905", "2"]

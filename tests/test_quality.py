@@ -37,3 +37,11 @@ def test_funnel_shares_are_bounded_by_creation(spark, sf_odd):
     created = funnel.where("stage = 'makeNewOrder' AND day IS NOT NULL").collect()
     assert created and all(r.share_of_created == 1.0 for r in created)
     assert funnel.where("orders > messages").count() == 0
+
+
+def test_funnel_shares_count_created_orders_only(spark):
+    # Made-up orders: A is created and paid, B is created, C is paid without a creation message.
+    rows = [("makeNewOrder", "A"), ("sendPayReq", "A"), ("sendPayReq", "A"), ("makeNewOrder", "B"), ("sendPayReq", "C")]
+    decoded = spark.createDataFrame([(s, o, "20260601100000000") for s, o in rows], "stage string, order_id string, request_id string")
+    got = {r.stage: (r.orders, r.messages, r.share_of_created) for r in quality.order_funnel(decoded).collect()}
+    assert got == {"makeNewOrder": (2, 2, 1.0), "sendPayReq": (2, 3, 0.5)}

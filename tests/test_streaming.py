@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+from types import SimpleNamespace
 
+import pytest
 from pyspark.sql import functions as F
 
 import compare
-from builders import line, log_frame, record
+from builders import dimension_frame, line, log_frame, record
 from rechargeflow.operators import rollups
-from rechargeflow.plans import batch_job, counter_jobs, topic_jobs
+from rechargeflow.plans import batch_job, counter_jobs, request_kpis, topic_jobs
 from rechargeflow.plans.tables import TableFolder
 from rechargeflow.session import work_dir
 from rechargeflow.sources import offsets as offset_store
+from rechargeflow.sources.landing import land_messages
+from rechargeflow.sources.log import file_log_stream
 from rechargeflow.streaming import notify_job, replays
 
 
@@ -23,16 +28,24 @@ def _batch_totals(spark, tables):
     ).collect()
 
 
+def _archive(spark, tables, files):
+    """The tables of a folder, with the log in so many files."""
+    folder, copy = TableFolder(spark, tables), work_dir(spark, "archive")
+    folder.log().repartition(files).write.parquet(f"{copy}/topup_log.parquet")
+    folder.province_lines().write.parquet(f"{copy}/province_lines.parquet")
+    return copy
+
+
 def test_stream_equals_batch_for_any_cut(spark, sf_small):
     expected = _batch_totals(spark, sf_small)
-    for batches in (1, 5):
-        out = replays.run_notify_job(spark, sf_small, batches=batches)
+    for tables in (sf_small, _archive(spark, sf_small, 5)):
+        out = replays.run_notify_job(spark, tables, files_per_batch=1)
         got = notify_job.stored_totals(spark, out).collect()
         assert compare.same_rows(got, expected), compare.diff(got, expected)
 
 
 def test_sinks_agree_with_the_deltas(spark, sf_small):
-    out = replays.run_notify_job(spark, sf_small, batches=3)
+    out = replays.run_notify_job(spark, _archive(spark, sf_small, 3), files_per_batch=1)
     totals = notify_job.stored_totals(spark, out)
     day = rollups.resum_measures(totals, "day")
     counters = notify_job.stored_counter_totals(spark, out.day_counters)
@@ -52,13 +65,15 @@ def test_sinks_agree_with_the_deltas(spark, sf_small):
 
 def test_crash_at_any_batch_keeps_totals(spark, sf_small):
     expected = _batch_totals(spark, sf_small)
+    archive = _archive(spark, sf_small, 3)
     for crash_at in (0, 2):
-        out, crashed = replays.crash_drill(spark, sf_small, crash_after_batch=crash_at, batches=3)
-        assert crashed
+        out = replays.crash_drill(spark, archive, crash_after_batch=crash_at, files_per_batch=1)
         got = notify_job.stored_totals(spark, out).collect()
         assert compare.same_rows(got, expected), compare.diff(got, expected)
         batch_ids = {r.batch_id for r in notify_job.stored_deltas(spark, out).select("batch_id").distinct().collect()}
         assert batch_ids == {0, 1, 2}
+    with pytest.raises(RuntimeError, match="ended before batch 3"):
+        replays.crash_drill(spark, archive, crash_after_batch=3, files_per_batch=1)
 
 
 def test_running_totals_and_leaderboard(spark, sf_small):
@@ -66,11 +81,12 @@ def test_running_totals_and_leaderboard(spark, sf_small):
     day = rollups.sum_measures(facts, "day").select(F.lit("day").alias("g"), "day", "orders", "successes", "amount", "latency_ms")
     hour = rollups.sum_measures(facts, "hour").select(F.lit("hour"), "hour", "orders", "successes", "amount", "latency_ms")
     expected = day.unionAll(hour).collect()
-    got = replays.stream_running_totals(spark, sf_small, batches=3).collect()
+    archive = _archive(spark, sf_small, 3)
+    got = replays.stream_running_totals(spark, archive, files_per_batch=1).collect()
     assert compare.same_rows(got, expected), compare.diff(got, expected)
     from rechargeflow.operators import reports
 
-    ranking = replays.stream_top_provinces(spark, sf_small, batches=3).collect()
+    ranking = replays.stream_top_provinces(spark, archive, files_per_batch=1).collect()
     assert compare.same_rows(ranking, reports.province_ranking(facts, 10).collect())
 
 
@@ -140,21 +156,17 @@ def test_resume_reads_stored_partitions_only(spark):
 
 def test_compaction_keeps_totals(spark, sf_small):
     expected = _batch_totals(spark, sf_small)
-    out = replays.run_notify_job(spark, sf_small, batches=4)
+    out = replays.run_notify_job(spark, _archive(spark, sf_small, 4), files_per_batch=1)
     notify_job.compact_deltas(spark, out, upto_batch=1)
     got = notify_job.stored_totals(spark, out).collect()
     assert compare.same_rows(got, expected), compare.diff(got, expected)
     notify_job.compact_deltas(spark, out, upto_batch=3)
     assert compare.same_rows(notify_job.stored_totals(spark, out).collect(), expected)
-    rolling = replays.run_notify_job(spark, sf_small, batches=5, compact_every=2)
+    rolling = replays.run_notify_job(spark, _archive(spark, sf_small, 5), files_per_batch=1, compact_every=2)
     assert compare.same_rows(notify_job.stored_totals(spark, rolling).collect(), expected)
 
 
 def test_batches_without_notifications(spark):
-    from rechargeflow.sources.landing import land_messages
-    from rechargeflow.sources.log import file_log_stream
-    from builders import dimension_frame
-
     # Made-up messages: the first file holds only junk and other stages, the second two results.
     start = dt.datetime(2026, 6, 1, 10, 0, 0)
     end = start + dt.timedelta(seconds=2)
@@ -193,15 +205,68 @@ def test_stream_of_published_text_lines(spark, sf_small):
     assert spark.read.parquet(tables.offsets).count() == 0
 
 
-def test_multi_file_archive_streams_in_place(spark, sf_small):
-    folder = TableFolder(spark, sf_small)
-    tables = work_dir(spark, "archive")
-    folder.log().repartition(6).write.parquet(f"{tables}/topup_log.parquet")
-    folder.province_lines().write.parquet(f"{tables}/province_lines.parquet")
-    root = work_dir(spark, "in-place")
-    path, per_batch = replays._land(spark, tables, root, 3)
-    assert path == f"{tables}/topup_log.parquet" and per_batch == 2
-    out = replays.run_notify_job(spark, tables, batches=3)
-    got = notify_job.stored_totals(spark, out).collect()
-    assert compare.same_rows(got, _batch_totals(spark, sf_small))
+def test_archive_is_streamed_some_files_at_a_time(spark, sf_small):
+    out = replays.run_notify_job(spark, _archive(spark, sf_small, 6), files_per_batch=2)
+    assert compare.same_rows(notify_job.stored_totals(spark, out).collect(), _batch_totals(spark, sf_small))
     assert {r.batch_id for r in notify_job.stored_deltas(spark, out).select("batch_id").distinct().collect()} == {0, 1, 2}
+
+
+def _results(spark, count, start_id):
+    """Made-up messages: so many successful top-ups of one province."""
+    start = dt.datetime(2026, 6, 1, 10, 0, 0)
+    return log_frame(spark, [line(record("reChargeNotifyReq", start, start + dt.timedelta(seconds=1), serial=start_id + i))
+                             for i in range(count)], start_id=start_id)
+
+
+def _stream_results(spark, tables, landing):
+    notify_job.start_notify_stream_job(
+        spark, file_log_stream(spark, landing), dimension_frame(spark, [("100", "North")]), tables, trigger={"availableNow": True},
+    ).awaitTermination()
+
+
+def test_a_new_checkpoint_adds_to_the_stored_totals(spark):
+    root = work_dir(spark, "new-checkpoint")
+    for run, count in (("first", 5), ("second", 2)):
+        land_messages(_results(spark, count, 10 * count), f"{root}/{run}", 1)
+        tables = notify_job.NotifyJobTables(f"{root}/sinks", checkpoint_dir=f"{root}/checkpoint-{run}")
+        _stream_results(spark, tables, f"{root}/{run}")
+    assert [r.orders for r in notify_job.stored_totals(spark, tables).collect()] == [7]
+    by_day = spark.read.parquet(tables.province_orders_table).groupBy("day", "provience").agg(F.sum("totalOrder")).collect()
+    assert [tuple(r) for r in by_day] == [("20260601", "North", 7)]
+
+
+def test_compaction_needs_no_batches_that_a_snapshot_covers(spark):
+    root = work_dir(spark, "expired-batches")
+    for count in (4, 3, 2):
+        land_messages(_results(spark, count, 10 * count), f"{root}/landing", 1)
+    tables = notify_job.NotifyJobTables(f"{root}/sinks")
+    _stream_results(spark, tables, f"{root}/landing")
+    notify_job.compact_deltas(spark, tables, upto_batch=1)
+    run = notify_job.checkpoint_run(spark, tables.checkpoint)
+    # Storage retention expires the old batches: this copy of the sinks is without them.
+    kept = notify_job.NotifyJobTables(f"{root}/kept", checkpoint_dir=tables.checkpoint)
+    spark.read.parquet(f"{tables.deltas}/run={run}/batch_id=2").write.parquet(f"{kept.deltas}/run={run}/batch_id=2")
+    spark.read.parquet(f"{tables.compacted}/run={run}/upto_batch=1").write.parquet(f"{kept.compacted}/run={run}/upto_batch=1")
+    notify_job.compact_deltas(spark, kept, upto_batch=2)
+    assert [r.orders for r in notify_job.stored_totals(spark, kept).collect()] == [9]
+
+
+def test_values_with_line_feeds_stay_whole(spark):
+    # Made-up messages; the second value is one JSON object over several lines.
+    start = dt.datetime(2026, 6, 1, 10, 0, 0)
+    request = json.dumps(record("sendRechargeReq", start, start + dt.timedelta(seconds=1)), indent=1)
+    tables = work_dir(spark, "line-feeds")
+    log_frame(spark, ["a\nb", request]).write.parquet(f"{tables}/topup_log.parquet")
+    lines = spark.createDataFrame([(1, "100 North")], "line_no long, line string")
+    lines.write.parquet(f"{tables}/province_lines.parquet")
+    assert {r.value for r in topic_jobs.log_replay_publish(spark, tables).collect()} == {"a\nb", request}
+    minutes = batch_job.request_batch_job(spark, tables).collect()
+    assert [(r.province, r.orders) for r in minutes] == [("North", 1)]
+    assert compare.same_rows(minutes, request_kpis.minute_requests_by_province(spark, tables).collect())
+
+
+def test_work_folder_needs_shared_storage_on_a_cluster():
+    # A stand-in for the session of a cluster without a checkpoint directory.
+    context = SimpleNamespace(getCheckpointDir=lambda: None, getConf=lambda: {}, master="spark://host:7077")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        work_dir(SimpleNamespace(sparkContext=context), "job")
