@@ -89,6 +89,21 @@ def counter_hash_rows(totals: DataFrame, key_col: str, key_length: int) -> DataF
     return totals.select(F.col(key_col).alias("counter_key"), F.inline(entries))
 
 
+def all_stored_counters(snapshot: DataFrame) -> DataFrame:
+    """The stored day and hour counters together, one row per key."""
+    return stored_counters(snapshot, DAY_KEY_LENGTH).unionByName(stored_counters(snapshot, HOUR_KEY_LENGTH))
+
+
+def all_counter_hash_rows(totals: DataFrame) -> DataFrame:
+    """Day and hour counters as hash entries; a field without a value has no entry."""
+    measures = totals.select("counter_key", *[F.col(column).alias(measure) for column, _, measure in COUNTER_FIELDS])
+    entries = [
+        counter_hash_rows(measures.where(F.length("counter_key") == length), "counter_key", length)
+        for length in (DAY_KEY_LENGTH, HOUR_KEY_LENGTH)
+    ]
+    return entries[0].unionByName(entries[1]).where(F.col("field_value").isNotNull())
+
+
 def live_counters(writes: DataFrame, as_of: datetime, ttl_seconds: int = COUNTER_TTL_SECONDS) -> DataFrame:
     """Counters alive at ``as_of`` under idle expiry, one row per (grain, bucket).
 

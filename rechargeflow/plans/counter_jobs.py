@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rechargeflow.operators import counters, rollups
@@ -98,3 +98,39 @@ def counter_expiry(spark: SparkSession, tables: str, ttl_seconds: int = counters
     facts = folder.notification_facts(keep=("publish_ts",))
     live = counters.live_counters(counters.day_and_hour_writes(facts), as_of, ttl_seconds)
     return live.select("grain", "bucket", "orders", "successes", "amount", "latency_ms", "last_write_ts")
+
+
+def repaired_counters(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Stored counters with the days that a log covers replaced by totals recomputed from it.
+
+    ``stored`` and ``fresh`` have one row per day or hour key; ``fresh`` holds the log's
+    measures. A stored hour of a covered day without messages gets zeros. Other days stay
+    as they are. ``excess_order`` is what the repair took off the stored orders.
+    """
+    columns = counters.COUNTER_FIELDS
+    recounted = fresh.select("counter_key", *[F.col(measure).alias(f"new_{column}") for column, _, measure in columns])
+    joined = stored.join(recounted, "counter_key", "full_outer").withColumn("day", F.substring("counter_key", 1, 8))
+    covered = joined.withColumn("covered", F.max(F.col("new_total_order").isNotNull()).over(Window.partitionBy("day")))
+    total = {
+        column: F.when(F.col("covered"), F.coalesce(F.col(f"new_{column}"), F.lit(0))).otherwise(F.col(column))
+        .cast(counters.COUNTER_TYPE)
+        for column, _, _ in columns
+    }
+    excess = (F.col("total_order") - total["total_order"]).cast(counters.COUNTER_TYPE)
+    return covered.select("counter_key", *[c.alias(name) for name, c in total.items()], excess.alias("excess_order"))
+
+
+def counter_repair_job(spark: SparkSession, tables: str, store_path: str | None = None) -> DataFrame:
+    """Repairs counters that a restart counted twice and writes them back.
+
+    ``store_path`` gets the table ``repair``, which is returned, and ``hash``, the
+    repaired counters in the layout of the counter snapshot.
+    """
+    folder, out = TableFolder(spark, tables), store_path or work_dir(spark, "counter-repair")
+    keys = F.explode(F.array("day", "hour")).alias("counter_key")
+    hours = rollups.sum_measures(folder.notification_facts(), "day", "hour")
+    fresh = rollups.resum_measures(hours.select(keys, "orders", "successes", "amount", "latency_ms"), "counter_key")
+    repaired_counters(counters.all_stored_counters(folder.counter_snapshot()), fresh).write.mode("overwrite").parquet(f"{out}/repair")
+    repaired = spark.read.parquet(f"{out}/repair")
+    counters.all_counter_hash_rows(repaired).write.mode("overwrite").parquet(f"{out}/hash")
+    return repaired

@@ -349,6 +349,54 @@ FROM per_stage p JOIN reached r ON p.day IS NOT DISTINCT FROM r.day AND p.stage
 QUERY_SQL["stream_crash_restart"] = QUERY_SQL["notify_stream_job"]
 QUERY_SQL["stream_top_provinces"] = QUERY_SQL["top_provinces"]
 
+_STORED_COUNTERS_SQL = """
+stored AS (
+  SELECT counter_key,
+    max(TRY_CAST(trim(field_value) AS DECIMAL(38,2))) FILTER (WHERE field = 'totalOrder' || tail) AS o,
+    max(TRY_CAST(trim(field_value) AS DECIMAL(38,2))) FILTER (WHERE field = 'totalMoney' || tail) AS a,
+    max(TRY_CAST(trim(field_value) AS DECIMAL(38,2))) FILTER (WHERE field = 'totalSuccessOrder' || tail) AS s,
+    max(TRY_CAST(trim(field_value) AS DECIMAL(38,2))) FILTER (WHERE field = 'totalMillisTime' || tail) AS l
+  FROM (SELECT *, CASE length(counter_key) WHEN 10 THEN '_hour2' ELSE '' END AS tail FROM counter_snapshot
+        WHERE length(counter_key) IN (8, 10))
+  GROUP BY counter_key
+)"""
+QUERY_SQL["counter_repair_job"] = (("nfacts",), f"""
+WITH {_STORED_COUNTERS_SQL},
+fresh AS (
+  SELECT unnest([day, hour]) AS k, count(*) AS o, sum(amount) AS a, sum(is_success) AS s, sum(latency_ms) AS l
+  FROM nfacts GROUP BY 1
+),
+merged AS (
+  SELECT coalesce(counter_key, k) AS counter_key, s.o AS old,
+         coalesce(counter_key, k)[1:8] IN (SELECT day FROM nfacts) AS covered,
+         s.o AS so, s.a AS sa, s.s AS ss, s.l AS sl, f.o, f.a, f.s, f.l
+  FROM stored s FULL JOIN fresh f ON counter_key = k
+)
+SELECT counter_key, CASE WHEN covered THEN coalesce(o, 0) ELSE so END::DECIMAL(38,2) AS total_order,
+       CASE WHEN covered THEN coalesce(a, 0) ELSE sa END::DECIMAL(38,2) AS total_money,
+       CASE WHEN covered THEN coalesce(s, 0) ELSE ss END::DECIMAL(38,2) AS total_success_order,
+       CASE WHEN covered THEN coalesce(l, 0) ELSE sl END::DECIMAL(38,2) AS total_millis_time,
+       (old - CASE WHEN covered THEN coalesce(o, 0) ELSE so END)::DECIMAL(38,2) AS excess_order
+FROM merged""")
+QUERY_SQL["notify_stream_resume_job"] = (("nfacts",), f"""
+WITH {_STORED_COUNTERS_SQL},
+positions AS (SELECT offset_field, TRY_CAST(trim(offset_value) AS BIGINT) AS start FROM consumer_offsets WHERE group_id = 'topup-kpi'),
+unread AS (
+  SELECT msg_id FROM topup_log WHERE NOT EXISTS (FROM positions)
+  UNION
+  SELECT msg_id FROM topup_log JOIN positions ON offset_field = topic || '-' || msg_partition AND msg_offset >= start
+),
+fresh AS (
+  SELECT unnest([day, hour]) AS k, count(*) AS o, sum(amount) AS a, sum(is_success) AS s, sum(latency_ms) AS l
+  FROM nfacts WHERE msg_id IN (SELECT msg_id FROM unread) GROUP BY 1
+)
+SELECT coalesce(counter_key, k) AS counter_key,
+       CASE WHEN k IS NULL THEN s.o ELSE coalesce(s.o, 0) + f.o END::DECIMAL(38,2) AS total_order,
+       CASE WHEN k IS NULL THEN s.a ELSE coalesce(s.a, 0) + f.a END::DECIMAL(38,2) AS total_money,
+       CASE WHEN k IS NULL THEN s.s ELSE coalesce(s.s, 0) + f.s END::DECIMAL(38,2) AS total_success_order,
+       CASE WHEN k IS NULL THEN s.l ELSE coalesce(s.l, 0) + f.l END::DECIMAL(38,2) AS total_millis_time
+FROM stored s FULL JOIN fresh f ON counter_key = k""")
+
 
 def _with_dependencies(names: tuple[str, ...]) -> list[str]:
     order: list[str] = []

@@ -62,8 +62,15 @@ def resume_from_stored_offsets(spark: SparkSession, tables: str, group: str = KP
     return read.select("msg_id", "msg_partition", "msg_offset")
 
 
-def commit_consumer_offsets(spark: SparkSession, tables: str, group: str = KPI_GROUP) -> DataFrame:
-    """The offset hash after consuming the whole log: next offsets per partition, other entries kept."""
-    folder = TableFolder(spark, tables)
+def commit_consumer_offsets(spark: SparkSession, tables: str, group: str = KPI_GROUP,
+                            offsets_path: str | None = None) -> DataFrame:
+    """Stores the offset hash after the whole log is consumed, and returns the stored table.
+
+    Every partition of the log gets its next offset; other entries are kept. Call it
+    once the tables fed from the log are written. ``offsets_path`` must not be the
+    table that the offsets are read from.
+    """
+    folder, out = TableFolder(spark, tables), offsets_path or work_dir(spark, "consumer-offsets")
     consumed = folder.log().select("topic", "msg_partition", "msg_offset")
-    return offset_store.commit_offsets(folder.consumer_offsets(), consumed, group)
+    offset_store.commit_offsets(folder.consumer_offsets(), consumed, group).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

@@ -84,6 +84,21 @@ def resume_from_stored_offsets(log: DataFrame, offsets: DataFrame, group: str, t
     return joined
 
 
+def unread_messages(log: DataFrame, offsets: DataFrame, group: str) -> DataFrame:
+    """Messages of all topics, as a table or a stream, that ``group`` has not read.
+
+    Only partitions with a stored offset are read, from that offset on; a group
+    that stores none reads everything.
+    """
+    stored = offsets.where(F.col("group_id") == F.lit(group)).select(
+        F.col("offset_field").alias("_field"), F.trim("offset_value").try_cast("bigint").alias("_from"))
+    if stored.isEmpty():
+        return log
+    positions = bounded_broadcast(stored, MAX_BROADCAST_PARTITIONS)
+    field = F.concat_ws("-", log["topic"], log["msg_partition"].cast("string"))
+    return log.join(positions, (field == positions["_field"]) & (log["msg_offset"] >= positions["_from"]), "left_semi")
+
+
 def committed_offsets(consumed: DataFrame, group: str) -> DataFrame:
     """New hash entries after consuming ``consumed``: greatest offset + 1 per partition.
 

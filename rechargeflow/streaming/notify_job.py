@@ -281,6 +281,11 @@ def _current_deltas(spark: SparkSession, tables: NotifyJobTables) -> DataFrame:
     return rows
 
 
+def run_deltas(spark: SparkSession, tables: NotifyJobTables, run: str) -> DataFrame:
+    """What one run has added so far, with ``day``, ``hour``, ``province`` and the measures."""
+    return _current_deltas(spark, tables).where(F.col("run") == run)
+
+
 def stored_totals(spark: SparkSession, tables: NotifyJobTables) -> DataFrame:
     """Totals held by the sinks: the compacted snapshot plus later per-batch deltas, per (day, hour, province)."""
     deltas = _current_deltas(spark, tables)
