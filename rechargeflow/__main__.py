@@ -3,6 +3,7 @@
     python -m rechargeflow batch-job --log LOG_DIR --dimension CITY_FILE --out OUT --run-key 2026-06-01
     python -m rechargeflow stream-job --landing DIR --dimension CITY_FILE --out OUT
     python -m rechargeflow stream-job --kafka broker:9092 --topic topup-log --partitions 12 ...
+    python -m rechargeflow replay-log --log LOG_DIR --kafka broker:9092 --topic topup-log
     python -m rechargeflow report daily_kpis --tables TABLES_DIR --out OUT
 
 On a cluster, submit ``rechargeflow/__main__.py`` with the package zipped in
@@ -81,6 +82,17 @@ def _stream_job(spark: SparkSession, args: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
+def _replay_log(spark: SparkSession, args: argparse.Namespace) -> None:
+    from rechargeflow.plans.topic_jobs import publish_to_kafka, publish_to_landing
+    from rechargeflow.sources import read_log_text
+
+    lines = read_log_text(spark, args.log)
+    if args.kafka:
+        publish_to_kafka(lines, args.kafka, args.topic)
+    else:
+        publish_to_landing(lines, args.landing)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     fn = report_functions()[args.name]
     fn(spark, args.tables).write.mode("overwrite").parquet(args.out)
@@ -112,6 +124,13 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--out", required=True)
     stream.add_argument("--once", action="store_true", help="process what is available, then stop")
 
+    replay = sub.add_parser("replay-log", help="publish every line of a log file to the topic or a landing folder")
+    replay.add_argument("--log", required=True)
+    target = replay.add_mutually_exclusive_group(required=True)
+    target.add_argument("--kafka", help="bootstrap servers")
+    target.add_argument("--landing", help="landing folder of text files")
+    replay.add_argument("--topic", default="topup-log")
+
     report = sub.add_parser("report", help="write a named report over a tables folder as Parquet")
     report.add_argument("name", choices=sorted(report_functions()))
     report.add_argument("--tables", required=True)
@@ -119,7 +138,8 @@ def main(argv: list[str] | None = None) -> None:
 
     args = parser.parse_args(argv)
     spark = configure(SparkSession.builder.appName(f"rechargeflow-{args.command}").getOrCreate())
-    {"batch-job": _batch_job, "stream-job": _stream_job, "report": _report}[args.command](spark, args)
+    commands = {"batch-job": _batch_job, "stream-job": _stream_job, "replay-log": _replay_log, "report": _report}
+    commands[args.command](spark, args)
 
 
 if __name__ == "__main__":

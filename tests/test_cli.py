@@ -32,3 +32,10 @@ def test_report_and_batch_job(spark, sf_small, tmp_path):
     minute = spark.read.parquet(os.path.join(job_out, "minute_province_table")).collect()
     assert [(r.provience, r.totalOrder, str(r.money)) for r in minute] == [("Alpha", 1, "1000.00")]
     assert spark.read.parquet(os.path.join(job_out, "quarantine")).count() == 1
+
+
+def test_replay_log_publishes_every_line(spark, tmp_path):
+    (tmp_path / "log.txt").write_text("one\n\n two\r\none\n", newline="")
+    main(["replay-log", "--log", str(tmp_path / "log.txt"), "--landing", str(tmp_path / "landing")])
+    published = spark.read.option("lineSep", "\n").text(str(tmp_path / "landing")).collect()
+    assert sorted(r.value for r in published) == ["", " two\r", "one", "one"]
