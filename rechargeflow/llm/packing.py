@@ -200,18 +200,17 @@ def pack_documents(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQUE
 
 
 def pack_with_vocabulary(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Packs ``docs`` with a tokenizer file and gives each piece's ids as their CRC32.
+    """Packs ``docs`` with a tokenizer file; the pieces are those of :func:`pack_documents`.
 
     ``vocabulary`` is the file's path, by default the word vocabulary in the
     folder that TOKENIZER_DIR names. It is read here and sent to the executors.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     with open(path, encoding="utf-8") as file:
-        pieces = pack_documents(docs, file.read())
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
-                         "doc_tokens", "sequence_id", "offset")
+        return pack_documents(docs, file.read())
 
 
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """All documents in sequences of 2,048 tokens."""
-    return pack_with_vocabulary(read_table(spark, tables, "documents"))
+    """Where all documents lie in sequences of 2,048 tokens, with each piece's ids as their CRC32."""
+    return pack_with_vocabulary(read_table(spark, tables, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from rechargeflow.llm import (
     decontamination,
     fingerprints,
@@ -155,6 +156,14 @@ def test_packing_keeps_every_token_once(frame, odd_documents):
     assert packing.pack_documents(odd_documents, text).where("doc_id = 6 and start = 0").count() == 2
 
 
+def test_training_sequences_hold_the_texts(spark, frame):
+    texts = {i: " ".join(prose(i, 900)) for i in range(5)}
+    tokenizer, found = Tokenizer.from_str(vocabulary()), collections.defaultdict(list)
+    for p in corpus_pipeline.pack(spark, frame(texts.items()), "").orderBy("doc_id", "start").collect():
+        found[p.doc_id] += np.frombuffer(p["ids"], "<u4").tolist()
+    assert found == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, packing.END_ID] for i, t in texts.items()}
+
+
 def test_hilbert_neighbours_touch():
     points = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
     index = packing.hilbert_index(points, 3)
