@@ -67,6 +67,16 @@ def test_repeated_passages_link_their_documents(frame):
     assert (exact.first_word, exact.last_word, exact.similarity) == (80, 139, 1.0)
 
 
+def test_a_common_line_does_not_hide_rarer_passages(frame):
+    line, rows = prose(5, 30), []
+    for i in range(40):
+        # Documents i and 79 - i share 10 words on either side of the line that all have.
+        before, after = prose(1000 + i, 10), prose(2000 + i, 10)
+        rows += [(j, " ".join(prose(3000 + j, 60) + before + line + after + prose(4000 + j, 60))) for j in (i, 79 - i)]
+    found = {(r.doc_id, r.other_id) for r in passages.repeated_passages(frame(rows)).collect()}
+    assert found == {(i, 79 - i) for i in range(40)}
+
+
 def test_fingerprints_compare_and_recover_paragraphs(spark):
     long = [f"Paragraph {i} of a long text" for i in range(400)]
     texts = [("a\nb\nc\nd", "a\nb\nc\nd"), ("a\nb\nc\nd", "a\nb\nc\ne"), ("a\nb", "x\ny"), (None, ""),
