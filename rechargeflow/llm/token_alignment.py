@@ -219,7 +219,6 @@ def align_documents(docs: DataFrame, a: str, b: bytes, doc_id: str = "doc_id", t
     batch: linked pairs of ids, and how many documents hold them.
     """
     files = docs.sparkSession.sparkContext.broadcast((a, b))
-    kind = docs.schema[doc_id].dataType.simpleString()
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pair = tokenizer_pair(*files.value)
@@ -240,12 +239,14 @@ def align_documents(docs: DataFrame, a: str, b: bytes, doc_id: str = "doc_id", t
                 pairs, documents = batch.documents_per_pair(width)
                 yield pd.DataFrame(out | {"pairs": [pairs, *nothing], "documents": [documents, *nothing]})
 
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    found = rows.mapInPandas(align, f"row long, doc_id {kind}, ids_a binary, ends_a binary, ids_b binary, ends_b binary, "
+    # Ids travel as text: pandas would round large numbers beside a null.
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).cast("string").alias("doc_id"), F.col(text).alias("text"))
+    found = rows.mapInPandas(align, "row long, doc_id string, ids_a binary, ends_a binary, ids_b binary, ends_b binary, "
                              "pairs array<long>, documents array<long>")
     path = work_dir(docs.sparkSession, "aligned-tokens")
     found.write.option("compression", "zstd").parquet(path)
-    return docs.sparkSession.read.schema(found.schema).parquet(path)
+    kept = docs.sparkSession.read.schema(found.schema).parquet(path)
+    return kept.withColumn("doc_id", F.col("doc_id").cast(docs.schema[doc_id].dataType))
 
 
 def pair_weights(aligned: DataFrame, width: int) -> DataFrame:
@@ -273,7 +274,6 @@ def weighed_links(aligned: DataFrame, weights: DataFrame, sizes: tuple[int, int]
     frequent = weights.where(F.col("documents") > total // shared_pairs).toPandas().sort_values("pair")
     known = aligned.sparkSession.sparkContext.broadcast(
         (frequent["pair"].to_numpy(np.int64), frequent["documents"].to_numpy(np.int64), frequent["is_best"].to_numpy(bool)))
-    kind = aligned.schema["doc_id"].dataType.simpleString()
     types = [_id_type(size) for size in sizes]
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -301,9 +301,10 @@ def weighed_links(aligned: DataFrame, weights: DataFrame, sizes: tuple[int, int]
                     "n_groups": np.diff(batch.doc_groups), "n_links": sums[0], "n_best": sums[1], "count_sum": sums[2],
                     "groups": batch.texts(), "rare_pairs": [linked[r] for r in rest], "rare_links": [times[r] for r in rest]})
 
-    return aligned.select("row", "doc_id", "ids_a", "ends_a", "ids_b", "ends_b").mapInPandas(
-        weigh, f"row long, doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
+    found = aligned.select("row", F.col("doc_id").cast("string"), "ids_a", "ends_a", "ids_b", "ends_b").mapInPandas(
+        weigh, "row long, doc_id string, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
         "groups string, rare_pairs array<long>, rare_links array<long>")
+    return found.withColumn("doc_id", F.col("doc_id").cast(aligned.schema["doc_id"].dataType))
 
 
 def with_rare_links(linked: DataFrame, weights: DataFrame) -> DataFrame:
