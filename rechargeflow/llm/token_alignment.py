@@ -224,7 +224,7 @@ def align_documents(docs: DataFrame, a: str, b: bytes, doc_id: str = "doc_id", t
         pair = tokenizer_pair(*files.value)
         width = len(pair.b.bytes)
         for whole in batches:
-            for part in _slices(whole["text"].str.len().fillna(0), 2_000_000):
+            for part in _slices(whole["text"].str.len().fillna(0), 1_000_000):
                 rows = whole.iloc[part]
                 batch = aligned_batch(pair, rows["text"].tolist())
                 out = {"row": rows["row"], "doc_id": rows["doc_id"]}
@@ -279,7 +279,7 @@ def weighed_links(aligned: DataFrame, weights: DataFrame, sizes: tuple[int, int]
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pairs, documents, is_best = known.value
         for whole in batches:
-            for part in _slices(whole["ends_a"].str.len(), 1_000_000):
+            for part in _slices(whole["ends_a"].str.len(), 500_000):
                 rows = whole.iloc[part]
                 ids = [np.frombuffer(b"".join(rows[c]), t).astype(np.int64) for c, t in zip(("ids_a", "ids_b"), types)]
                 cuts = [np.flatnonzero(np.frombuffer(b"".join(rows[c]), np.uint8)) + 1 for c in ("ends_a", "ends_b")]
