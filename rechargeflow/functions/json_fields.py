@@ -3,8 +3,8 @@
 A line counts as a JSON object only when, apart from surrounding JSON
 whitespace, it is exactly one object. Spark's JSON reader stops after the first
 value and ignores what follows, so the line is parsed as the first of two
-elements of an array. Only if the second one comes back as it was written did the
-first one end where the line does.
+elements of an array. The second one holds the line's hash, which the line itself
+can't contain. Only if it comes back did the first one end where the line does.
 One declared schema of string fields is used and nothing is inferred; a bare
 number keeps its JSON text, a repeated key keeps its last value and keys match
 case-sensitively.
@@ -30,8 +30,14 @@ JSON_OPTIONS = {
 
 # JSON whitespace: space, tab, CR and LF.
 _JSON_WHITESPACE = " \t\r\n"
-# The second element of the array, behind the line: an object with one of the fields that are always read.
-_END_KEY, _END_MARK = LOG_FIELDS[0][1], "end of line"
+# The field that holds the end mark: one that is always read.
+_END_KEY = LOG_FIELDS[0][1]
+# A key with a bare number; looking for it costs less than replacing it in every line.
+_BARE_NUMBER = r'"[ \t\r\n]*:[ \t\r\n]*[-0-9]'
+
+
+def _end_mark(value: Column) -> Column:
+    return F.xxhash64(value).cast("string")
 
 
 def log_array_schema(fields: tuple[tuple[str, str], ...] = LOG_FIELDS) -> T.ArrayType:
@@ -50,7 +56,8 @@ def parse_log_array(value: Column, fields: tuple[tuple[str, str], ...] = LOG_FIE
     keys = "|".join(key for _, key in fields)
     number = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
     quoted = F.regexp_replace(value, rf'("(?:{keys})"[ \t\r\n]*:[ \t\r\n]*)({number})(?=[ \t\r\n,}}])', '$1"$2"')
-    wrapped = F.concat(F.lit("["), quoted, F.lit(f', {{"{_END_KEY}": "{_END_MARK}"}}]'))
+    text = F.when(value.rlike(_BARE_NUMBER), quoted).otherwise(value)
+    wrapped = F.concat(F.lit("["), text, F.lit(f', {{"{_END_KEY}": "'), _end_mark(value), F.lit('"}]'))
     return F.from_json(wrapped, log_array_schema(fields), JSON_OPTIONS)
 
 
@@ -62,7 +69,7 @@ def is_object(value: Column, parsed: Column) -> Column:
         & body.endswith(F.lit("}"))
         & (F.size(parsed) == 2)
         & parsed.getItem(0).isNotNull()
-        & (F.get(parsed, F.lit(1)).getField(_END_KEY) == F.lit(_END_MARK)),
+        & (F.get(parsed, F.lit(1)).getField(_END_KEY) == _end_mark(value)),
         F.lit(False),
     )
 

@@ -163,7 +163,8 @@ def test_only_whole_lines_count_as_objects_and_numbers_keep_their_text(spark):
     # Made-up lines: the first four are not exactly one object.
     values = ['{"serviceName":"x"}] junk }', '{"serviceName":"x"},{"serviceName":"y"}', '{"serviceName":"x"}]}', '{"serviceName":"x"} {}',
               '{"serviceName":"x","chargefee":1000.00}', '{"chargefee" : 12345678.905 }', '{"retMsg":"a \\"chargefee\\": 1.50,","chargefee":"2"}',
-              '{"chargefee":01}']
+              '{"chargefee":01}', '{"serviceName":"x"}, {"serviceName": "end of line"}] {}', '{"chargefee": -5 , "requestId" :1e3}']
     rows = {r.msg_id: r for r in decoded_lines(log_frame(spark, values, start_id=0)).collect()}
-    assert [rows[i].is_object for i in range(8)] == [False] * 4 + [True] * 3 + [False]
-    assert [rows[i].charge_fee for i in (4, 5, 6)] == ["1000.00", "12345678.905", "2"]
+    assert [rows[i].is_object for i in range(10)] == [False] * 4 + [True] * 3 + [False, False, True]
+    assert [rows[i].charge_fee for i in (4, 5, 6, 9)] == ["1000.00", "12345678.905", "2", "-5"]
+    assert rows[9].request_id == "1e3"
