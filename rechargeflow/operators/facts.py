@@ -105,9 +105,13 @@ def accepted_fact_rows(classified: DataFrame, stage: str, keep: tuple[str, ...]
 
 def stage_facts(log: DataFrame, dimension: DataFrame, stage: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Facts of one stage from raw log messages, province attached; ``keep`` adds log columns."""
+    return decoded_stage_facts(decode_log(log, keep=("msg_id", *keep)), dimension, stage, keep)
+
+
+def decoded_stage_facts(decoded: DataFrame, dimension: DataFrame, stage: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Facts of one stage from decoded messages, province attached."""
     # Other stages go before the times are parsed.
-    decoded = decode_log(log, keep=("msg_id", *keep)).where(F.col("stage") == F.lit(stage))
-    facts = accepted_fact_rows(classify(decoded), stage, keep)
+    facts = accepted_fact_rows(classify(decoded.where(F.col("stage") == F.lit(stage))), stage, keep)
     return attach_province(facts, dimension).select(*FACT_COLUMNS, *keep)
 
 

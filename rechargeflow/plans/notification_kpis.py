@@ -10,15 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rechargeflow.operators import counters, reports, rollups
-from rechargeflow.plans.tables import TableFolder
+from rechargeflow.plans.tables import TableFolder, open_tables
 from rechargeflow.session import work_dir
 
 
-def _facts(spark: SparkSession, tables: str) -> DataFrame:
-    return TableFolder(spark, tables).notification_facts()
+def _facts(spark: SparkSession, tables: str | TableFolder) -> DataFrame:
+    return open_tables(spark, tables).notification_facts()
 
 
-def notification_facts(spark: SparkSession, tables: str) -> DataFrame:
+def notification_facts(spark: SparkSession, tables: str | TableFolder) -> DataFrame:
     """One typed fact per accepted top-up notification message."""
     return _facts(spark, tables)
 
@@ -33,63 +33,63 @@ def _store_counters(spark: SparkSession, totals: DataFrame, key_col: str, key_le
     return stored
 
 
-def daily_overview(spark: SparkSession, tables: str, counters_path: str | None = None) -> DataFrame:
+def daily_overview(spark: SparkSession, tables: str | TableFolder, counters_path: str | None = None) -> DataFrame:
     """Network-wide totals per day, also stored as day counter entries."""
     totals = rollups.daily_overview(_facts(spark, tables))
     return _store_counters(spark, totals, "day", counters.DAY_KEY_LENGTH, counters_path, "day-counters")
 
 
-def hourly_overview(spark: SparkSession, tables: str, counters_path: str | None = None) -> DataFrame:
+def hourly_overview(spark: SparkSession, tables: str | TableFolder, counters_path: str | None = None) -> DataFrame:
     """Network-wide totals per hour, also stored as hour counter entries (``_hour2`` fields)."""
     totals = rollups.hourly_overview(_facts(spark, tables))
     return _store_counters(spark, totals, "hour", counters.HOUR_KEY_LENGTH, counters_path, "hour-counters")
 
 
-def hourly_failures_by_province(spark: SparkSession, tables: str) -> DataFrame:
+def hourly_failures_by_province(spark: SparkSession, tables: str | TableFolder) -> DataFrame:
     """Orders and failures per hour and province (rows without failures kept)."""
     return rollups.hourly_failures_by_province(_facts(spark, tables))
 
 
-def daily_orders_by_province(spark: SparkSession, tables: str) -> DataFrame:
+def daily_orders_by_province(spark: SparkSession, tables: str | TableFolder) -> DataFrame:
     """Orders and successes per day and province."""
     return rollups.daily_orders_by_province(_facts(spark, tables))
 
 
-def hourly_amount_by_province(spark: SparkSession, tables: str) -> DataFrame:
+def hourly_amount_by_province(spark: SparkSession, tables: str | TableFolder) -> DataFrame:
     """Successes and amount per hour and province."""
     return rollups.hourly_amount_by_province(_facts(spark, tables))
 
 
-def daily_kpis(spark: SparkSession, tables: str) -> DataFrame:
+def daily_kpis(spark: SparkSession, tables: str | TableFolder) -> DataFrame:
     """Daily orders, amount, success rate and mean latency of successes."""
     return reports.daily_kpis(_facts(spark, tables))
 
 
-def hourly_trend(spark: SparkSession, tables: str) -> DataFrame:
+def hourly_trend(spark: SparkSession, tables: str | TableFolder) -> DataFrame:
     """Hourly orders and success rate, ordered by hour."""
     return reports.hourly_trend(_facts(spark, tables))
 
 
-def hourly_distribution(spark: SparkSession, tables: str) -> DataFrame:
+def hourly_distribution(spark: SparkSession, tables: str | TableFolder) -> DataFrame:
     """Hourly successes and amount over all provinces."""
     return reports.hourly_distribution(_facts(spark, tables))
 
 
-def top_provinces(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+def top_provinces(spark: SparkSession, tables: str | TableFolder, k: int = 10) -> DataFrame:
     """Top k provinces by orders over all days, with success rate."""
     return reports.province_ranking(_facts(spark, tables), k)
 
 
-def top_provinces_per_day(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+def top_provinces_per_day(spark: SparkSession, tables: str | TableFolder, k: int = 10) -> DataFrame:
     """Top k provinces by orders within each day, with success rate."""
     return reports.province_ranking_per_day(_facts(spark, tables), k)
 
 
-def latency_quantiles_by_day(spark: SparkSession, tables: str) -> DataFrame:
+def latency_quantiles_by_day(spark: SparkSession, tables: str | TableFolder) -> DataFrame:
     """Approximate p50 / p90 / p99 latency of successes per day."""
     return reports.latency_quantiles_by_day(_facts(spark, tables))
 
 
-def daily_province_success_rate(spark: SparkSession, tables: str) -> DataFrame:
+def daily_province_success_rate(spark: SparkSession, tables: str | TableFolder) -> DataFrame:
     """Success rate per day and province."""
     return reports.daily_province_success_rate(_facts(spark, tables))

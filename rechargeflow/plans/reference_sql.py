@@ -31,7 +31,7 @@ log_kv AS (
          e.id
   FROM (SELECT msg_id, vj FROM log_obj WHERE is_object) o, json_each(o.vj) e
   WHERE e.key IN ('serviceName', 'bussinessRst', 'chargefee', 'requestId', 'provinceCode',
-                  'receiveNotifyTime', 'endReqTime', 'orderId')
+                  'receiveNotifyTime', 'endReqTime', 'orderId', 'gateway_id', 'retMsg')
 ),
 log_fields AS (
   SELECT msg_id,
@@ -42,13 +42,15 @@ log_fields AS (
          arg_max(sv, id) FILTER (WHERE key = 'provinceCode').v AS province_code,
          arg_max(sv, id) FILTER (WHERE key = 'receiveNotifyTime').v AS receive_notify_time,
          arg_max(sv, id) FILTER (WHERE key = 'endReqTime').v AS end_req_time,
-         arg_max(sv, id) FILTER (WHERE key = 'orderId').v AS order_id
+         arg_max(sv, id) FILTER (WHERE key = 'orderId').v AS order_id,
+         arg_max(sv, id) FILTER (WHERE key = 'gateway_id').v AS gateway_id,
+         arg_max(sv, id) FILTER (WHERE key = 'retMsg').v AS result_message
   FROM log_kv GROUP BY msg_id
 ),
 decoded AS (
   SELECT o.msg_id, o.value, o.is_object,
          f.service_name, f.business_result, f.charge_fee, f.request_id, f.province_code,
-         f.receive_notify_time, f.end_req_time, f.order_id,
+         f.receive_notify_time, f.end_req_time, f.order_id, f.gateway_id, f.result_message,
          CASE lower(f.service_name)
            WHEN 'makeneworder' THEN 'makeNewOrder'
            WHEN 'sendpayreq' THEN 'sendPayReq'
@@ -397,6 +399,13 @@ SELECT coalesce(counter_key, k) AS counter_key,
        CASE WHEN k IS NULL THEN s.l ELSE coalesce(s.l, 0) + f.l END::DECIMAL(38,2) AS total_millis_time
 FROM stored s FULL JOIN fresh f ON counter_key = k""")
 
+QUERY_SQL["message_archive_job"] = (("classified",), """
+SELECT c.msg_id, timezone('UTC', l.publish_ts) AS publish_ts, stage,
+       CASE WHEN length(request_id) >= 8 THEN substr(request_id, 1, 8) END AS day,
+       order_id, gateway_id, result_message, service_name, business_result, charge_fee, request_id,
+       province_code, receive_notify_time, end_req_time, reject_reason AS reason
+FROM classified c JOIN topup_log l USING (msg_id) WHERE is_object""")
+
 
 def _with_dependencies(names: tuple[str, ...]) -> list[str]:
     order: list[str] = []

@@ -17,13 +17,13 @@ RECORDS_PER_SECOND_PER_PARTITION = 100
 BATCH_INTERVAL_SECONDS = 5
 
 
-def read_log_table(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
-    """An archived log table (Parquet) with the message columns.
+def read_log_table(spark: SparkSession, path: str | list[str], min_partitions: int | None = None) -> DataFrame:
+    """An archived log table (Parquet), or some of its files, with the message columns.
 
     Its file splits set the tasks. With ``min_partitions`` the messages are dealt
     over that many tasks first, for archives whose few files would keep cores idle.
     """
-    log = spark.read.schema(LOG_TABLE_SCHEMA).parquet(path)
+    log = spark.read.schema(LOG_TABLE_SCHEMA).parquet(*([path] if isinstance(path, str) else path))
     return log.repartition(min_partitions) if min_partitions else log
 
 
