@@ -15,6 +15,7 @@ time apply; the job's own settings (UTC, adaptive execution) are added.
 from __future__ import annotations
 
 import argparse
+import importlib
 import inspect
 import sys
 from collections.abc import Callable
@@ -52,17 +53,15 @@ def _batch_job(spark: SparkSession, args: argparse.Namespace) -> None:
     print(outputs)
 
 
-def _stream_job(spark: SparkSession, args: argparse.Namespace) -> None:
+def _log_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     from rechargeflow.sources import (
         file_log_stream,
         kafka_log_stream,
         kafka_source_options,
-        load_province_dimension,
         parse_stored_offsets,
         starting_offsets_json,
         text_log_stream,
     )
-    from rechargeflow.streaming.notify_job import NotifyJobTables, start_notify_stream_job
 
     if args.kafka:
         starts = None
@@ -70,16 +69,39 @@ def _stream_job(spark: SparkSession, args: argparse.Namespace) -> None:
             stored = parse_stored_offsets(spark.read.parquet(args.offsets), args.group, args.topic)
             starts = starting_offsets_json(stored)
         opts = kafka_source_options(args.kafka, args.topic, args.partitions, starts, min_tasks=args.min_tasks)
-        stream = kafka_log_stream(spark, opts)
-    elif args.landing_format == "text":
-        stream = text_log_stream(spark, args.landing, args.files_per_batch, min_partitions=args.min_tasks)
-    else:
-        stream = file_log_stream(spark, args.landing, args.files_per_batch, min_partitions=args.min_tasks)
+        return kafka_log_stream(spark, opts)
+    if args.landing_format == "text":
+        return text_log_stream(spark, args.landing, args.files_per_batch, min_partitions=args.min_tasks)
+    return file_log_stream(spark, args.landing, args.files_per_batch, min_partitions=args.min_tasks)
+
+
+def _named(name: str) -> Callable:
+    """The function that ``module:function`` names."""
+    module, _, function = name.partition(":")
+    return getattr(importlib.import_module(module), function)
+
+
+def _stream_job(spark: SparkSession, args: argparse.Namespace) -> None:
+    from rechargeflow.sources import load_province_dimension
+    from rechargeflow.streaming.live_counters import start_live_counters
+    from rechargeflow.streaming.notify_job import NotifyJobTables, start_notify_stream_job
+
     trigger = {"availableNow": True} if args.once else None
-    query = start_notify_stream_job(
-        spark, stream, load_province_dimension(spark, args.dimension), NotifyJobTables(args.out), trigger=trigger
-    )
-    query.awaitTermination()
+    queries = [start_notify_stream_job(
+        spark, _log_stream(spark, args), load_province_dimension(spark, args.dimension), NotifyJobTables(args.out), trigger=trigger
+    )]
+    if args.counter_client:
+        folder = f"{args.out.rstrip('/')}/live_counters"
+        queries.append(start_live_counters(
+            _log_stream(spark, args), f"{folder}/snapshots", f"{folder}/_checkpoint", _named(args.counter_client), trigger))
+    if not args.once:
+        # If either query stops, so does the job.
+        spark.streams.awaitAnyTermination()
+    for query in queries:
+        if args.once:
+            query.awaitTermination()
+        else:
+            query.stop()
 
 
 def _replay_log(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -94,8 +116,15 @@ def _replay_log(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    fn = report_functions()[args.name]
-    fn(spark, args.tables).write.mode("overwrite").parquet(args.out)
+    from rechargeflow.plans.tables import ArchivedTables, TableFolder
+    from rechargeflow.sources.archive import MessageArchive
+
+    tables = args.tables
+    if args.archive:
+        archive = MessageArchive(spark, args.archive)
+        archive.load(TableFolder(spark, tables).path("topup_log"))
+        tables = ArchivedTables(spark, tables, archive)
+    report_functions()[args.name](spark, tables).write.mode("overwrite").parquet(args.out)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -122,6 +151,8 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--min-tasks", type=int, default=None)
     stream.add_argument("--dimension", required=True)
     stream.add_argument("--out", required=True)
+    stream.add_argument("--counter-client", help="module:function that gives the client of a key-value store; "
+                        "the day and hour counters are then kept there")
     stream.add_argument("--once", action="store_true", help="process what is available, then stop")
 
     replay = sub.add_parser("replay-log", help="publish every line of a log file to the topic or a landing folder")
@@ -134,6 +165,7 @@ def main(argv: list[str] | None = None) -> None:
     report = sub.add_parser("report", help="write a named report over a tables folder as Parquet")
     report.add_argument("name", choices=sorted(report_functions()))
     report.add_argument("--tables", required=True)
+    report.add_argument("--archive", help="archive of decoded messages: new messages are added to it, and facts are read from it")
     report.add_argument("--out", required=True)
 
     args = parser.parse_args(argv)

@@ -15,7 +15,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rechargeflow.operators.rollups import measure_aggs
+from rechargeflow.operators.rollups import measure_aggs, resum_aggs
 from rechargeflow.schema import TOTAL_AMOUNT_TYPE
 
 # Hash fields of a counter key, as (output column, stored field name, measure).
@@ -77,8 +77,8 @@ def upsert_counters(stored: DataFrame, deltas: DataFrame, key_col: str) -> DataF
     return joined.select(*out)
 
 
-def counter_hash_rows(totals: DataFrame, key_col: str, key_length: int) -> DataFrame:
-    """A roll-up as hash entries: ``counter_key, field, field_value`` (the store's layout)."""
+def counter_hash_rows(totals: DataFrame, key_col: str, key_length: int, *keep: str) -> DataFrame:
+    """A roll-up as hash entries: ``counter_key, field, field_value`` (the store's layout) and the columns to keep."""
     suffix = field_suffix(key_length)
     entries = F.array(
         *[
@@ -86,7 +86,7 @@ def counter_hash_rows(totals: DataFrame, key_col: str, key_length: int) -> DataF
             for _, field, measure in COUNTER_FIELDS
         ]
     )
-    return totals.select(F.col(key_col).alias("counter_key"), F.inline(entries))
+    return totals.select(F.col(key_col).alias("counter_key"), F.inline(entries), *keep)
 
 
 def all_stored_counters(snapshot: DataFrame) -> DataFrame:
@@ -107,27 +107,42 @@ def all_counter_hash_rows(totals: DataFrame) -> DataFrame:
 def live_counters(writes: DataFrame, as_of: datetime, ttl_seconds: int = COUNTER_TTL_SECONDS) -> DataFrame:
     """Counters alive at ``as_of`` under idle expiry, one row per (grain, bucket).
 
-    ``writes`` has ``grain, bucket, written_at`` and the fact columns. Per key,
-    a write more than ``ttl_seconds`` after the previous write of that key
-    starts a new life; a gap of exactly ``ttl_seconds`` continues. Keys whose
+    ``writes`` has ``grain, bucket, written_at`` and the fact columns. Keys whose
     last write is before ``as_of - ttl`` have expired and give no row.
+    """
+    totals = current_lives(counter_slices(writes, ttl_seconds), ttl_seconds)
+    cutoff = as_of - timedelta(seconds=ttl_seconds)
+    return totals.where(F.col("last_write_ts") >= F.lit(cutoff))
+
 
-    Writes are first cut into slices of ``ttl_seconds``: two writes in one slice
-    are less than the TTL apart, so a new life can only begin at a slice's
-    first write. Summing per (key, slice) is a partial aggregation that a hot
-    key cannot skew; the gap logic then runs over the small per-slice table.
+def counter_slices(writes: DataFrame, ttl_seconds: int = COUNTER_TTL_SECONDS) -> DataFrame:
+    """First and last write and the sums of each key in each slice of ``ttl_seconds``.
+
+    Two writes in one slice are less than the TTL apart, so a new life can only begin
+    at a slice's first write. Summing per (key, slice) is a partial aggregation that a
+    hot key cannot skew, and slices of different batches can be merged.
+    """
+    slice_ = F.floor(F.unix_micros("written_at") / F.lit(ttl_seconds * 1_000_000))
+    return writes.groupBy("grain", "bucket", slice_.alias("slice")).agg(
+        F.min("written_at").alias("first_write"), F.max("written_at").alias("last_write"), *measure_aggs())
+
+
+def merged_slices(slices: DataFrame) -> DataFrame:
+    """Slices from several sources, with one row per key and slice."""
+    return slices.groupBy("grain", "bucket", "slice").agg(
+        F.min("first_write").alias("first_write"), F.max("last_write").alias("last_write"), *resum_aggs())
+
+
+def current_lives(slices: DataFrame, ttl_seconds: int = COUNTER_TTL_SECONDS) -> DataFrame:
+    """The totals of each key since it last started from zero, with the time of its last write.
+
+    A write more than ``ttl_seconds`` after the key's previous one starts a new
+    life; a gap of exactly ``ttl_seconds`` continues the old one.
     """
-    ttl_us = ttl_seconds * 1_000_000
-    micros = F.unix_micros(F.col("written_at"))
-    sliced = writes.groupBy("grain", "bucket", F.floor(micros / F.lit(ttl_us)).alias("slice")).agg(
-        F.min("written_at").alias("first_write"),
-        F.max("written_at").alias("last_write"),
-        *measure_aggs(),
-    )
     by_key = Window.partitionBy("grain", "bucket").orderBy("slice")
     prev_last = F.lag("last_write").over(by_key)
-    gap = F.unix_micros(F.col("first_write")) - F.unix_micros(prev_last)
-    starts = sliced.withColumn("_new_life", prev_last.isNull() | (gap > F.lit(ttl_us)))
+    gap = F.unix_micros("first_write") - F.unix_micros(prev_last)
+    starts = slices.withColumn("_new_life", prev_last.isNull() | (gap > F.lit(ttl_seconds * 1_000_000)))
     life = starts.withColumn(
         "_life", F.sum(F.col("_new_life").cast("int")).over(by_key.rowsBetween(Window.unboundedPreceding, 0))
     )
@@ -135,15 +150,7 @@ def live_counters(writes: DataFrame, as_of: datetime, ttl_seconds: int = COUNTER
     current = life.withColumn("_current_life", F.max("_life").over(whole_key)).where(
         F.col("_life") == F.col("_current_life")
     )
-    totals = current.groupBy("grain", "bucket").agg(
-        F.sum("orders").cast("bigint").alias("orders"),
-        F.sum("successes").cast("bigint").alias("successes"),
-        F.sum("amount").cast(TOTAL_AMOUNT_TYPE).alias("amount"),
-        F.sum("latency_ms").cast("bigint").alias("latency_ms"),
-        F.max("last_write").alias("last_write_ts"),
-    )
-    cutoff = as_of - timedelta(seconds=ttl_seconds)
-    return totals.where(F.col("last_write_ts") >= F.lit(cutoff))
+    return current.groupBy("grain", "bucket").agg(*resum_aggs(), F.max("last_write").alias("last_write_ts"))
 
 
 def day_and_hour_writes(facts: DataFrame, written_at: str = "publish_ts") -> DataFrame:

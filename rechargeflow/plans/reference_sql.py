@@ -406,6 +406,13 @@ SELECT c.msg_id, timezone('UTC', l.publish_ts) AS publish_ts, stage,
        province_code, receive_notify_time, end_req_time, reject_reason AS reason
 FROM classified c JOIN topup_log l USING (msg_id) WHERE is_object""")
 
+QUERY_SQL["live_counter_stream_job"] = (("nfacts",), "WITH alive AS (" + QUERY_SQL["counter_expiry"][1].strip() + """)
+SELECT bucket AS counter_key, e.field || CASE WHEN grain = 'hour' THEN '_hour2' ELSE '' END AS field,
+       e.v AS field_value, last_write_ts + INTERVAL 172800 SECOND AS expires_at
+FROM (SELECT *, unnest([{'field': 'totalOrder', 'v': orders::DECIMAL(38,2)}, {'field': 'totalMoney', 'v': amount},
+                        {'field': 'totalSuccessOrder', 'v': successes::DECIMAL(38,2)},
+                        {'field': 'totalMillisTime', 'v': latency_ms::DECIMAL(38,2)}]) AS e FROM alive)""")
+
 
 def _with_dependencies(names: tuple[str, ...]) -> list[str]:
     order: list[str] = []

@@ -44,8 +44,8 @@ from rechargeflow.operators.facts import classify, fact_columns, is_fact_of, rej
 from rechargeflow.operators.lookup import BROADCAST_ROW_LIMIT, attach_province
 from rechargeflow.schema import RECHARGE_NOTIFY_REQ
 from rechargeflow.sinks import files, layouts
-from rechargeflow.sinks.key_value import write_counter_hashes
 from rechargeflow.sources import offsets as offset_store
+from rechargeflow.streaming.starts import checkpoint_run, static_dimension
 
 KPI_GROUP = "topup-kpi"
 PRODUCTION_TRIGGER = {"processingTime": "5 seconds"}
@@ -106,16 +106,6 @@ class NotifyJobTables:
         return self._p("deltas_compacted")
 
 
-def static_dimension(dimension: DataFrame) -> DataFrame:
-    """The dimension kept in memory for a long-running stream.
-
-    A stream-static join re-runs its static side in every micro-batch; caching
-    the small dimension once avoids re-reading and re-parsing its file each
-    batch. The join then broadcasts it after a row-count check.
-    """
-    return dimension.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def classified_messages(stream: DataFrame, dimension: DataFrame) -> DataFrame:
     """Each message of the stream, decoded and classified once, in a compact form.
 
@@ -152,7 +142,6 @@ def write_notify_batch(
     run: str,
     group: str = KPI_GROUP,
     after_sinks: Callable[[int], None] | None = None,
-    counter_client_factory: Callable[[], object] | None = None,
     compact_every: int | None = None,
 ) -> None:
     """Writes one micro-batch of classified messages into all sinks (see the module doc)."""
@@ -179,8 +168,6 @@ def write_notify_batch(
             with ThreadPoolExecutor(max_workers=len(sinks)) as pool:
                 for done in [pool.submit(files.write_batch, df, path, batch_id, run) for df, path in sinks]:
                     done.result()
-            if counter_client_factory is not None:
-                push_touched_counters(batch.sparkSession, tables, day, hour, counter_client_factory)
         finally:
             cube.unpersist()
         if after_sinks is not None:
@@ -201,7 +188,6 @@ def start_notify_stream_job(
     group: str = KPI_GROUP,
     after_sinks: Callable[[int], None] | None = None,
     query_name: str | None = None,
-    counter_client_factory: Callable[[], object] | None = None,
     compact_every: int | None = None,
 ) -> StreamingQuery:
     """Starts the job on a stream of log messages; returns the running query.
@@ -209,9 +195,7 @@ def start_notify_stream_job(
     ``dimension`` is a small static table joined to the stream.
     ``after_sinks`` runs after a batch's sinks are written and before its
     offsets are recorded (a hook for monitoring, or for crash drills).
-    With ``counter_client_factory``, the day and hour counters a batch touched
-    are also set to their stored totals in a key-value store. With
-    ``compact_every``, every that many batches the deltas so far are summed
+    With ``compact_every``, every that many batches the deltas so far are summed
     into a snapshot (see :func:`compact_deltas`).
     """
     messages = classified_messages(stream, dimension)
@@ -221,7 +205,7 @@ def start_notify_stream_job(
     def process(batch: DataFrame, batch_id: int) -> None:
         if not run:
             run.append(checkpoint_run(spark, tables.checkpoint))
-        write_notify_batch(batch, batch_id, tables, run[0], group, after_sinks, counter_client_factory, compact_every)
+        write_notify_batch(batch, batch_id, tables, run[0], group, after_sinks, compact_every)
 
     writer = (
         messages.writeStream.foreachBatch(process)
@@ -233,11 +217,6 @@ def start_notify_stream_job(
     return writer.start()
 
 
-def checkpoint_run(spark: SparkSession, checkpoint: str) -> str:
-    """The name of the run that a checkpoint belongs to: the query id that Spark keeps in it."""
-    return spark.read.json(f"{checkpoint}/metadata").first()["id"]
-
-
 def _latest_compactions(spark: SparkSession, tables: NotifyJobTables) -> dict[str, int]:
     """For every run with a compacted snapshot, the last batch that its newest one covers."""
     try:
@@ -319,22 +298,6 @@ def stored_counter_totals(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def push_touched_counters(spark: SparkSession, tables: NotifyJobTables, day: DataFrame, hour: DataFrame,
-                          client_factory: Callable[[], object]) -> None:
-    """Sets the counters of the keys in ``day`` and ``hour`` to their totals over all stored batches.
-
-    The totals come from the newest snapshots and the batches after them. Totals,
-    not increments, are written, and only keys the batch touched get their
-    time-to-live renewed, so idle keys still expire in the store.
-    """
-    stored = _current_deltas(spark, tables)
-    for grain, touched, length in (("day", day, counters.DAY_KEY_LENGTH), ("hour", hour, counters.HOUR_KEY_LENGTH)):
-        totals = rollups.resum_measures(stored.join(touched.select(grain), grain, "left_semi"), grain)
-        entries = counters.counter_hash_rows(totals, grain, length)
-        write_counter_hashes(
-            entries.withColumn("field_value", F.col("field_value").cast("decimal(38,2)").cast("string")), client_factory)
-
-
 def committed_offset_hash(spark: SparkSession, tables: NotifyJobTables, stored: DataFrame) -> DataFrame:
     """The group's offset hash after the recorded batches: the furthest position per field wins."""
     recorded = spark.read.parquet(tables.offsets)

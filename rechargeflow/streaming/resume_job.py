@@ -7,7 +7,6 @@ that were written back before a crash are not added to twice.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,15 +17,7 @@ from rechargeflow.sources.log import file_log_stream
 from rechargeflow.sources.offsets import unread_messages
 from rechargeflow.streaming import notify_job
 from rechargeflow.streaming.replays import FILES_PER_BATCH, RUN_TO_END
-
-
-def has_checkpoint(spark: SparkSession, checkpoint: str) -> bool:
-    """Whether a stream has started on this checkpoint folder."""
-    try:
-        notify_job.checkpoint_run(spark, checkpoint)
-    except AnalysisException:
-        return False
-    return True
+from rechargeflow.streaming.starts import checkpoint_run, starting_rows
 
 
 def resume_notify_job(spark: SparkSession, log_stream: DataFrame, dimension: DataFrame, offsets: DataFrame,
@@ -40,15 +31,13 @@ def resume_notify_job(spark: SparkSession, log_stream: DataFrame, dimension: Dat
     next run with a new checkpoint starts from.
     """
     state = f"{tables.checkpoint.rstrip('/')}-state"
-    if not has_checkpoint(spark, tables.checkpoint):
-        offsets.write.mode("overwrite").parquet(f"{state}/start_offsets")
-        counter_snapshot.write.mode("overwrite").parquet(f"{state}/start_counters")
-    offsets, counter_snapshot = (spark.read.parquet(f"{state}/start_{name}") for name in ("offsets", "counters"))
+    offsets = starting_rows(offsets, tables.checkpoint, "offsets")
+    counter_snapshot = starting_rows(counter_snapshot, tables.checkpoint, "counters")
 
     unread = unread_messages(log_stream, offsets, group)
     notify_job.start_notify_stream_job(spark, unread, dimension, tables, trigger=RUN_TO_END, group=group).awaitTermination()
 
-    added = notify_job.run_deltas(spark, tables, notify_job.checkpoint_run(spark, tables.checkpoint))
+    added = notify_job.run_deltas(spark, tables, checkpoint_run(spark, tables.checkpoint))
     keys = F.explode(F.array("day", "hour")).alias("counter_key")
     added = rollups.resum_measures(added.select(keys, "orders", "successes", "amount", "latency_ms"), "counter_key")
     totals = counters.upsert_counters(counters.all_stored_counters(counter_snapshot), added, "counter_key")

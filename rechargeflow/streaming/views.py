@@ -9,7 +9,6 @@ query's checkpoint.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +19,7 @@ from rechargeflow.operators.facts import accepted_fact_rows, classify
 from rechargeflow.operators.lookup import BROADCAST_ROW_LIMIT, attach_province
 from rechargeflow.schema import RECHARGE_NOTIFY_REQ
 from rechargeflow.sinks import files
+from rechargeflow.streaming.starts import starting_rows, static_dimension
 
 PRODUCTION_TRIGGER = {"processingTime": "5 seconds"}
 
@@ -28,8 +28,7 @@ def stream_facts(stream: DataFrame, dimension: DataFrame | None = None) -> DataF
     """Notification facts of a message stream (province attached when a dimension is given)."""
     facts = accepted_fact_rows(classify(decode_log(stream)), RECHARGE_NOTIFY_REQ)
     if dimension is not None:
-        cached = dimension.persist(StorageLevel.MEMORY_AND_DISK)
-        facts = attach_province(facts, cached, max_broadcast_rows=BROADCAST_ROW_LIMIT)
+        facts = attach_province(facts, static_dimension(dimension), max_broadcast_rows=BROADCAST_ROW_LIMIT)
     return facts
 
 
@@ -44,17 +43,21 @@ def running_totals(facts: DataFrame) -> DataFrame:
 
 
 def start_running_totals(stream: DataFrame, snapshots_path: str, checkpoint: str,
-                         trigger: dict | None = None) -> StreamingQuery:
+                         trigger: dict | None = None, earlier: DataFrame | None = None) -> StreamingQuery:
     """Keeps running day and hour totals; each batch stores the complete current totals.
 
     The query runs in ``complete`` mode: the state holds one row per day and
     hour bucket, and every batch writes all of them into its own ``batch_id``
-    partition, so a reader needs only the newest partition.
+    partition, so a reader needs only the newest partition. With a new checkpoint
+    and folder the totals start from zero, or go on from ``earlier`` totals, such
+    as those that :func:`latest_totals` reads from the old folder.
     """
     totals = running_totals(stream_facts(stream))
+    base = starting_rows(earlier, checkpoint)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        files.write_batch(batch, snapshots_path, batch_id)
+        rows = batch if base is None else rollups.resum_measures(batch.unionByName(base), "grain", "bucket")
+        files.write_batch(rows, snapshots_path, batch_id)
 
     return (
         totals.writeStream.outputMode("complete")
@@ -83,18 +86,21 @@ def latest_totals(spark: SparkSession, snapshots_path: str) -> DataFrame:
 
 
 def start_province_leaderboard(stream: DataFrame, dimension: DataFrame, rankings_path: str,
-                               checkpoint: str, k: int = 10,
-                               trigger: dict | None = None) -> StreamingQuery:
+                               checkpoint: str, k: int = 10, trigger: dict | None = None,
+                               earlier: DataFrame | None = None) -> StreamingQuery:
     """Keeps per-province totals and stores the complete top-k ranking after every batch.
 
     The aggregate runs in ``complete`` mode, so each batch sees the accumulated
     totals of all provinces (a few dozen rows) and ranks those, never a single
-    batch's deltas.
+    batch's deltas. With a new checkpoint and folder the ranking starts anew, or
+    goes on from ``earlier`` totals: ``province`` and the four measures.
     """
     totals = rollups.sum_measures(stream_facts(stream, dimension), "province")
+    base = starting_rows(earlier, checkpoint)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        files.write_batch(reports.ranked_province_totals(batch, k), rankings_path, batch_id)
+        rows = batch if base is None else rollups.resum_measures(batch.unionByName(base), "province")
+        files.write_batch(reports.ranked_province_totals(rows, k), rankings_path, batch_id)
 
     return (
         totals.writeStream.outputMode("complete")

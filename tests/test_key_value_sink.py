@@ -2,51 +2,12 @@
 
 from __future__ import annotations
 
-import json
-import os
-import time
-import uuid
-
+from key_value_store import FileBackedStore, replay as _replay
 from rechargeflow.operators import counters, rollups
 from rechargeflow.plans.tables import TableFolder
 from rechargeflow.sinks.key_value import write_counter_hashes
 
 
-class FileBackedStore:
-    """A stand-in key-value client made up for the test: it appends commands to a file."""
-
-    def __init__(self, folder: str):
-        self.path = os.path.join(folder, f"{time.time_ns():020d}-{uuid.uuid4().hex}.jsonl")
-
-    def pipeline(self):
-        return self
-
-    def hset(self, key, mapping):
-        with open(self.path, "a") as f:
-            f.write(json.dumps(["hset", key, mapping]) + "\n")
-
-    def expire(self, key, seconds):
-        with open(self.path, "a") as f:
-            f.write(json.dumps(["expire", key, seconds]) + "\n")
-
-    def execute(self):
-        return None
-
-
-def _replay(folder: str):
-    store: dict[str, dict[str, str]] = {}
-    ttl: dict[str, int] = {}
-    for name in sorted(os.listdir(folder)):
-        with open(os.path.join(folder, name)) as f:
-            for line in f:
-                op, key, arg = json.loads(line)
-                if op == "hset":
-                    store.setdefault(key, {}).update(arg)
-                else:
-                    ttl[key] = arg
-    return store, ttl
-
-
 def test_counter_hashes_are_absolute(spark, sf_small, tmp_path):
     facts = TableFolder(spark, sf_small).notification_facts()
     totals = rollups.daily_overview(facts)
@@ -61,26 +22,3 @@ def test_counter_hashes_are_absolute(spark, sf_small, tmp_path):
     assert {k: v["totalOrder"] for k, v in first.items()} == expected
     assert set(first["%s" % next(iter(expected))]) == {"totalOrder", "totalMoney", "totalSuccessOrder", "totalMillisTime"}
     assert set(ttl.values()) == {counters.COUNTER_TTL_SECONDS}
-
-
-def test_stream_pushes_counter_totals(spark, sf_small, tmp_path):
-    from rechargeflow.session import work_dir
-    from rechargeflow.sources.landing import land_messages
-    from rechargeflow.sources.log import file_log_stream
-    from rechargeflow.streaming import notify_job
-
-    folder = TableFolder(spark, sf_small)
-    root = work_dir(spark, "push")
-    land_messages(folder.log(), f"{root}/landing", 3)
-    tables = notify_job.NotifyJobTables(f"{root}/sinks")
-    store_dir = str(tmp_path)
-    query = notify_job.start_notify_stream_job(
-        spark, file_log_stream(spark, f"{root}/landing"), folder.dimension(), tables,
-        trigger={"availableNow": True}, counter_client_factory=lambda: FileBackedStore(store_dir),
-    )
-    query.awaitTermination()
-    store, _ = _replay(store_dir)
-    facts = folder.notification_facts()
-    for key_col, grain in (("day", "totalOrder"), ("hour", "totalOrder_hour2")):
-        expected = {r[key_col]: f"{r.orders}.00" for r in rollups.sum_measures(facts, key_col).collect()}
-        assert {k: v[grain] for k, v in store.items() if grain in v} == expected
