@@ -413,6 +413,34 @@ FROM (SELECT *, unnest([{'field': 'totalOrder', 'v': orders::DECIMAL(38,2)}, {'f
                         {'field': 'totalSuccessOrder', 'v': successes::DECIMAL(38,2)},
                         {'field': 'totalMillisTime', 'v': latency_ms::DECIMAL(38,2)}]) AS e FROM alive)""")
 
+QUERY_SQL["notify_stream_database_job"] = (("nfacts",), """
+SELECT 'table12' AS table_name, NULL AS day, hour, province AS provience, NULL::BIGINT AS "totalOrder",
+       NULL::BIGINT AS "totalSuccessOrder", count(*) FILTER (is_success = 0) AS "failureAmount", NULL::DECIMAL(38,2) AS money
+FROM nfacts GROUP BY hour, province
+UNION ALL
+SELECT 'table13', day, NULL, province, count(*), sum(is_success)::BIGINT, NULL, NULL FROM nfacts GROUP BY day, province
+UNION ALL
+SELECT 'table14', NULL, hour, province, NULL, sum(is_success)::BIGINT, NULL, sum(amount)::DECIMAL(38,2)
+FROM nfacts GROUP BY hour, province""")
+# Both topics are decoded as one log; messages before the stored offsets are read by nobody.
+BOTH_TOPICS_SQL = "all_messages AS (SELECT * FROM topup_log UNION ALL SELECT * FROM topup_retry_log)"
+TWO_TOPIC_QUERIES = ("multi_topic_resume_job",)
+QUERY_SQL["multi_topic_resume_job"] = (("nfacts",), """
+WITH stored AS (
+  SELECT DISTINCT offset_field, TRY_CAST(trim(offset_value) AS BIGINT) AS first FROM consumer_offsets WHERE group_id = 'topup-kpi'
+),
+marked AS (
+  SELECT l.*, f.msg_id IS NOT NULL AS is_fact, f.is_success, f.amount, f.latency_ms, s.first,
+         (SELECT count(*) FROM stored) = 0 OR coalesce(l.msg_offset >= s.first, false) AS is_read
+  FROM topup_log l LEFT JOIN nfacts f USING (msg_id) LEFT JOIN stored s ON s.offset_field = l.topic || '-' || l.msg_partition
+)
+SELECT topic, msg_partition, count(*) FILTER (is_read) AS messages, count(*) FILTER (is_read AND is_fact) AS orders,
+       coalesce(sum(is_success) FILTER (is_read), 0)::BIGINT AS successes,
+       coalesce(sum(amount) FILTER (is_read), 0)::DECIMAL(38,2) AS amount,
+       coalesce(sum(latency_ms) FILTER (is_read), 0)::BIGINT AS latency_ms,
+       coalesce(max(msg_offset) FILTER (is_read) + 1, any_value(first)) AS next_offset
+FROM marked GROUP BY topic, msg_partition""")
+
 
 def _with_dependencies(names: tuple[str, ...]) -> list[str]:
     order: list[str] = []
@@ -432,6 +460,10 @@ def reference_query(name: str) -> str:
     """The full DuckDB query for ``name``: shared steps as a WITH clause, then its select."""
     needs, body = QUERY_SQL[name]
     parts = [_FRAGMENTS[n].strip() for n in _with_dependencies(needs)]
+    if name in TWO_TOPIC_QUERIES:
+        # Inside the query the log's name stands for the messages of both topics.
+        parts = [BOTH_TOPICS_SQL, *(p.replace("FROM topup_log", "FROM all_messages") for p in parts)]
+        body = body.replace("FROM topup_log l", "FROM all_messages l")
     if not parts:
         return body.strip()
     body = body.strip()

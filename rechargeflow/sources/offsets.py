@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rechargeflow.operators.lookup import bounded_broadcast
@@ -99,20 +99,21 @@ def unread_messages(log: DataFrame, offsets: DataFrame, group: str) -> DataFrame
     return log.join(positions, (field == positions["_field"]) & (log["msg_offset"] >= positions["_from"]), "left_semi")
 
 
-def committed_offsets(consumed: DataFrame, group: str) -> DataFrame:
+def committed_offsets(consumed: DataFrame, group: str, *sums: Column) -> DataFrame:
     """New hash entries after consuming ``consumed``: greatest offset + 1 per partition.
 
-    Messages without coordinates (e.g. read from text files) record nothing.
+    ``sums`` are more aggregates to add for each partition. Messages without
+    coordinates (e.g. read from text files) record nothing.
     """
     positioned = consumed.where(
         F.col("topic").isNotNull() & F.col("msg_partition").isNotNull() & F.col("msg_offset").isNotNull()
     )
-    return positioned.groupBy("topic", "msg_partition").agg(
-        (F.max("msg_offset") + 1).alias("_next")
-    ).select(
+    read = positioned.groupBy("topic", "msg_partition").agg((F.max("msg_offset") + 1).alias("_next"), *sums)
+    return read.select(
         F.lit(group).alias("group_id"),
         F.concat_ws("-", F.col("topic"), F.col("msg_partition").cast("string")).alias("offset_field"),
         F.col("_next").cast("string").alias("offset_value"),
+        *read.columns[3:],
     )
 
 

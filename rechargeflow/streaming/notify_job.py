@@ -13,8 +13,9 @@ and for each micro-batch, in one ``foreachBatch`` callback:
    province (``table12``), orders and successes by day and province
    (``table13``) and successes and amount by hour and province
    (``table14``), each row tagged with its batch id;
-4. only after all sinks are written, records the batch's next offsets per
-   partition for the consumer group.
+4. adds the three province tables to a relational database, if one is given;
+5. only after all sinks are written, records the batch's next offsets per
+   partition for the consumer group, and then lists the batch as finished.
 
 Every sink writes its batch into its own ``run=<name>/batch_id=<n>`` partition
 with overwrite; the run is named after the checkpoint, so a new checkpoint adds
@@ -22,7 +23,8 @@ to what earlier ones stored. Spark's checkpoint records which batches are done;
 was running when the job stopped is replayed with the same input on restart
 and replaces its own partial output, so no batch is lost or counted twice.
 Totals are sums of the stored per-batch deltas, which do not depend on how
-the stream was cut into batches. Late messages are added to their own
+the stream was cut into batches. Readers follow the list of finished batches, so
+they see all of a batch's tables or none. Late messages are added to their own
 request-time bucket: nothing is dropped for lateness.
 """
 
@@ -31,10 +33,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,13 +46,18 @@ from rechargeflow.operators import counters, rollups
 from rechargeflow.operators.decode import decode_log
 from rechargeflow.operators.facts import classify, fact_columns, is_fact_of, rejected_lines
 from rechargeflow.operators.lookup import BROADCAST_ROW_LIMIT, attach_province
-from rechargeflow.schema import RECHARGE_NOTIFY_REQ
+from rechargeflow.schema import RECHARGE_NOTIFY_REQ, TOTAL_AMOUNT_TYPE
 from rechargeflow.sinks import files, layouts
+from rechargeflow.sinks.database import ReportDatabase
 from rechargeflow.sources import offsets as offset_store
 from rechargeflow.streaming.starts import checkpoint_run, static_dimension
 
 KPI_GROUP = "topup-kpi"
 PRODUCTION_TRIGGER = {"processingTime": "5 seconds"}
+_DELTA_SCHEMA = (
+    "run string, batch_id bigint, day string, hour string, province string, orders bigint, successes bigint, "
+    "amount decimal(38,2), latency_ms bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -105,6 +114,10 @@ class NotifyJobTables:
     def compacted(self) -> str:
         return self._p("deltas_compacted")
 
+    @property
+    def finished(self) -> str:
+        return self._p("finished_batches")
+
 
 def classified_messages(stream: DataFrame, dimension: DataFrame) -> DataFrame:
     """Each message of the stream, decoded and classified once, in a compact form.
@@ -143,6 +156,7 @@ def write_notify_batch(
     group: str = KPI_GROUP,
     after_sinks: Callable[[int], None] | None = None,
     compact_every: int | None = None,
+    database: ReportDatabase | None = None,
 ) -> None:
     """Writes one micro-batch of classified messages into all sinks (see the module doc)."""
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -156,29 +170,45 @@ def write_notify_batch(
             day = rollups.resum_measures(cube, "day")
             hour = rollups.resum_measures(cube, "hour")
             daily_orders = rollups.resum_measures(cube, "day", "province")
+            reports = {
+                tables.failures_table: layouts.failures_table(cube),
+                tables.province_orders_table: layouts.province_orders_table(daily_orders),
+                tables.hourly_amount_table: layouts.hourly_amount_table(cube),
+            }
             sinks = [
                 (rejected_lines(batch), tables.quarantine),
                 (counters.counter_hash_rows(day, "day", counters.DAY_KEY_LENGTH), tables.day_counters),
                 (counters.counter_hash_rows(hour, "hour", counters.HOUR_KEY_LENGTH), tables.hour_counters),
-                (layouts.failures_table(cube), tables.failures_table),
-                (layouts.province_orders_table(daily_orders), tables.province_orders_table),
-                (layouts.hourly_amount_table(cube), tables.hourly_amount_table),
+                *((rows, path) for path, rows in reports.items()),
             ]
             # The remaining sinks read only cached data; their small jobs run concurrently.
             with ThreadPoolExecutor(max_workers=len(sinks)) as pool:
                 for done in [pool.submit(files.write_batch, df, path, batch_id, run) for df, path in sinks]:
                     done.result()
+            if database is not None:
+                database.add_batch(run, batch_id, {path.rsplit("/", 1)[-1]: rows for path, rows in reports.items()})
         finally:
             cube.unpersist()
         if after_sinks is not None:
             after_sinks(batch_id)
-        files.write_batch(offset_store.committed_offsets(batch, group), tables.offsets, batch_id, run)
+        read = offset_store.committed_offsets(batch, group, F.count(F.lit(1)).alias("messages"), *_fact_sums())
+        files.write_batch(read, tables.offsets, batch_id, run)
+        files.write_batch(batch.sparkSession.range(1).coalesce(1), tables.finished, batch_id, run)
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact_deltas(batch.sparkSession, tables, batch_id, run)
     finally:
         batch.unpersist()
 
 
+def _fact_sums() -> list[Column]:
+    """The four measures over those rows of a batch that are facts."""
+    fact = F.col("is_fact")
+    sums = {name: F.coalesce(F.sum(F.when(fact, F.col(column))), F.lit(0)) for name, column in (
+        ("successes", "is_success"), ("amount", "amount"), ("latency_ms", "latency_ms"))}
+    return [F.count_if(fact).alias("orders"), sums["successes"].cast("bigint").alias("successes"),
+            sums["amount"].cast(TOTAL_AMOUNT_TYPE).alias("amount"), sums["latency_ms"].cast("bigint").alias("latency_ms")]
+
+
 def start_notify_stream_job(
     spark: SparkSession,
     stream: DataFrame,
@@ -189,6 +219,7 @@ def start_notify_stream_job(
     after_sinks: Callable[[int], None] | None = None,
     query_name: str | None = None,
     compact_every: int | None = None,
+    database: ReportDatabase | None = None,
 ) -> StreamingQuery:
     """Starts the job on a stream of log messages; returns the running query.
 
@@ -196,7 +227,8 @@ def start_notify_stream_job(
     ``after_sinks`` runs after a batch's sinks are written and before its
     offsets are recorded (a hook for monitoring, or for crash drills).
     With ``compact_every``, every that many batches the deltas so far are summed
-    into a snapshot (see :func:`compact_deltas`).
+    into a snapshot (see :func:`compact_deltas`). With ``database``, every batch is
+    also added to the three province tables there.
     """
     messages = classified_messages(stream, dimension)
 
@@ -205,7 +237,10 @@ def start_notify_stream_job(
     def process(batch: DataFrame, batch_id: int) -> None:
         if not run:
             run.append(checkpoint_run(spark, tables.checkpoint))
-        write_notify_batch(batch, batch_id, tables, run[0], group, after_sinks, compact_every)
+            # A batch may be finished here and still be repeated, if Spark stopped before it took note.
+            if finished_batches(spark, tables).get(run[0], -1) >= batch_id:
+                return
+        write_notify_batch(batch, batch_id, tables, run[0], group, after_sinks, compact_every, database)
 
     writer = (
         messages.writeStream.foreachBatch(process)
@@ -217,14 +252,27 @@ def start_notify_stream_job(
     return writer.start()
 
 
-def _latest_compactions(spark: SparkSession, tables: NotifyJobTables) -> dict[str, int]:
-    """For every run with a compacted snapshot, the last batch that its newest one covers."""
+def _newest(spark: SparkSession, path: str, column: str) -> dict[str, int]:
+    """For every run under ``path``, its greatest value of a partition column."""
     try:
-        snapshots = spark.read.parquet(tables.compacted)
+        parts = spark.read.parquet(path)
     except AnalysisException:
         return {}
-    newest = snapshots.groupBy(F.col("run").cast("string").alias("run")).agg(F.max(F.col("upto_batch").cast("bigint")).alias("upto"))
-    return {r["run"]: r["upto"] for r in newest.collect()}
+    newest = parts.groupBy(F.col("run").cast("string").alias("run")).agg(F.max(F.col(column).cast("bigint")).alias("newest"))
+    return {r["run"]: r["newest"] for r in newest.collect()}
+
+
+def finished_batches(spark: SparkSession, tables: NotifyJobTables) -> dict[str, int]:
+    """The last batch of every run whose tables are all written; those before it are finished too."""
+    return _newest(spark, tables.finished, "batch_id")
+
+
+def read_sink(spark: SparkSession, tables: NotifyJobTables, path: str) -> DataFrame:
+    """The rows of one of the job's tables from finished batches, with ``run`` and ``batch_id``."""
+    rows, finished = spark.read.parquet(path), finished_batches(spark, tables)
+    run, batch = F.col("run").cast("string"), F.col("batch_id").cast("bigint")
+    whole = reduce(or_, ((run == name) & (batch <= last) for name, last in finished.items()), F.lit(False))
+    return rows.where(whole).withColumns({"run": run, "batch_id": batch})
 
 
 def compact_deltas(spark: SparkSession, tables: NotifyJobTables, upto_batch: int, run: str | None = None) -> None:
@@ -236,27 +284,33 @@ def compact_deltas(spark: SparkSession, tables: NotifyJobTables, upto_batch: int
     deleted, and a batch that a snapshot covers already is not added again.
     """
     run = run or checkpoint_run(spark, tables.checkpoint)
-    done = _latest_compactions(spark, tables).get(run, -1)
+    done = _newest(spark, tables.compacted, "upto_batch").get(run, -1)
     if done >= upto_batch:
         return
     rows = _current_deltas(spark, tables).where((F.col("run") == run) & (F.col("batch_id") <= F.lit(upto_batch)))
-    rollups.resum_measures(rows, "day", "hour", "province").write.mode("overwrite").parquet(
+    # One file for the few rows of a snapshot, so readers find it whole.
+    rollups.resum_measures(rows, "day", "hour", "province").coalesce(1).write.mode("overwrite").parquet(
         f"{tables.compacted}/run={run}/upto_batch={int(upto_batch)}")
 
 
 def _current_deltas(spark: SparkSession, tables: NotifyJobTables) -> DataFrame:
-    """The newest snapshot of every run and the batches after it, with ``run`` and ``batch_id``."""
-    columns = ["day", "hour", "province", "orders", "successes", "amount", "latency_ms"]
-    run = F.col("run").cast("string")
-    batch = F.col("batch_id").cast("bigint")
-    rows = spark.read.parquet(tables.deltas)
-    newest = _latest_compactions(spark, tables)
-    for name, upto in newest.items():
-        rows = rows.where((run != name) | (batch > F.lit(upto)))
-    rows = rows.select(run.alias("run"), batch.alias("batch_id"), *columns)
-    for name, upto in newest.items():
-        snapshot = spark.read.parquet(f"{tables.compacted}/run={name}/upto_batch={upto}")
-        rows = rows.unionByName(snapshot.select(F.lit(name).alias("run"), F.lit(upto).cast("bigint").alias("batch_id"), *columns))
+    """The newest snapshot of every run and its finished batches after it, with ``run`` and ``batch_id``.
+
+    Only their folders are opened, however many batches lie before the snapshots.
+    """
+    parts = []
+    snapshots = _newest(spark, tables.compacted, "upto_batch")
+    for run, last in finished_batches(spark, tables).items():
+        upto = snapshots.get(run, -1)
+        if upto >= 0:
+            parts.append((run, upto, [f"{tables.compacted}/run={run}/upto_batch={upto}"]))
+        if last > upto:
+            parts.append((run, None, [f"{tables.deltas}/run={run}/batch_id={i}" for i in range(upto + 1, last + 1)]))
+    rows = spark.createDataFrame([], _DELTA_SCHEMA)
+    for run, upto, folders in parts:
+        read = spark.read.option("basePath", folders[0].rsplit("/", 1)[0]).parquet(*folders)
+        batch = F.col("batch_id") if upto is None else F.lit(upto)
+        rows = rows.unionByName(read.select(F.lit(run).alias("run"), batch.cast("bigint").alias("batch_id"), *rows.columns[2:]))
     return rows
 
 
@@ -276,9 +330,8 @@ def stored_totals(spark: SparkSession, tables: NotifyJobTables) -> DataFrame:
 
 def stored_deltas(spark: SparkSession, tables: NotifyJobTables) -> DataFrame:
     """The per-batch deltas as stored, with their batch id."""
-    d = spark.read.parquet(tables.deltas)
-    return d.select(
-        F.col("batch_id").cast("bigint").alias("batch_id"),
+    return read_sink(spark, tables, tables.deltas).select(
+        "batch_id",
         "day",
         "hour",
         "province",
@@ -300,7 +353,7 @@ def stored_counter_totals(spark: SparkSession, path: str) -> DataFrame:
 
 def committed_offset_hash(spark: SparkSession, tables: NotifyJobTables, stored: DataFrame) -> DataFrame:
     """The group's offset hash after the recorded batches: the furthest position per field wins."""
-    recorded = spark.read.parquet(tables.offsets)
+    recorded = read_sink(spark, tables, tables.offsets)
     latest = recorded.groupBy("group_id", "offset_field").agg(
         F.max(F.col("offset_value").cast("bigint")).cast("string").alias("offset_value")
     )

@@ -9,11 +9,17 @@ processing-time trigger.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import StreamingQueryException
 
+from rechargeflow.operators import rollups
 from rechargeflow.plans.tables import TableFolder
 from rechargeflow.session import work_dir
+from rechargeflow.sinks import layouts
+from rechargeflow.sinks.database import ReportDatabase
 from rechargeflow.sources.log import file_log_stream
 from rechargeflow.streaming import notify_job, views
 
@@ -30,12 +36,13 @@ def _archive(spark: SparkSession, tables: str, files_per_batch: int) -> DataFram
 
 
 def run_notify_job(spark: SparkSession, tables: str, files_per_batch: int = FILES_PER_BATCH,
-                   root: str | None = None, compact_every: int | None = None) -> notify_job.NotifyJobTables:
+                   root: str | None = None, compact_every: int | None = None,
+                   database: ReportDatabase | None = None) -> notify_job.NotifyJobTables:
     """Replays the archived log through the notification job until it is fully read."""
     out = notify_job.NotifyJobTables(f"{root or work_dir(spark, 'notify-stream')}/sinks")
     query = notify_job.start_notify_stream_job(
         spark, _archive(spark, tables, files_per_batch), TableFolder(spark, tables).dimension(), out,
-        trigger=RUN_TO_END, compact_every=compact_every,
+        trigger=RUN_TO_END, compact_every=compact_every, database=database,
     )
     query.awaitTermination()
     return out
@@ -46,6 +53,23 @@ def notify_stream_job(spark: SparkSession, tables: str) -> DataFrame:
     return notify_job.stored_totals(spark, run_notify_job(spark, tables))
 
 
+def notify_stream_database_job(spark: SparkSession, tables: str, database: ReportDatabase | None = None) -> DataFrame:
+    """Streams the whole log into the three province tables of a database; returns what they gained, summed over batches.
+
+    Without a database the same rows are returned and nothing is written there.
+    """
+    totals = notify_job.stored_totals(spark, run_notify_job(spark, tables, database=database))
+    hourly = rollups.with_failures(rollups.resum_measures(totals, "hour", "province"))
+    reports = {
+        "table12": layouts.failures_table(hourly),
+        "table13": layouts.province_orders_table(rollups.resum_measures(totals, "day", "province")),
+        "table14": layouts.hourly_amount_table(hourly),
+    }
+    named = [rows.withColumn("table_name", F.lit(name)) for name, rows in reports.items()]
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+    return every.select("table_name", "day", "hour", "provience", "totalOrder", "totalSuccessOrder", "failureAmount", "money")
+
+
 def stream_batch_deltas(spark: SparkSession, tables: str) -> DataFrame:
     """The per-batch deltas the notification job stored, tagged with batch id."""
     return notify_job.stored_deltas(spark, run_notify_job(spark, tables))

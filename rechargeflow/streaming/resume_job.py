@@ -7,13 +7,16 @@ that were written back before a crash are not added to twice.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rechargeflow.operators import counters, rollups
 from rechargeflow.plans.tables import TableFolder
+from rechargeflow.schema import TOTAL_AMOUNT_TYPE
 from rechargeflow.session import work_dir
-from rechargeflow.sources.log import file_log_stream
+from rechargeflow.sources.log import file_log_stream, read_log_table
 from rechargeflow.sources.offsets import unread_messages
 from rechargeflow.streaming import notify_job
 from rechargeflow.streaming.replays import FILES_PER_BATCH, RUN_TO_END
@@ -56,3 +59,34 @@ def notify_stream_resume_job(spark: SparkSession, tables: str, files_per_batch:
         spark, file_log_stream(spark, folder.path("topup_log"), files_per_batch), folder.dimension(),
         folder.consumer_offsets(), folder.counter_snapshot(),
         out or notify_job.NotifyJobTables(f"{work_dir(spark, 'resumed-stream')}/sinks"))
+
+
+def multi_topic_resume_job(spark: SparkSession, tables: str, files_per_batch: int = FILES_PER_BATCH,
+                           out: notify_job.NotifyJobTables | None = None, offsets: DataFrame | None = None,
+                           group: str = notify_job.KPI_GROUP) -> DataFrame:
+    """Streams the unread messages of the log and the retry topic; one row per topic and partition.
+
+    The facts of both topics go to the counters and the province tables, and after these the
+    group's new offsets are stored (see :func:`resume_notify_job`). ``offsets`` are the offsets
+    to start from, by default those of the tables folder. ``next_offset`` is what the group
+    stores afterwards; the other numbers are of the messages read.
+    """
+    folder = TableFolder(spark, tables)
+    out = out or notify_job.NotifyJobTables(f"{work_dir(spark, 'resumed-topics')}/sinks")
+    paths = [folder.path(name) for name in ("topup_log", "topup_retry_log")]
+    first, second = (file_log_stream(spark, path, files_per_batch) for path in paths)
+    no_counters = spark.createDataFrame([], "counter_key string, field string, field_value string")
+    resume_notify_job(spark, first.unionByName(second), folder.dimension(), offsets or folder.consumer_offsets(), no_counters, out, group)
+
+    run = checkpoint_run(spark, out.checkpoint)
+    measures = ("messages", "orders", "successes", "amount", "latency_ms")
+    read = notify_job.read_sink(spark, out, out.offsets).where(F.col("run") == run).groupBy("offset_field").agg(
+        *[F.sum(name).alias(name) for name in measures])
+    stored = spark.read.parquet(f"{out.checkpoint.rstrip('/')}-state/offset_hash").where(F.col("group_id") == group)
+    present = reduce(DataFrame.unionByName, (read_log_table(spark, path).select("topic", "msg_partition") for path in paths)).distinct()
+    field = F.concat_ws("-", "topic", F.col("msg_partition").cast("string"))
+    rows = present.withColumn("offset_field", field).join(read, "offset_field", "left").join(stored, "offset_field", "left")
+    types = {"amount": TOTAL_AMOUNT_TYPE}
+    return rows.select(
+        "topic", "msg_partition", *[F.coalesce(name, F.lit(0)).cast(types.get(name, "bigint")).alias(name) for name in measures],
+        F.trim("offset_value").try_cast("bigint").alias("next_offset"))

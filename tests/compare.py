@@ -10,7 +10,7 @@ import os
 
 import duckdb
 
-TABLES = ("topup_log", "province_lines", "consumer_offsets", "counter_snapshot", "daily_province_archive")
+TABLES = ("topup_log", "topup_retry_log", "province_lines", "consumer_offsets", "counter_snapshot", "daily_province_archive")
 
 
 def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:

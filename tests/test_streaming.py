@@ -15,6 +15,7 @@ from rechargeflow.operators import rollups
 from rechargeflow.plans import batch_job, counter_jobs, request_kpis, topic_jobs
 from rechargeflow.plans.tables import TableFolder
 from rechargeflow.session import work_dir
+from rechargeflow.sinks import files
 from rechargeflow.sources import offsets as offset_store
 from rechargeflow.sources.landing import land_messages
 from rechargeflow.sources.log import file_log_stream
@@ -247,6 +248,8 @@ def test_compaction_needs_no_batches_that_a_snapshot_covers(spark):
     kept = notify_job.NotifyJobTables(f"{root}/kept", checkpoint_dir=tables.checkpoint)
     spark.read.parquet(f"{tables.deltas}/run={run}/batch_id=2").write.parquet(f"{kept.deltas}/run={run}/batch_id=2")
     spark.read.parquet(f"{tables.compacted}/run={run}/upto_batch=1").write.parquet(f"{kept.compacted}/run={run}/upto_batch=1")
+    for batch in range(3):
+        files.write_batch(spark.range(1), kept.finished, batch, run)
     notify_job.compact_deltas(spark, kept, upto_batch=2)
     assert [r.orders for r in notify_job.stored_totals(spark, kept).collect()] == [9]
 
