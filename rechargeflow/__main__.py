@@ -82,13 +82,15 @@ def _named(name: str) -> Callable:
 
 
 def _stream_job(spark: SparkSession, args: argparse.Namespace) -> None:
+    from rechargeflow.sinks.database import ReportDatabase
     from rechargeflow.sources import load_province_dimension
     from rechargeflow.streaming.live_counters import start_live_counters
     from rechargeflow.streaming.notify_job import NotifyJobTables, start_notify_stream_job
 
     trigger = {"availableNow": True} if args.once else None
     queries = [start_notify_stream_job(
-        spark, _log_stream(spark, args), load_province_dimension(spark, args.dimension), NotifyJobTables(args.out), trigger=trigger
+        spark, _log_stream(spark, args), load_province_dimension(spark, args.dimension), NotifyJobTables(args.out), trigger=trigger,
+        database=ReportDatabase(_named(args.database)) if args.database else None,
     )]
     if args.counter_client:
         folder = f"{args.out.rstrip('/')}/live_counters"
@@ -153,6 +155,7 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--out", required=True)
     stream.add_argument("--counter-client", help="module:function that gives the client of a key-value store; "
                         "the day and hour counters are then kept there")
+    stream.add_argument("--database", help="module:function that opens a connection; every batch is then added to the province tables there")
     stream.add_argument("--once", action="store_true", help="process what is available, then stop")
 
     replay = sub.add_parser("replay-log", help="publish every line of a log file to the topic or a landing folder")

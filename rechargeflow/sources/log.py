@@ -90,17 +90,22 @@ def kafka_log_stream(spark: SparkSession, options: dict[str, str]) -> DataFrame:
 
 
 def file_log_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1,
-                    min_partitions: int | None = None) -> DataFrame:
+                    min_partitions: int | None = None, only: list[str] | None = None) -> DataFrame:
     """The log as a stream of Parquet files, a few files per batch.
 
     ``landing_dir`` is a folder of message files or an archived table, be it a
     folder or one file. With ``min_partitions`` each batch is spread round robin
-    over that many tasks before its lines are parsed.
+    over that many tasks before its lines are parsed. With ``only``, a list of files
+    of that folder, no other file is opened.
     """
     reader = spark.readStream.schema(LOG_TABLE_SCHEMA).option("maxFilesPerTrigger", str(files_per_batch))
     folder, _, name = landing_dir.rstrip("/").rpartition("/")
     files = spark.read.schema(LOG_TABLE_SCHEMA).parquet(landing_dir).inputFiles()
-    if len(files) == 1 and files[0].endswith(f"/{name}"):
+    if only is not None:
+        names = ",".join(path.rsplit("/", 1)[-1] for path in only)
+        whole = len(files) == 1 and files[0].endswith(f"/{name}")
+        stream = reader.option("pathGlobFilter", f"{{{names}}}").parquet(folder if whole else landing_dir)
+    elif len(files) == 1 and files[0].endswith(f"/{name}"):
         # A file stream reads folders: the file's own, with all other files filtered out.
         stream = reader.option("pathGlobFilter", name).parquet(folder)
     else:

@@ -84,14 +84,19 @@ def resume_from_stored_offsets(log: DataFrame, offsets: DataFrame, group: str, t
     return joined
 
 
+def stored_positions(offsets: DataFrame, group: str) -> DataFrame:
+    """``_field`` (topic, hyphen, partition) and ``_from``, the next offset to read, of all that ``group`` stores."""
+    return offsets.where(F.col("group_id") == F.lit(group)).select(
+        F.col("offset_field").alias("_field"), F.trim("offset_value").try_cast("bigint").alias("_from"))
+
+
 def unread_messages(log: DataFrame, offsets: DataFrame, group: str) -> DataFrame:
     """Messages of all topics, as a table or a stream, that ``group`` has not read.
 
     Only partitions with a stored offset are read, from that offset on; a group
     that stores none reads everything.
     """
-    stored = offsets.where(F.col("group_id") == F.lit(group)).select(
-        F.col("offset_field").alias("_field"), F.trim("offset_value").try_cast("bigint").alias("_from"))
+    stored = stored_positions(offsets, group)
     if stored.isEmpty():
         return log
     positions = bounded_broadcast(stored, MAX_BROADCAST_PARTITIONS)

@@ -328,6 +328,20 @@ def stored_totals(spark: SparkSession, tables: NotifyJobTables) -> DataFrame:
     )
 
 
+def province_tables(spark: SparkSession, tables: NotifyJobTables) -> dict[str, DataFrame]:
+    """The three province tables summed over all finished batches, by name.
+
+    They come from the snapshots, so few files are read however many batches there were.
+    """
+    totals = stored_totals(spark, tables)
+    hourly = rollups.with_failures(rollups.resum_measures(totals, "hour", "province"))
+    return {
+        "table12": layouts.failures_table(hourly),
+        "table13": layouts.province_orders_table(rollups.resum_measures(totals, "day", "province")),
+        "table14": layouts.hourly_amount_table(hourly),
+    }
+
+
 def stored_deltas(spark: SparkSession, tables: NotifyJobTables) -> DataFrame:
     """The per-batch deltas as stored, with their batch id."""
     return read_sink(spark, tables, tables.deltas).select(
@@ -353,11 +367,10 @@ def stored_counter_totals(spark: SparkSession, path: str) -> DataFrame:
 
 def committed_offset_hash(spark: SparkSession, tables: NotifyJobTables, stored: DataFrame) -> DataFrame:
     """The group's offset hash after the recorded batches: the furthest position per field wins."""
-    recorded = read_sink(spark, tables, tables.offsets)
-    latest = recorded.groupBy("group_id", "offset_field").agg(
+    kept = stored.select("group_id", "offset_field", "offset_value").dropDuplicates(["group_id", "offset_field"])
+    if not finished_batches(spark, tables):
+        return kept
+    latest = read_sink(spark, tables, tables.offsets).groupBy("group_id", "offset_field").agg(
         F.max(F.col("offset_value").cast("bigint")).cast("string").alias("offset_value")
     )
-    kept = stored.select("group_id", "offset_field", "offset_value").dropDuplicates(
-        ["group_id", "offset_field"]
-    ).join(latest.select("group_id", "offset_field"), ["group_id", "offset_field"], "left_anti")
-    return kept.unionByName(latest)
+    return kept.join(latest, ["group_id", "offset_field"], "left_anti").unionByName(latest)

@@ -15,10 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import StreamingQueryException
 
-from rechargeflow.operators import rollups
 from rechargeflow.plans.tables import TableFolder
 from rechargeflow.session import work_dir
-from rechargeflow.sinks import layouts
 from rechargeflow.sinks.database import ReportDatabase
 from rechargeflow.sources.log import file_log_stream
 from rechargeflow.streaming import notify_job, views
@@ -58,13 +56,7 @@ def notify_stream_database_job(spark: SparkSession, tables: str, database: Repor
 
     Without a database the same rows are returned and nothing is written there.
     """
-    totals = notify_job.stored_totals(spark, run_notify_job(spark, tables, database=database))
-    hourly = rollups.with_failures(rollups.resum_measures(totals, "hour", "province"))
-    reports = {
-        "table12": layouts.failures_table(hourly),
-        "table13": layouts.province_orders_table(rollups.resum_measures(totals, "day", "province")),
-        "table14": layouts.hourly_amount_table(hourly),
-    }
+    reports = notify_job.province_tables(spark, run_notify_job(spark, tables, database=database))
     named = [rows.withColumn("table_name", F.lit(name)) for name, rows in reports.items()]
     every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
     return every.select("table_name", "day", "hour", "provience", "totalOrder", "totalSuccessOrder", "failureAmount", "money")

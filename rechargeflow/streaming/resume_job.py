@@ -17,10 +17,11 @@ from rechargeflow.plans.tables import TableFolder
 from rechargeflow.schema import TOTAL_AMOUNT_TYPE
 from rechargeflow.session import work_dir
 from rechargeflow.sources.log import file_log_stream, read_log_table
+from rechargeflow.sources.offset_index import OffsetIndex
 from rechargeflow.sources.offsets import unread_messages
 from rechargeflow.streaming import notify_job
 from rechargeflow.streaming.replays import FILES_PER_BATCH, RUN_TO_END
-from rechargeflow.streaming.starts import checkpoint_run, starting_rows
+from rechargeflow.streaming.starts import checkpoint_run, has_checkpoint, starting_rows
 
 
 def resume_notify_job(spark: SparkSession, log_stream: DataFrame, dimension: DataFrame, offsets: DataFrame,
@@ -52,13 +53,21 @@ def resume_notify_job(spark: SparkSession, log_stream: DataFrame, dimension: Dat
 
 
 def notify_stream_resume_job(spark: SparkSession, tables: str, files_per_batch: int = FILES_PER_BATCH,
-                             out: notify_job.NotifyJobTables | None = None) -> DataFrame:
-    """Day and hour counters after the archived log's unread messages have streamed in."""
+                             out: notify_job.NotifyJobTables | None = None, index_path: str | None = None) -> DataFrame:
+    """Day and hour counters after the archived log's unread messages have streamed in.
+
+    With ``index_path``, the folder of an offset index that is kept up to date here, the
+    first start on a checkpoint opens only those files of the log that hold unread messages.
+    """
     folder = TableFolder(spark, tables)
-    return resume_notify_job(
-        spark, file_log_stream(spark, folder.path("topup_log"), files_per_batch), folder.dimension(),
-        folder.consumer_offsets(), folder.counter_snapshot(),
-        out or notify_job.NotifyJobTables(f"{work_dir(spark, 'resumed-stream')}/sinks"))
+    out = out or notify_job.NotifyJobTables(f"{work_dir(spark, 'resumed-stream')}/sinks")
+    path, only = folder.path("topup_log"), None
+    if index_path and not has_checkpoint(spark, out.checkpoint):
+        index = OffsetIndex(spark, index_path)
+        index.update(path)
+        only = index.unread_files(folder.consumer_offsets(), notify_job.KPI_GROUP)
+    stream = file_log_stream(spark, path, files_per_batch, only=only)
+    return resume_notify_job(spark, stream, folder.dimension(), folder.consumer_offsets(), folder.counter_snapshot(), out)
 
 
 def multi_topic_resume_job(spark: SparkSession, tables: str, files_per_batch: int = FILES_PER_BATCH,

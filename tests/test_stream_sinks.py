@@ -145,3 +145,13 @@ def test_both_topics_are_resumed_once(spark, sf_small):
     second = resume_job.multi_topic_resume_job(spark, sf_small, out=again, offsets=hashes).collect()
     assert {r.messages for r in second} == {0}
     assert {(r.topic, r.msg_partition, r.next_offset) for r in second} == {(r.topic, r.msg_partition, r.next_offset) for r in first}
+
+
+def test_reports_open_few_files_after_many_batches(spark, sf_small):
+    out = replays.run_notify_job(spark, _log(spark, sf_small, 11), files_per_batch=1, compact_every=4)
+    run = next(iter(notify_job.finished_batches(spark, out)))
+    files = notify_job.stored_totals(spark, out).inputFiles()
+    assert {f.split(f"run={run}/")[1].split("/")[0] for f in files} == {"upto_batch=7", "batch_id=8", "batch_id=9", "batch_id=10"}
+    by_batch = notify_job.read_sink(spark, out, out.province_orders_table).groupBy("day", "provience").agg(
+        F.sum("totalOrder"), F.sum("totalSuccessOrder"))
+    assert compare.same_rows(notify_job.province_tables(spark, out)["table13"].collect(), by_batch.collect())
