@@ -424,7 +424,7 @@ SELECT 'table14', NULL, hour, province, NULL, sum(is_success)::BIGINT, NULL, sum
 FROM nfacts GROUP BY hour, province""")
 # Both topics are decoded as one log; messages before the stored offsets are read by nobody.
 BOTH_TOPICS_SQL = "all_messages AS (SELECT * FROM topup_log UNION ALL SELECT * FROM topup_retry_log)"
-TWO_TOPIC_QUERIES = ("multi_topic_resume_job",)
+TWO_TOPIC_QUERIES = ("multi_topic_resume_job", "retry_recovery_report", "gateway_settlement_job")
 QUERY_SQL["multi_topic_resume_job"] = (("nfacts",), """
 WITH stored AS (
   SELECT DISTINCT offset_field, TRY_CAST(trim(offset_value) AS BIGINT) AS first FROM consumer_offsets WHERE group_id = 'topup-kpi'
@@ -441,6 +441,59 @@ SELECT topic, msg_partition, count(*) FILTER (is_read) AS messages, count(*) FIL
        coalesce(max(msg_offset) FILTER (is_read) + 1, any_value(first)) AS next_offset
 FROM marked GROUP BY topic, msg_partition""")
 
+QUERY_SQL["failure_cause_report"] = (("nfacts",), """
+WITH failed AS (
+  SELECT f.day, f.province, c.business_result AS result_code, c.result_message,
+         CASE WHEN c.fee_ok THEN TRY_CAST(c.charge_fee AS DECIMAL(18,2)) ELSE 0 END AS lost
+  FROM nfacts f JOIN classified c USING (msg_id) WHERE f.is_success = 0
+),
+texts AS (
+  SELECT day, province, result_code, result_message,
+         row_number() OVER (PARTITION BY day, province, result_code ORDER BY count(*) DESC, result_message) AS place
+  FROM failed WHERE result_message IS NOT NULL GROUP BY 1, 2, 3, 4
+),
+totals AS (SELECT day, province, count(*) AS n FROM nfacts GROUP BY 1, 2)
+SELECT f.day, f.province, f.result_code, count(*) AS failures, count(*)::DOUBLE / any_value(t.n) AS failure_share,
+       sum(f.lost)::DECIMAL(38,2) AS lost_amount, any_value(x.result_message) AS message
+FROM failed f JOIN totals t USING (day, province)
+LEFT JOIN texts x ON x.day = f.day AND x.province = f.province AND x.result_code IS NOT DISTINCT FROM f.result_code AND x.place = 1
+GROUP BY 1, 2, 3""")
+QUERY_SQL["retry_recovery_report"] = (("nfacts",), """
+WITH facts AS (
+  SELECT f.*, c.order_id, l.publish_ts, l.topic = 'topup-log-retry' AS retry
+  FROM nfacts f JOIN classified c USING (msg_id) JOIN topup_log l USING (msg_id) WHERE c.order_id <> ''
+),
+failed AS (
+  SELECT order_id, arg_min({'day': day, 'province': province, 'ts': end_ts}, (publish_ts, msg_id)) AS f
+  FROM facts WHERE NOT retry GROUP BY 1 HAVING max(is_success) = 0
+),
+retried AS (
+  SELECT order_id, max(is_success) AS ok,
+         arg_min({'amount': amount, 'ts': end_ts}, (publish_ts, msg_id)) FILTER (is_success = 1) AS r
+  FROM facts WHERE retry GROUP BY 1
+)
+SELECT f.day, f.province, count(*), count(ok), count(*) FILTER (ok = 1),
+       coalesce(sum(r.amount), 0)::DECIMAL(38,2), avg((epoch_ms(r.ts) - epoch_ms(f.ts)) / 1000)
+FROM failed LEFT JOIN retried USING (order_id) GROUP BY 1, 2""")
+QUERY_SQL["gateway_settlement_job"] = (("classified",), """
+WITH messages AS (
+  SELECT c.*, l.publish_ts, l.topic = 'topup-log-retry' AS retry
+  FROM classified c JOIN topup_log l USING (msg_id) WHERE ok AND order_id <> ''
+),
+paid AS (
+  SELECT order_id, max(TRY_CAST(charge_fee AS DECIMAL(18,2))) FILTER (fee_ok) AS amount,
+         arg_min({'gateway': gateway_id, 'day': CASE WHEN length(request_id) >= 8 THEN substr(request_id, 1, 8) END},
+                 (publish_ts, msg_id)) AS b
+  FROM messages WHERE stage = 'payNotifyReq' AND NOT retry GROUP BY 1
+),
+orders AS (
+  SELECT *, order_id IN (SELECT order_id FROM messages WHERE stage = 'reChargeNotifyReq') AS done FROM paid
+)
+SELECT b.day, b.gateway, count(*), coalesce(sum(amount), 0)::DECIMAL(38,2),
+       count(*) FILTER (done), coalesce(sum(amount) FILTER (done), 0)::DECIMAL(38,2),
+       count(*) FILTER (NOT done), coalesce(sum(amount) FILTER (NOT done), 0)::DECIMAL(38,2), count(*) FILTER (amount IS NULL)
+FROM orders GROUP BY 1, 2""")
+
 
 def _with_dependencies(names: tuple[str, ...]) -> list[str]:
     order: list[str] = []
@@ -463,7 +516,7 @@ def reference_query(name: str) -> str:
     if name in TWO_TOPIC_QUERIES:
         # Inside the query the log's name stands for the messages of both topics.
         parts = [BOTH_TOPICS_SQL, *(p.replace("FROM topup_log", "FROM all_messages") for p in parts)]
-        body = body.replace("FROM topup_log l", "FROM all_messages l")
+        body = body.replace("topup_log l", "all_messages l")
     if not parts:
         return body.strip()
     body = body.strip()
