@@ -18,6 +18,7 @@ from pyspark.sql.utils import StreamingQueryException
 from rechargeflow.plans.tables import TableFolder
 from rechargeflow.session import work_dir
 from rechargeflow.sinks.database import ReportDatabase
+from rechargeflow.sources.landing import land_within_limit
 from rechargeflow.sources.log import file_log_stream
 from rechargeflow.streaming import notify_job, views
 
@@ -35,11 +36,21 @@ def _archive(spark: SparkSession, tables: str, files_per_batch: int) -> DataFram
 
 def run_notify_job(spark: SparkSession, tables: str, files_per_batch: int = FILES_PER_BATCH,
                    root: str | None = None, compact_every: int | None = None,
-                   database: ReportDatabase | None = None) -> notify_job.NotifyJobTables:
-    """Replays the archived log through the notification job until it is fully read."""
-    out = notify_job.NotifyJobTables(f"{root or work_dir(spark, 'notify-stream')}/sinks")
+                   database: ReportDatabase | None = None, intake_limit: int | None = None) -> notify_job.NotifyJobTables:
+    """Replays the archived log through the notification job until it is fully read.
+
+    With ``intake_limit``, no batch has more messages of any topic partition. The log is
+    then cut into files of that size first, and ``files_per_batch`` isn't used.
+    """
+    root = root or work_dir(spark, "notify-stream")
+    out = notify_job.NotifyJobTables(f"{root}/sinks")
+    if intake_limit:
+        land_within_limit(TableFolder(spark, tables).log(), f"{root}/landing", intake_limit)
+        stream = file_log_stream(spark, f"{root}/landing")
+    else:
+        stream = _archive(spark, tables, files_per_batch)
     query = notify_job.start_notify_stream_job(
-        spark, _archive(spark, tables, files_per_batch), TableFolder(spark, tables).dimension(), out,
+        spark, stream, TableFolder(spark, tables).dimension(), out,
         trigger=RUN_TO_END, compact_every=compact_every, database=database,
     )
     query.awaitTermination()

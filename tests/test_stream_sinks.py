@@ -155,3 +155,11 @@ def test_reports_open_few_files_after_many_batches(spark, sf_small):
     by_batch = notify_job.read_sink(spark, out, out.province_orders_table).groupBy("day", "provience").agg(
         F.sum("totalOrder"), F.sum("totalSuccessOrder"))
     assert compare.same_rows(notify_job.province_tables(spark, out)["table13"].collect(), by_batch.collect())
+
+
+def test_no_batch_exceeds_the_intake_limit(spark, sf_small):
+    out = replays.run_notify_job(spark, sf_small, intake_limit=30)
+    batches = notify_job.read_sink(spark, out, out.offsets).select("batch_id", "offset_field", "messages").collect()
+    assert max(r.messages for r in batches) <= 30
+    assert sum(r.messages for r in batches) == TableFolder(spark, sf_small).log().count()
+    assert compare.same_rows(notify_job.stored_totals(spark, out).collect(), replays.notify_stream_job(spark, sf_small).collect())
