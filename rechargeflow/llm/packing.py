@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rechargeflow.llm.corpus import read_table, stored
+from rechargeflow.llm.western_texts import WesternTexts
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
@@ -42,12 +43,13 @@ class TokenIds:
     """Token ids of texts, with the ids of known words kept.
 
     The tokenizer never joins characters across white space, so a text's ids are
-    those of its words one after another.
+    those of its words one after another. Texts in western letters have a faster way.
     """
 
-    def __init__(self, tokenizer: str, kept_words: int = 500_000):
+    def __init__(self, tokenizer: str, kept_words: int = 100_000):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.western = WesternTexts(tokenizer, self.code)
         self.kept: dict[str, bytes] = {}
         self.kept_words = kept_words
 
@@ -57,6 +59,11 @@ class TokenIds:
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes, two or four an id."""
+        known = [self.western.encode(t) if t and self.western.covers(t) else None for t in texts]
+        others = iter(self._by_words([t for t, ids in zip(texts, known) if ids is None]))
+        return [next(others) if ids is None else ids for ids in known]
+
+    def _by_words(self, texts: list[str | None]) -> list[bytes]:
         words = [[t] if t and _ODD_SPACE.search(t) else (t or "").split() for t in texts]
         if len(self.kept) > self.kept_words:
             self.kept.clear()

@@ -24,6 +24,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rechargeflow.llm.byte_level import BYTE_OF
 from rechargeflow.llm.corpus import read_table, stored
 from rechargeflow.session import work_dir
 
@@ -48,11 +49,7 @@ class ByteTokens:
         plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter.get("add_prefix_space")
         if file["normalizer"] or not plain:
             raise ValueError("the tokenizer file must split texts by the byte-level pattern and not change them")
-        # Visible bytes stand for themselves; the others, in order, are the characters from 256 on.
-        visible = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
-        hidden = [b for b in range(256) if b not in set(visible)]
-        byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
-        ranks = {bytes(byte_of[c] for c in entry): i for entry, i in model["vocab"].items()}
+        ranks = {bytes(BYTE_OF[c] for c in entry): i for entry, i in model["vocab"].items()}
         merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         if [model["vocab"]["".join(m)] for m in merges] != list(range(256, len(ranks))):
             raise ValueError("the ids of the tokenizer file must follow the order of its merges")

@@ -256,3 +256,18 @@ def test_simhash_follows_its_definition():
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i : i + 3]), 42) for i in range(3)]
     assert simhash.simhash(text) == sum(1 << b for b in range(64) if sum(h >> b & 1 for h in hashes) * 2 > 3)
     assert simhash.simhash("Two words") == xxhash.xxh64_intdigest("two words", 42) and simhash.simhash(" ") == 0
+
+
+def test_fast_ids_are_those_of_the_tokenizer():
+    content, draw = vocabulary(), random.Random(8)
+    tokenizer, ids = Tokenizer.from_str(content), packing.TokenIds(content)
+    letters = "etaoinshrdlucmfwypvbgkjqxzéèçßñöüÄÊÓÿÞ"
+    texts = ["".join(draw.choices(letters, k=draw.randrange(1, 14))) for _ in range(20_000)]
+    texts += ["".join(draw.choices("ab Éé'stmdrevl!?.-=*#(/\\\"_~@019\t\n\r\v", k=draw.randrange(1, 40))) for _ in range(20_000)]
+    texts += ["<|endoftext|> it's", "a<b", "İ ſ ª µ º × ÷ \x1f \x85 \xa0 x", "e\u0301", "Ω日", "", "x" * 5000, "=" * 5000]
+    assert sum(ids.western.covers(t) for t in texts) == len(texts) - 5
+    expected = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(found, ids.code).tolist() for found in ids(texts)] == expected
+    # A file with other settings takes the general way.
+    other = packing.TokenIds(content.replace('"Lowercase"', '"NFC"'))
+    assert not other.western.covers("a") and len(other(["a b"])[0]) == 4
