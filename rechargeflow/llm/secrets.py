@@ -38,10 +38,10 @@ _CONTEXT = re.compile(
 KINDS = ("assign", "access", "hex", "guess")
 
 _ROWS = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./", "abcdefghijklmnopqrstuvwxyz")
-_NEXT = {a + b for row in _ROWS for a, b in [*zip(row, row[1:]), *zip(row[1:], row)]}
-_DATE = re.compile(
-    r"(?:19|20)\d\d(?:([-/._]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01]))?"
-    r"|(?:0[1-9]|[12]\d|3[01])([-/._]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d")
+_WALKS = tuple(walk for row in _ROWS for walk in (row, row[::-1]))
+_YEAR = re.compile(r"(?:19|20)\d\d")
+_DATES = (re.compile(r"(?:19|20)\d\d([-/._]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01])"),
+          re.compile(r"(?:0[1-9]|[12]\d|3[01])([-/._]?)(?:0[1-9]|1[0-2])\1(?:19|20)\d\d"))
 _LEET = str.maketrans("0134578@$!", "oleastbasi")
 _LONGEST_WORD = 24
 
@@ -57,48 +57,62 @@ def _character_cost(c: str) -> float:
     return math.log10(10 if c.isdigit() else 26 if c.isalpha() else 33)
 
 
+def _word_cost(word: str, low: str, plain: str, ranks: dict[str, int]) -> float:
+    """The cost of a dictionary word, also with capitals or with digits for letters; infinite for other text."""
+    case = 0.0 if word == low else 0.3 if word[1:] == low[1:] or word.isupper() else 1.0
+    return min((math.log10(ranks[text] + 1) + case + extra for text, extra in ((low, 0.0), (plain, 0.3)) if text in ranks),
+               default=math.inf)
+
+
 def guess_cost(value: str, ranks: dict[str, int]) -> float:
     """Log10 of the guesses for the cheapest segmentation of ``value``.
 
-    ``best[i]`` is the cheapest cost of the first ``i`` characters; each position
-    is extended by one character, a word, a date, a repeat and a keyboard walk.
+    The segments are single characters, words, years and dates, walks along a
+    keyboard row or the alphabet, and repeats of one to four characters; all but
+    the first have three characters or more and may start and end anywhere.
+    ``best[i]`` is the cheapest cost of the first ``i`` characters.
     """
-    low = value.lower()
+    low = "".join(c.lower() if len(c.lower()) == 1 else c for c in value)
     plain = low.translate(_LEET)
     size = len(value)
     best = [0.0] + [math.inf] * size
+    # Starts of the repeats that reach the present place, by length of the unit and place within it.
+    repeats: dict[tuple[int, int], list[int]] = {}
 
     def reach(end: int, cost: float) -> None:
         best[end] = min(best[end], cost)
 
-    walked = 0
-    for at in range(size):
+    for at in range(size + 1):
+        for block in (1, 2, 3, 4):
+            unit, run = low[max(0, at - block) : at], (block, at % block)
+            if at < 2 * block or not low.startswith(unit, at - 2 * block):
+                repeats.pop(run, None)
+                continue
+            price, lowest, kept = sum(map(_character_cost, unit)), math.inf, []
+            for start in [*repeats.get(run, ()), at - 2 * block]:
+                cost = best[start] + price + math.log10((at - start) // block)
+                # A later start that costs no less than an earlier one never will: both grow, the later one faster.
+                if cost < lowest:
+                    lowest = cost
+                    kept.append(start)
+                    if at - start >= 3:
+                        reach(at, cost)
+            repeats[run] = kept
+        if at == size:
+            break
         so_far = best[at]
         reach(at + 1, so_far + _character_cost(value[at]))
         for end in range(at + 3, min(size, at + _LONGEST_WORD) + 1):
-            for text, extra in ((low[at:end], 0.0), (plain[at:end], 0.3)):
-                if text in ranks:
-                    word = value[at:end]
-                    case = 0.0 if word == low[at:end] else 0.3 if word[1:] == low[at + 1 : end] or word.isupper() else 1.0
-                    reach(end, so_far + math.log10(ranks[text] + 1) + case + extra)
-        if low[at].isdigit() and (date := _DATE.match(low, at)):
-            reach(date.end(), so_far + (2.0 if date.end() - at == 4 else 4.6))
-        for block in (1, 2, 3, 4):
-            unit = low[at : at + block]
-            end = at + block
-            if not low.startswith(unit, end) or (at >= block and low.startswith(unit, at - block)):
-                continue
-            while low.startswith(unit, end) and len(unit) == block:
-                end += block
-            if end - at >= 3:
-                reach(end, so_far + sum(map(_character_cost, unit)) + math.log10((end - at) // block))
-        if at >= walked:
-            end = at + 1
-            while end < size and low[end - 1 : end + 1] in _NEXT:
-                end += 1
-            walked = end - 1 if end - at < 3 else end
-            if end - at >= 3:
-                reach(end, so_far + math.log10(47) + math.log10(end - at) + 0.3)
+            reach(end, so_far + _word_cost(value[at:end], low[at:end], plain[at:end], ranks))
+        if low[at].isdigit():
+            if _YEAR.match(low, at):
+                reach(at + 4, so_far + 2.0)
+            for date in filter(None, (d.match(low, at) for d in _DATES)):
+                reach(date.end(), so_far + 4.6)
+        end = at + 3
+        while end <= size and any(low[at:end] in walk for walk in _WALKS):
+            reach(end, so_far + math.log10(47) + math.log10(end - at) + 0.3)
+            end += 1
     return best[size]
 
 
@@ -146,6 +160,7 @@ def with_secrets(docs: DataFrame, text: str = "text", out: str = "secrets", voca
 
     ``base`` leaves out the spans found by guess cost. ``vocabulary`` is the path of
     the tokenizer file that ranks the words. Null and empty texts have no spans.
+    An existing column ``out`` is replaced.
     """
     ranks = _broadcast_ranks(docs.sparkSession, vocabulary)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import math
 import os
 import random
 import re
@@ -107,6 +108,42 @@ def test_secrets_patterns_and_guess_cost():
     assert secrets.find_secrets(None, ranks) == secrets.find_secrets("", ranks) == []
 
 
+def test_guess_cost_is_that_of_the_cheapest_segmentation():
+    ranks = {"host": 40, "ghost": 900, "pass": 3, "word": 5, "password": 1, "ana": 70, "banana": 300}
+    rows = ["`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./", "abcdefghijklmnopqrstuvwxyz"]
+
+    def character(c):
+        return math.log10(10 if c.isdigit() else 26 if c.isalpha() else 33)
+
+    def segment(text):
+        low = text.lower()
+        costs = [character(text)] if len(text) == 1 else []
+        if len(text) >= 3:
+            case = 0 if text == low else 0.3 if text[1:] == low[1:] or text.isupper() else 1
+            for word, extra in ((low, 0), (low.translate(str.maketrans("0134578@$!", "oleastbasi")), 0.3)):
+                costs.append(math.log10(ranks.get(word, math.inf) + 1) + case + extra)
+            costs += [math.log10(47 * len(text)) + 0.3] * any(low in row or low in row[::-1] for row in rows)
+            costs += [sum(map(character, low[:n])) + math.log10(len(low) // n) for n in (1, 2, 3, 4)
+                      if len(low) >= 2 * n and low == low[:n] * (len(low) // n)]
+        costs += [2.0] * bool(re.fullmatch(r"(19|20)\d\d", text))
+        day, month, year = r"(0[1-9]|[12]\d|3[01])", r"(0[1-9]|1[0-2])", r"(19|20)\d\d"
+        dates = [sep.join(parts) for sep in ("", "-", "/", r"\.", "_") for parts in ((year, month, day), (day, month, year))]
+        return min([*costs, *[4.6] * any(re.fullmatch(d, text) for d in dates)], default=math.inf)
+
+    def cheapest(text):
+        best = [0.0]
+        for end in range(1, len(text) + 1):
+            best.append(min(best[start] + segment(text[start:end]) for start in range(end)))
+        return best[-1]
+
+    draw = random.Random(4)
+    parts = ["abcdefg", "host", "ghost", "aaaa", "a", "b", "1", "20", "2026", "2026-01-10", "31122026", "Pass", "w0rd", "qwe", "ewq", "xyxy", "ana", "ban", "É", "#"]
+    values = ["abcdefghost", "aaaaaaaana", "bananana", *("".join(draw.choices(parts, k=draw.randrange(1, 7))) for _ in range(1500))]
+    assert [secrets.guess_cost(v, ranks) for v in values] == pytest.approx([cheapest(v) for v in values])
+    # Lower case can be longer than the letter; a very long value takes time in proportion.
+    assert [secrets.guess_cost(c * 200_000, ranks) for c in "aİ"] == pytest.approx([math.log10(26 * 200_000)] * 2)
+
+
 def test_decontamination_finds_windows_and_cuts_them(spark, frame):
     item = prose(3, 14)
     docs = frame([(1, f"Intro {' '.join(item[:11]).upper()}, tail"), (2, " ".join(item[:9])), (3, None), (4, "Two words!"), (5, "")])
