@@ -58,10 +58,9 @@ def _character_cost(c: str) -> float:
 
 
 def _word_cost(word: str, low: str, plain: str, ranks: dict[str, int]) -> float:
-    """The cost of a dictionary word, also with capitals or with digits for letters; infinite for other text."""
+    """The cost of a dictionary word, also with capitals or with digits for letters."""
     case = 0.0 if word == low else 0.3 if word[1:] == low[1:] or word.isupper() else 1.0
-    return min((math.log10(ranks[text] + 1) + case + extra for text, extra in ((low, 0.0), (plain, 0.3)) if text in ranks),
-               default=math.inf)
+    return min(math.log10(ranks[text] + 1) + case + extra for text, extra in ((low, 0.0), (plain, 0.3)) if text in ranks)
 
 
 def guess_cost(value: str, ranks: dict[str, int]) -> float:
@@ -103,7 +102,8 @@ def guess_cost(value: str, ranks: dict[str, int]) -> float:
         so_far = best[at]
         reach(at + 1, so_far + _character_cost(value[at]))
         for end in range(at + 3, min(size, at + _LONGEST_WORD) + 1):
-            reach(end, so_far + _word_cost(value[at:end], low[at:end], plain[at:end], ranks))
+            if low[at:end] in ranks or plain[at:end] in ranks:
+                reach(end, so_far + _word_cost(value[at:end], low[at:end], plain[at:end], ranks))
         if low[at].isdigit():
             if _YEAR.match(low, at):
                 reach(at + 4, so_far + 2.0)

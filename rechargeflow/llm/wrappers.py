@@ -6,21 +6,26 @@ streams of one host are aligned one after another: where they differ, the slots
 that only some pages have become optional groups. The result is a regular
 expression without alternatives, the host's wrapper, for example::
 
-    nav/ul/li+ div.ad article/h1 article/p+ footer
+    nav!/ul/li+ div! article/h1 article/p+ footer!
 
-The wrapper tells which container holds the host's articles; a page's main text
-is what its slots hold inside that container, without the parts that are menus,
-notices, adverts, forms or comments.
+Its slots are weighed by the text that the host's pages have in them: the articles
+stand in the container of most text, be it ``article``, ``main`` or neither. Text
+that nearly all pages of the host repeat in the same slot belongs to the wrapper
+itself, such as a menu made of plain ``div`` elements; what varies is the page's own.
+Element and class names only mark the menus, notices, adverts, forms and comments
+whose text varies too.
 
-Streams are counted before they are aligned, and alignments are merged in two
-steps, so a host with most of the pages does not end up in one task.
+Streams are counted before they are aligned, and alignments are merged in rounds of
+bounded groups, so a host with most of the pages does not end up in one task.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html as entities
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Collection, Iterator
 from difflib import SequenceMatcher
 
 import pandas as pd
@@ -29,14 +34,22 @@ from pyspark.sql import functions as F
 
 from rechargeflow.llm.corpus import free_name, read_table, stored
 
-MERGE_PARTS = 64
+# So many streams of a host are aligned in one group; their wrappers are merged in further rounds.
+MERGE_STREAMS = 256
+# Text in the same slot on this share of a host's different pages, and on three at least, is part of the wrapper.
+FIXED_SHARE = 0.8
+FIXED_PAGES = 3
 _LONGEST_GROUP = 6
+# Deeper elements don't lengthen the name of a slot.
+_DEEPEST = 512
 
+# Quotes count only after an equals sign, and a tag that never ends takes the rest of the page: one forward pass reads all.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s>"'][^\s>]*+)?+)*+"""
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>"
-    r"|<(script|style|noscript|template|svg|textarea|title|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S | re.I)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*+(?:>|\Z)"
+    rf"|<(script|style|noscript|template|svg|textarea|title|iframe)(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1(?=[\s/>])[^>]*+(?:>|\Z)|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)", re.S | re.I)
+_NAMES = re.compile(r"""(?<![^\s"'/])(?:class|id|role)\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 # Elements that start and end a block of text.
 _BLOCKS = frozenset(
@@ -46,11 +59,29 @@ _BLOCKS = frozenset(
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements and class, id or role words whose text is never part of an article.
 _ASIDE = frozenset("nav header footer aside form menu dialog head select button".split())
+# These parts of a name mark an aside, wherever they stand.
 _ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|header"
-    r"|menu|modal|nav\w*|newsletter|notices?|pager|pagination|popup|promo\w*|related|repl(?:y|ies)|search|share|sharing|sidebar"
-    r"|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|contentinfo|cookies?|disqus|footer|menu|nav|navbar|navigation|newsletter"
+    r"|pagination|promos?|sidebar|sponsor\w*", re.I)
+# These do so only alone or beside words of layout: "social-links" is an aside, "social-policy" may be an article.
+_LIKELY_ASIDE_NAMES = re.compile(
+    r"complementary|header|modal|notices?|pager|popup|promotions?|related|repl(?:y|ies)|search|share|sharing|social|subscribe"
+    r"|toolbar|widget", re.I)
+_LAYOUT_NAMES = re.compile(
+    r"|\d+|area|bar|block|body|bottom|box|buttons?|column|container|form|global|group|icons?|inner|items?|layer|left|links?|list"
+    r"|main|outer|overlay|page|panel|posts?|primary|right|row|secondary|section|site|slot|thread|top|unit|user|wrap|wrapper", re.I)
 _CONTAINERS = ("article", "main")
+_SIZES = ("in_article", "in_main", "in_neither")
+
+
+def _names_aside(names: str) -> bool:
+    """Whether one of the class, id or role names marks text that is never part of an article."""
+    for name in names.split():
+        parts = re.split(r"[_-]+", name)
+        likely = [p for p in parts if not _LAYOUT_NAMES.fullmatch(p)]
+        if any(map(_ASIDE_NAMES.fullmatch, parts)) or (likely and all(map(_LIKELY_ASIDE_NAMES.fullmatch, likely))):
+            return True
+    return False
 
 
 def text_slots(page: str | None) -> Iterator[tuple[str, str]]:
@@ -60,7 +91,11 @@ def text_slots(page: str | None) -> Iterator[tuple[str, str]]:
     article text can stand is marked with ``!``.
     """
     page = page or ""
-    open_elements: list[tuple[str, str]] = []
+    # Open elements, each with the length that the path had before it; the open blocks among them; open elements by name.
+    elements: list[tuple[str, int]] = []
+    blocks: list[int] = []
+    counts: Counter[str] = Counter()
+    path: list[str] = []
     parts: list[str] = []
     at = 0
 
@@ -68,7 +103,15 @@ def text_slots(page: str | None) -> Iterator[tuple[str, str]]:
         text = " ".join(entities.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            yield "/".join(step for name, step in open_elements if step), text
+            yield "/".join(path), text
+
+    def close(size: int) -> None:
+        while len(elements) > size:
+            name, length = elements.pop()
+            counts[name] -= 1
+            del path[length:]
+        while blocks and blocks[-1] >= size:
+            blocks.pop()
 
     for tag in _MARKUP.finditer(page):
         parts.append(page[at : tag.start()])
@@ -81,21 +124,26 @@ def text_slots(page: str | None) -> Iterator[tuple[str, str]]:
         elif name == "br":
             parts.append(" ")
         if tag[2]:
-            if any(name == n for n, _ in open_elements):
-                while open_elements.pop()[0] != name:
-                    pass
+            if counts[name]:
+                size = len(elements) - 1
+                while elements[size][0] != name:
+                    size -= 1
+                close(size)
         elif name not in _EMPTY and not tag[4].endswith("/"):
             named = " ".join(a or b or c for a, b, c in _NAMES.findall(tag[4])) if tag[4] else ""
-            aside = name in _ASIDE or (named and name not in ("html", "body", *_CONTAINERS) and _ASIDE_NAMES.search(named))
+            aside = name in _ASIDE or (named and name not in ("html", "body", *_CONTAINERS) and _names_aside(named))
             if name in _BLOCKS:
                 # A new block ends an open paragraph, and a list item or cell the one before it.
-                for i in range(len(open_elements) - 1, -1, -1):
-                    if open_elements[i][0] == "p" or open_elements[i][0] == name in ("li", "dd", "dt", "td", "th", "tr", "option"):
-                        del open_elements[i:]
-                        break
-                    if open_elements[i][0] in _BLOCKS:
-                        break
-            open_elements.append((name, f"{name}!" if aside else name if name in _BLOCKS else ""))
+                around = elements[blocks[-1]][0] if blocks else ""
+                if around == "p" or around == name in ("li", "dd", "dt", "td", "th", "tr", "option"):
+                    close(blocks[-1])
+                blocks.append(len(elements))
+            elements.append((name, len(path)))
+            counts[name] += 1
+            if aside and (len(path) < _DEEPEST or not path[-1].endswith("!")):
+                path.append(f"{name}!")
+            elif name in _BLOCKS and len(path) < _DEEPEST:
+                path.append(name)
     parts.append(page[at:])
     yield from block()
 
@@ -149,46 +197,92 @@ def host_of(url: str | None) -> str:
     return found[1].lower() if found else ""
 
 
-def infer_wrappers(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
-    """(host, wrapper): the wrapper of each host, as slots separated by line feeds."""
+def container_of(slot: str) -> str | None:
+    """The container that a slot stands in: ``article``, ``main``, neither (empty), or none in parts that are no article."""
+    if "!" in slot:
+        return None
+    steps = slot.split("/")
+    return next((c for c in _CONTAINERS if c in steps), "")
+
+
+def read_pages(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
+    """What the wrappers need of every page that has text, stored.
+
+    (host, page, stream, in_article, in_main, in_neither, texts): the page's digest, its stream of slots, its
+    characters by container, and the digests of its texts outside ``article`` and ``main``.
+    """
+
+    @F.pandas_udf(f"host string, page binary, stream string, {', '.join(f'{c} long' for c in _SIZES)}, texts array<binary>")
+    def read(urls: pd.Series, htmls: pd.Series) -> pd.DataFrame:
+        rows = []
+        for u, h in zip(urls, htmls):
+            slots, texts, size = [], set(), Counter()
+            for slot, text in text_slots(h):
+                slots.append(slot)
+                kind = container_of(slot)
+                size[kind] += len(text)
+                if kind == "":
+                    texts.add(text_digest(slot, text))
+            rows.append((host_of(u), text_digest("", h or ""), "\n".join(fold_repeats(slots)),
+                         size["article"], size["main"], size[""], list(texts)))
+        return pd.DataFrame(rows, columns=["host", "page", "stream", *_SIZES, "texts"])
+
+    return stored(pages.select(read(F.col(url), F.col(page)).alias("p")).select("p.*").where("stream != ''"), "page-streams")
 
-    @F.pandas_udf("host string, stream string")
-    def stream(urls: pd.Series, htmls: pd.Series) -> pd.DataFrame:
-        rows = [(host_of(u), "\n".join(fold_repeats([s for s, _ in text_slots(h)]))) for u, h in zip(urls, htmls)]
-        return pd.DataFrame(rows, columns=["host", "stream"])
+
+def infer_wrappers(streams: DataFrame) -> DataFrame:
+    """(host, wrapper, container) from :func:`read_pages`: each host's wrapper, as slots separated by line feeds.
+
+    ``container`` is where the wrapper's slots hold the most text: ``article``, ``main`` or, if empty, neither.
+    """
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:
         wrapper: list[str] | None = None
         for text in group.sort_values(["pages", "stream"], ascending=[False, True])["stream"]:
             slots = text.split("\n")
             wrapper = slots if wrapper is None else align(wrapper, slots)
-        return pd.DataFrame({"host": [group["host"].iloc[0]], "stream": ["\n".join(wrapper)], "pages": [int(group["pages"].sum())]})
+        return pd.DataFrame({"host": [group["host"].iloc[0]], "stream": ["\n".join(wrapper)],
+                             **{c: [int(group[c].sum())] for c in ("pages", *_SIZES)}})
 
-    streams = (
-        pages.select(stream(F.col(url), F.col(page)).alias("s")).groupBy("s.host", "s.stream")
-        .agg(F.count("*").alias("pages")).where("stream != ''")
-    )
-    part = F.pmod(F.xxhash64("stream"), F.lit(MERGE_PARTS))
-    schema = "host string, stream string, pages long"
-    partial = streams.withColumn("part", part).groupBy("host", "part").applyInPandas(merge, schema)
-    return partial.groupBy("host").applyInPandas(merge, schema).select("host", F.col("stream").alias("wrapper"))
+    wrappers = streams.groupBy("host", "stream").agg(F.count("*").alias("pages"), *[F.sum(c).alias(c) for c in _SIZES])
+    left = wrappers.groupBy("host").count().agg(F.max("count")).first()[0] or 0
+    while left > 1:
+        left = -(-left // MERGE_STREAMS)
+        part = F.pmod(F.xxhash64("stream"), F.lit(left))
+        wrappers = wrappers.withColumn("part", part).groupBy("host", "part").applyInPandas(merge, wrappers.schema)
+    most = F.greatest(*_SIZES)
+    container = F.when(F.col("in_article") == most, "article").when(F.col("in_main") == most, "main").otherwise("")
+    return wrappers.select("host", F.col("stream").alias("wrapper"), container.alias("container"))
+
+
+def fixed_texts(streams: DataFrame) -> DataFrame:
+    """(host, fixed) from :func:`read_pages`: digests of the texts that nearly all pages of a host have in the same slot.
+
+    Copies of a page count once. A host has at most 1.25 times as many such texts as its pages have on average.
+    """
+    found = streams.where(F.size("texts") > 0).groupBy("host", "page").agg(F.first("texts").alias("texts"))
+    totals = found.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= FIXED_PAGES)
+    counts = found.select("host", F.explode("texts").alias("text")).groupBy("host", "text").count().where(F.col("count") >= FIXED_PAGES)
+    return counts.join(totals, "host").where(F.col("count") >= FIXED_SHARE * F.col("pages")).groupBy("host").agg(
+        F.collect_list("text").alias("fixed"))
 
 
-def article_container(wrapper: str | None) -> str | None:
-    """The element that holds the articles of a host: ``article``, else ``main``, else none."""
-    steps = {step for slot in re.split(r"[\s()+?]+", wrapper or "") if "!" not in slot for step in slot.split("/")}
-    return next((c for c in _CONTAINERS if c in steps), None)
+def text_digest(slot: str, text: str) -> bytes:
+    """A digest of a text and its slot."""
+    return hashlib.blake2b(f"{slot}\n{text}".encode("utf-8", "replace"), digest_size=12).digest()
 
 
-def main_text(page: str | None, container: str | None) -> str:
-    """The blocks of a page inside ``container``, without asides, joined by empty lines.
+def main_text(page: str | None, container: str | None, fixed: Collection[bytes] = ()) -> str:
+    """The blocks of a page that stand in its host's container, joined by empty lines.
 
-    A page that lacks the container gives all its blocks outside asides.
+    A page that has nothing there gives its blocks in any container. Where that is neither
+    ``article`` nor ``main``, ``fixed`` texts are left out, unless the page has no others.
     """
-    blocks = [(slot.split("/"), text) for slot, text in text_slots(page)]
-    article = [(steps, text) for steps, text in blocks if not any(s.endswith("!") for s in steps)]
-    inside = [text for steps, text in article if container in steps]
-    return "\n\n".join(inside or [text for _, text in article])
+    blocks = [(container_of(slot), slot, text) for slot, text in text_slots(page)]
+    blocks = [b for b in blocks if b[0] is not None]
+    inside = [b for b in blocks if b[0] == container] or blocks
+    own = [text for kind, slot, text in inside if kind or not fixed or text_digest(slot, text) not in fixed]
+    return "\n\n".join(own or [text for _, _, text in inside])
 
 
 def with_main_text(pages: DataFrame, url: str = "url", page: str = "html", out: str = "text") -> DataFrame:
@@ -196,22 +290,23 @@ def with_main_text(pages: DataFrame, url: str = "url", page: str = "html", out:
 
     Pages without a host share one wrapper. An existing column ``out`` is replaced.
     """
-    wrappers = stored(infer_wrappers(pages, url, page), "wrappers")
-    host, wrapper = free_name(pages, "page_host"), free_name(pages, "host_wrapper")
+    streams = read_pages(pages, url, page)
+    wrappers = stored(infer_wrappers(streams).join(fixed_texts(streams), "host", "left"), "wrappers")
+    host, container, fixed = (free_name(pages, f"host_{c}") for c in ("name", "container", "fixed"))
 
     @F.pandas_udf("string")
     def hosts(urls: pd.Series) -> pd.Series:
         return urls.map(host_of)
 
     @F.pandas_udf("string")
-    def extract(htmls: pd.Series, found: pd.Series) -> pd.Series:
-        containers = {w: article_container(w) for w in found.unique()}
-        return pd.Series([main_text(h, containers[w]) for h, w in zip(htmls, found)], dtype=object)
+    def extract(htmls: pd.Series, containers: pd.Series, texts: pd.Series) -> pd.Series:
+        return pd.Series([main_text(h, c, frozenset(t) if t is not None else ())
+                          for h, c, t in zip(htmls, containers, texts)], dtype=object)
 
     return (
         pages.withColumn(host, hosts(F.col(url)))
-        .join(wrappers.select(F.col("host").alias(host), F.col("wrapper").alias(wrapper)), host, "left")
-        .withColumn(out, extract(F.col(page), F.col(wrapper))).drop(host, wrapper)
+        .join(wrappers.select(F.col("host").alias(host), F.col("container").alias(container), F.col("fixed").alias(fixed)), host, "left")
+        .withColumn(out, extract(F.col(page), F.col(container), F.col(fixed))).drop(host, container, fixed)
     )
 
 

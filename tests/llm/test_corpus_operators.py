@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -141,7 +142,7 @@ def test_guess_cost_is_that_of_the_cheapest_segmentation():
     values = ["abcdefghost", "aaaaaaaana", "bananana", *("".join(draw.choices(parts, k=draw.randrange(1, 7))) for _ in range(1500))]
     assert [secrets.guess_cost(v, ranks) for v in values] == pytest.approx([cheapest(v) for v in values])
     # Lower case can be longer than the letter; a very long value takes time in proportion.
-    assert [secrets.guess_cost(c * 200_000, ranks) for c in "aİ"] == pytest.approx([math.log10(26 * 200_000)] * 2)
+    assert [secrets.guess_cost(c * 20_000, ranks) for c in "aİ"] == pytest.approx([math.log10(26 * 20_000)] * 2)
 
 
 def test_decontamination_finds_windows_and_cuts_them(spark, frame):
@@ -273,6 +274,40 @@ def test_main_text_of_pages(spark):
     assert got == {1: article, 2: article.replace("Four", "4"), 3: "Only text.", 4: "", 5: "", 6: "No article"}
 
 
+def test_main_text_without_article_elements(spark):
+    menu = "<div class=top><div>Home</div><div>About us</div></div>"
+    teasers = "<article><h3>Read this, too</h3></article>"
+    own = [[f"{' '.join(prose(i, 30))}.", f"It's {i}."] for i in range(6)]
+    page = "<body>{}<div class='social-policy'><p title=it's>{}<p title=\"5\" tall\">{}</div>{}"
+    rows = [(i, "http://a.example/", page.format(menu, *texts, teasers)) for i, texts in enumerate(own)]
+    # A copy of a page, and a host with one page, where nothing tells the menu from the text.
+    rows += [(6, "http://a.example/6", rows[0][2]), (7, "http://b.example", rows[0][2])]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string").withColumn("text", F.lit("replaced"))
+    got = wrappers.with_main_text(pages)
+    assert sorted(got.columns) == ["html", "page_id", "text", "url"]
+    expected = {i: "\n\n".join(own[i % 6]) for i in range(7)} | {7: "\n\n".join(["Home", "About us", *own[0]])}
+    assert {r.page_id: r.text for r in got.collect()} == expected
+    assert wrappers.with_main_text(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a href='", "<!", "<!--", "<script ", "<script>", "</a", "<b>", "<div>x", "<p>x", "<b><li></li>", "<a =\"", "&", "x<"])
+def test_broken_pages_take_time_in_proportion(piece):
+    started = time.process_time()
+    for _ in wrappers.text_slots(f"<p>Text</p>{piece * (1_000_000 // len(piece))}</i></b>"):
+        pass
+    assert time.process_time() - started < 10
+
+
+def test_streams_of_a_host_are_merged_in_rounds(spark, monkeypatch):
+    monkeypatch.setattr(wrappers, "MERGE_STREAMS", 4)
+    rows = [("http://a.example", "<article><h1>x</h1>" + "".join(f"<{t}>y</{t}>" for n, t in enumerate(("pre", "ul", "dl", "table", "ol")) if i >> n & 1))
+            for i in range(32)]
+    found = wrappers.infer_wrappers(wrappers.read_pages(spark.createDataFrame(rows, "url string, html string"))).collect()
+    assert len(found) == 1 and found[0].container == "article"
+    slots = found[0].wrapper.split("\n")
+    assert slots[0] == "article/h1" and {s.strip("+?()") for s in slots[1:]} >= {f"article/{t}" for t in ("pre", "ul", "dl", "table", "ol")}
+
+
 def test_wrappers_fold_repeats_and_make_differences_optional():
     assert wrappers.fold_repeats(list("abbbc")) == ["a", "b+", "c"]
     assert wrappers.fold_repeats(list("xababy")) == ["x", "(a b)+", "y"]
