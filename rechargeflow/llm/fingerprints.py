@@ -5,12 +5,10 @@ number of its digests and their XOR. Two tables subtract cell by cell, what both
 texts share cancels, and the rest is peeled: a cell with a single digest names
 it, and taking that digest out of its other cells frees further ones.
 
-A table recovers only about half as many differences as it has cells. A
-fingerprint therefore holds one table for all digests and further ones for a
-quarter, a sixteenth and so on of them, chosen by the digest. Where a table is
-overloaded the next one is tried, and the likeness is that of the chosen digests.
-:func:`changed_paragraphs` recovers all differences instead, by retrying
-with larger tables.
+A table recovers only about half as many differences as it has cells. Where it is
+overloaded, both texts are tried again with a table 16 times as large: one table
+for each sixteenth of the digests. Only the parts that still can't be peeled go on
+to the next size, so all differences are found, and the work follows their number.
 
 Everything here is a column expression; no Python runs on the executors.
 """
@@ -20,13 +18,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rechargeflow.llm.corpus import free_name, stored
-
 CELLS = 18
-LEVELS = 12
 # Paragraphs end at line breaks; long ones are cut at sentence ends and after 48 characters.
 _PARAGRAPH = r"[^\n.!?]{1,48}+[\n.!?]*+|[\n.!?]++"
 _PLACES = 3
+# A digest is 36 bits of hash, 10 bits that verify them, and one bit for each cell, set for the cells that hold it.
+_SEAL_BITS = CELLS + 10
+_SPLIT_BITS = 4
+_RETRIES = 9
 
 
 def _bind(value: Column, use) -> Column:
@@ -34,44 +33,47 @@ def _bind(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def paragraph_digests(text: Column) -> Column:
-    """The distinct digests of a text's paragraphs: 48 bits of hash and 16 bits that verify them."""
+def _seal(value: Column) -> Column:
+    """The lower bits of a digest, which follow from its hash: one cell in each third of the table, and a check."""
+    third = CELLS // _PLACES
 
-    def digest(part: Column) -> Column:
-        value = F.shiftrightunsigned(F.xxhash64(part), 16)
-        return F.shiftleft(value, 16).bitwiseOR(_check(value))
+    def seal(mixed: Column) -> Column:
+        cells = [F.element_at(F.array(*[F.lit(1 << (part * third + i)).cast("long") for i in range(third)]),
+                              (F.shiftrightunsigned(mixed, 12 * part).bitwiseAND(F.lit(0xFFF)) % third + 1).cast("int"))
+                 for part in range(_PLACES)]
+        check = F.shiftleft(F.shiftrightunsigned(mixed, 54), CELLS)
+        return check.bitwiseOR(cells[0]).bitwiseOR(cells[1]).bitwiseOR(cells[2])
+
+    return _bind(F.xxhash64(value), seal)
 
-    return F.array_distinct(F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_PARAGRAPH), F.lit(0)), digest))
 
+def paragraph_digests(text: Column) -> Column:
+    """The distinct digests of a text's paragraphs."""
+
+    def digest(part: Column) -> Column:
+        return _bind(F.shiftrightunsigned(F.xxhash64(part), _SEAL_BITS), lambda value: F.shiftleft(
+            value, _SEAL_BITS).bitwiseOR(_seal(value)))
 
-def _check(value: Column) -> Column:
-    return F.xxhash64(value).bitwiseAND(F.lit(0xFFFF))
+    parts = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_PARAGRAPH), F.lit(0))
+    return F.transform(F.array_distinct(parts), digest)
 
 
 def _is_digest(value: Column) -> Column:
-    return value.bitwiseAND(F.lit(0xFFFF)) == _check(F.shiftrightunsigned(value, 16))
+    return value.bitwiseAND(F.lit((1 << _SEAL_BITS) - 1)) == _seal(F.shiftrightunsigned(value, _SEAL_BITS))
 
 
-def _holds(cell: Column, digest: Column, cells: int) -> Column:
-    """Whether a digest belongs in a cell; each third of the table has one of its three places."""
-    third = cells // _PLACES
-    part = F.shiftrightunsigned(digest, 16).bitwiseAND(F.lit((1 << 45) - 1))
-    place = F.when(cell < third, part % third).when(
-        cell < 2 * third, F.shiftright(part, 15) % third).otherwise(F.shiftright(part, 30) % third)
-    return place == cell % third
+def _bits() -> Column:
+    return F.array(*[F.lit(1 << i).cast("long") for i in range(CELLS)])
 
 
-def lookup_table(digests: Column, cells: int = CELLS) -> Column:
+def lookup_table(digests: Column) -> Column:
     """The sketch of an array of digests: an array of cells (n, xor)."""
 
-    def cell(index: Column, known: Column) -> Column:
-        return F.aggregate(
-            F.filter(known, lambda d: _holds(index, d, cells)),
-            F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("xor")),
-            lambda c, d: F.struct((c["n"] + 1).alias("n"), c["xor"].bitwiseXOR(d).alias("xor")))
+    def cell(held: Column) -> Column:
+        return F.struct(F.size(held).alias("n"), F.aggregate(
+            held, F.lit(0).cast("long"), lambda xor, d: xor.bitwiseXOR(d)).alias("xor"))
 
-    indexes = F.sequence(F.lit(0), F.lit(cells - 1))
-    return _bind(digests, lambda known: F.transform(indexes, lambda index: cell(index, known)))
+    return F.transform(_bits(), lambda bit: _bind(F.filter(digests, lambda d: d.bitwiseAND(bit) != 0), cell))
 
 
 def subtract(left: Column, right: Column) -> Column:
@@ -80,21 +82,24 @@ def subtract(left: Column, right: Column) -> Column:
         (a["n"] - b["n"]).alias("n"), a["xor"].bitwiseXOR(b["xor"]).alias("xor")))
 
 
-def peel(table: Column, cells: int = CELLS) -> Column:
+def _no(kind: str) -> Column:
+    return F.array().cast(f"array<{kind}>")
+
+
+def peel(table: Column) -> Column:
     """(found, whole): the digests recovered from a difference, and whether none are left in it."""
-    digest = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("xor"))
-    start = F.struct(table.alias("cells"), F.filter(F.array(digest), lambda _: F.lit(False)).alias("found"), F.lit(True).alias("more"))
+    start = F.struct(table.alias("cells"), _no("struct<n:int,xor:bigint>").alias("found"), F.lit(True).alias("more"))
 
     def step(state: Column, _: Column) -> Column:
         single = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & _is_digest(c["xor"]))
         taken = F.transform(F.slice(single, 1, 1), lambda s: F.struct(
-            F.transform(state["cells"], lambda c, i: F.when(_holds(i, s["xor"], cells), F.struct(
+            F.zip_with(state["cells"], _bits(), lambda c, bit: F.when(s["xor"].bitwiseAND(bit) != 0, F.struct(
                 (c["n"] - s["n"]).alias("n"), c["xor"].bitwiseXOR(s["xor"]).alias("xor"))).otherwise(c)).alias("cells"),
             F.concat(state["found"], F.array(s)).alias("found"), F.lit(True).alias("more")))
         stuck = F.struct(state["cells"].alias("cells"), state["found"].alias("found"), F.lit(False).alias("more"))
         return F.when(state["more"], F.coalesce(F.get(taken, F.lit(0)), stuck)).otherwise(state)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(cells + 1)), start, step, lambda s: F.struct(
+    return F.aggregate(F.sequence(F.lit(1), F.lit(CELLS + 1)), start, step, lambda s: F.struct(
         s["found"].alias("found"),
         (~F.exists(s["cells"], lambda c: (c["n"] != 0) | (c["xor"] != 0))).alias("whole")))
 
@@ -102,68 +107,72 @@ def peel(table: Column, cells: int = CELLS) -> Column:
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text, as a string; equal texts have equal ones, and null counts as empty.
 
-    One part a level, separated by dots; a level is its cells, each the count and
-    the XOR in hexadecimal, or nothing if it holds no digest.
+    It is the text's sketch: the count and the XOR of each cell in hexadecimal.
     """
+    return F.array_join(F.transform(lookup_table(paragraph_digests(text)), lambda c: F.concat(
+        F.hex(c["n"]), F.lit(":"), F.hex(c["xor"]))), ",")
+
 
-    def level(chosen: Column) -> Column:
-        cells = F.transform(lookup_table(chosen), lambda c: F.concat(F.hex(c["n"]), F.lit(":"), F.hex(c["xor"])))
-        return F.when(F.size(chosen) == 0, F.lit("")).otherwise(F.array_join(cells, ","))
+def difference(left: Column, right: Column) -> Column:
+    """The digests that only one of two arrays of digests has, as an array of (n, xor).
+
+    ``n`` is 1 for those of the left array and -1 for those of the right one. Sketches that can't be
+    peeled are tried again in 16 parts, and so on; two digests with equal hashes count as one.
+    """
+    state = "struct<a:array<bigint>,b:array<bigint>>"
 
-    def chosen(digests: Column, share: int) -> Column:
-        return F.filter(digests, lambda d: F.shiftrightunsigned(d, 64 - 2 * LEVELS).bitwiseAND(F.lit(share - 1)) == 0)
+    def attempt(part: Column) -> Column:
+        # More digests than cells are never recovered, so such a part goes to the next size at once.
+        hopeless = F.abs(F.size(part["a"]) - F.size(part["b"])) > CELLS
+        return F.struct(part.alias("part"), F.when(~hopeless, peel(subtract(
+            lookup_table(part["a"]), lookup_table(part["b"])))).alias("peeled"))
 
-    return _bind(paragraph_digests(text), lambda digests: F.concat_ws(
-        ".", *[_bind(chosen(digests, 4**i), level) for i in range(LEVELS)]))
+    def larger(part: Column, retry: Column) -> Column:
+        def share(digests: Column, number: Column) -> Column:
+            return F.filter(digests, lambda d: F.call_function(
+                "shiftrightunsigned", d, F.lit(64 - _SPLIT_BITS) - retry * _SPLIT_BITS).bitwiseAND(F.lit((1 << _SPLIT_BITS) - 1)) == number)
 
+        return F.filter(
+            F.transform(F.sequence(F.lit(0), F.lit((1 << _SPLIT_BITS) - 1)), lambda number: F.struct(
+                share(part["a"], number).alias("a"), share(part["b"], number).alias("b"))),
+            lambda p: (F.size(p["a"]) > 0) | (F.size(p["b"]) > 0))
 
-def _cells_of(level: Column) -> Column:
-    empty = F.array_repeat(F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("xor")), CELLS)
-    read = F.transform(F.split(level, ","), lambda c: _bind(F.split(c, ":"), lambda p: F.struct(
-        F.conv(p[0], 16, 10).cast("int").alias("n"), F.conv(p[1], 16, -10).cast("long").alias("xor"))))
-    return F.when(level == "", empty).otherwise(read)
+    def step(s: Column, retry: Column) -> Column:
+        def settle(tried: Column) -> Column:
+            whole = F.filter(tried, lambda t: F.coalesce(t["peeled"]["whole"], F.lit(False)))
+            failed = F.filter(tried, lambda t: ~F.coalesce(t["peeled"]["whole"], F.lit(False)))
+            return F.struct(
+                F.flatten(F.transform(failed, lambda t: larger(t["part"], retry))).alias("parts"),
+                F.concat(s["found"], F.flatten(F.transform(whole, lambda t: t["peeled"]["found"]))).alias("found"))
+
+        return F.when(F.size(s["parts"]) == 0, s).otherwise(_bind(F.transform(s["parts"], attempt), settle))
+
+    start = F.struct(F.array(F.struct(left.alias("a"), right.alias("b"))).cast(f"array<{state}>").alias("parts"),
+                     _no("struct<n:int,xor:bigint>").alias("found"))
+    return F.aggregate(F.sequence(F.lit(0), F.lit(_RETRIES - 1)), start, step, lambda s: s["found"])
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """How alike two fingerprints are, from 0 to 1: the Jaccard similarity of their paragraphs.
+    """How alike two texts are, from 0 to 1: the Jaccard similarity of their paragraphs.
 
-    Exact where the largest table can be peeled, else an estimate from the first
-    level that can. Two empty texts are alike.
+    It comes from the difference of their fingerprints, made anew in a larger size where that
+    can't be peeled. Two empty texts are alike, and null counts as empty.
     """
 
     def similarity(pair: Column) -> Column:
-        def of(cells: Column) -> Column:
-            count = F.aggregate(cells["a"], F.lit(0), lambda n, c: n + c["n"]) + F.aggregate(
-                cells["b"], F.lit(0), lambda n, c: n + c["n"])
-            both = count / _PLACES
-            return _bind(peel(subtract(cells["a"], cells["b"])), lambda p: F.when(
-                p["whole"], F.when(both == 0, F.lit(0.0)).otherwise(
-                    (both - F.size(p["found"])) / (both + F.size(p["found"])))))
-
-        return _bind(F.struct(_cells_of(pair["a"]).alias("a"), _cells_of(pair["b"]).alias("b")), of)
+        both = F.size(pair["a"]) + F.size(pair["b"])
+        return F.when(both == 0, F.lit(1.0)).otherwise(_bind(
+            F.size(difference(pair["a"], pair["b"])), lambda n: (both - n) / (both + n)))
 
-    pairs = F.arrays_zip(F.split(left, r"\.").alias("a"), F.split(right, r"\.").alias("b"))
-    found = F.aggregate(pairs, F.lit(None).cast("double"), lambda known, pair: F.when(
-        known.isNotNull(), known).otherwise(similarity(pair)))
-    return F.when(left == right, F.lit(1.0)).otherwise(F.coalesce(found, F.lit(0.0)))
+    return _bind(F.struct(paragraph_digests(left).alias("a"), paragraph_digests(right).alias("b")), similarity)
 
 
-def changed_paragraphs(versions: DataFrame, old: str, new: str, out: str = "changed", cells: int = CELLS) -> DataFrame:
+def changed_paragraphs(versions: DataFrame, old: str, new: str, out: str = "changed") -> DataFrame:
     """Adds the digests of the paragraphs that differ between two text columns, as an array of (n, xor).
 
     ``n`` is 1 for paragraphs that only the old text has and -1 for those of the
-    new one. Rows whose difference can't be peeled are tried again with tables four
-    times as large, until none is left. Null counts as empty.
+    new one. Null counts as empty. An existing column ``out`` is replaced.
     """
-    attempt = free_name(versions, "attempt")
-    done, columns = None, versions.columns
-    while True:
-        tried = stored(versions.withColumn(attempt, peel(subtract(
-            lookup_table(paragraph_digests(F.col(old)), cells), lookup_table(paragraph_digests(F.col(new)), cells)), cells)),
-            "changed-paragraphs")
-        whole = tried.where(F.col(attempt)["whole"]).withColumn(out, F.col(attempt)["found"]).drop(attempt)
-        done = whole if done is None else done.unionByName(whole)
-        versions = tried.where(~F.col(attempt)["whole"]).select(*columns)
-        if versions.isEmpty():
-            return done
-        cells *= 4
+    return versions.withColumn(out, _bind(
+        F.struct(paragraph_digests(F.col(old)).alias("a"), paragraph_digests(F.col(new)).alias("b")),
+        lambda pair: difference(pair["a"], pair["b"])))

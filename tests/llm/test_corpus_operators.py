@@ -81,16 +81,21 @@ def test_a_common_line_does_not_hide_rarer_passages(frame):
 
 def test_fingerprints_compare_and_recover_paragraphs(spark):
     long = [f"Paragraph {i} of a long text" for i in range(400)]
-    texts = [("a\nb\nc\nd", "a\nb\nc\nd"), ("a\nb\nc\nd", "a\nb\nc\ne"), ("a\nb", "x\ny"), (None, ""),
-             ("\n".join(long), "\n".join(long[40:])), ("\n".join(long), "\n".join(f"{p}!" for p in long))]
+    texts = [("a\nb\nc\nd", "a\nb\nc\nd"), ("a\nb\nc\nd", "a\nb\nc\ne\n"), ("a\nb", "x\ny"), (None, ""),
+             ("\n".join(long), "\n".join(long[40:])), ("\n".join(long), "\n".join(f"{p}!" for p in long)), ("a\na\n" * 9, "a\n"), ("", "a")]
+    draw = random.Random(6)
+    texts += [tuple("\n".join(draw.sample(long, draw.randrange(2, 200))) + "\n" for _ in "ab") for _ in range(40)]
+    texts += [(a, "\n".join(a.split("\n")[:-9] + long[:5]) + "\n") for a, _ in texts[-20:]]
     rows = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "i int, old string, new string")
-    alike = [r[0] for r in rows.orderBy("i").select(fingerprints.likeness(
-        fingerprints.fingerprint(F.col("old")), fingerprints.fingerprint(F.col("new")))).collect()]
-    assert alike[0] == alike[3] == 1 and alike[2] == alike[5] == 0
-    assert 0 < alike[1] < 1 and 0.7 < alike[4] < 1
-    changed = {r.i: r.changed for r in fingerprints.changed_paragraphs(rows, "old", "new").collect()}
-    assert [len(changed[i]) for i in range(6)] == [0, 2, 4, 0, 40, 800]
-    assert all(c.n == 1 for c in changed[4])
+    parts = [[set(re.findall(r"[^\n.!?]{1,48}[\n.!?]*|[\n.!?]+", t or "")) for t in pair] for pair in texts]
+    found = fingerprints.changed_paragraphs(rows, "old", "new").withColumn(
+        "alike", fingerprints.likeness(F.col("old"), F.col("new"))).orderBy("i").collect()
+    assert [r.alike for r in found] == pytest.approx([len(a & b) / len(a | b) if a | b else 1 for a, b in parts])
+    assert [collections.Counter(c.n for c in r.changed) for r in found] == [
+        collections.Counter({n: len(d) for n, d in ((1, a - b), (-1, b - a)) if d}) for a, b in parts]
+    prints = [r[0] for r in rows.orderBy("i").select(fingerprints.fingerprint(F.col("old"))).collect()]
+    assert len(set(prints)) == len({frozenset(a) for a, _ in parts})
+    assert fingerprints.changed_paragraphs(rows.limit(0), "old", "new").count() == 0
 
 
 def test_secrets_patterns_and_guess_cost():
