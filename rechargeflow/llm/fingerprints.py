@@ -90,27 +90,30 @@ def peel(table: Column) -> Column:
     """(found, whole): the digests recovered from a difference, and whether none are left in it."""
     start = F.struct(table.alias("cells"), _no("struct<n:int,xor:bigint>").alias("found"), F.lit(True).alias("more"))
 
+    def without(cells: Column, known: Column) -> Column:
+        return F.zip_with(cells, _bits(), lambda cell, bit: F.aggregate(
+            F.filter(known, lambda s: s["xor"].bitwiseAND(bit) != 0), cell, lambda c, s: F.struct(
+                (c["n"] - s["n"]).alias("n"), c["xor"].bitwiseXOR(s["xor"]).alias("xor"))))
+
     def step(state: Column, _: Column) -> Column:
-        single = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & _is_digest(c["xor"]))
-        taken = F.transform(F.slice(single, 1, 1), lambda s: F.struct(
-            F.zip_with(state["cells"], _bits(), lambda c, bit: F.when(s["xor"].bitwiseAND(bit) != 0, F.struct(
-                (c["n"] - s["n"]).alias("n"), c["xor"].bitwiseXOR(s["xor"]).alias("xor"))).otherwise(c)).alias("cells"),
-            F.concat(state["found"], F.array(s)).alias("found"), F.lit(True).alias("more")))
-        stuck = F.struct(state["cells"].alias("cells"), state["found"].alias("found"), F.lit(False).alias("more"))
-        return F.when(state["more"], F.coalesce(F.get(taken, F.lit(0)), stuck)).otherwise(state)
+        single = F.array_distinct(F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & _is_digest(c["xor"])))
+        return F.when(state["more"], _bind(single, lambda known: F.struct(
+            F.when(F.size(known) > 0, without(state["cells"], known)).otherwise(state["cells"]).alias("cells"),
+            F.concat(state["found"], known).alias("found"), (F.size(known) > 0).alias("more")))).otherwise(state)
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(CELLS + 1)), start, step, lambda s: F.struct(
         s["found"].alias("found"),
         (~F.exists(s["cells"], lambda c: (c["n"] != 0) | (c["xor"] != 0))).alias("whole")))
 
 
-def fingerprint(text: Column) -> Column:
-    """The fingerprint of a text, as a string; equal texts have equal ones, and null counts as empty.
+def digest_fingerprint(digests: Column) -> Column:
+    """The fingerprint of an array of digests: the count and the XOR of each cell of its sketch, in hexadecimal."""
+    return F.array_join(F.transform(lookup_table(digests), lambda c: F.concat(F.hex(c["n"]), F.lit(":"), F.hex(c["xor"]))), ",")
 
-    It is the text's sketch: the count and the XOR of each cell in hexadecimal.
-    """
-    return F.array_join(F.transform(lookup_table(paragraph_digests(text)), lambda c: F.concat(
-        F.hex(c["n"]), F.lit(":"), F.hex(c["xor"]))), ",")
+
+def fingerprint(text: Column) -> Column:
+    """The fingerprint of a text, as a string; equal texts have equal ones, and null counts as empty."""
+    return _bind(paragraph_digests(text), digest_fingerprint)
 
 
 def difference(left: Column, right: Column) -> Column:
@@ -121,11 +124,16 @@ def difference(left: Column, right: Column) -> Column:
     """
     state = "struct<a:array<bigint>,b:array<bigint>>"
 
+    def signed(digests: Column, n: int) -> Column:
+        return F.transform(digests, lambda d: F.struct(F.lit(n).alias("n"), d.alias("xor")))
+
     def attempt(part: Column) -> Column:
         # More digests than cells are never recovered, so such a part goes to the next size at once.
         hopeless = F.abs(F.size(part["a"]) - F.size(part["b"])) > CELLS
-        return F.struct(part.alias("part"), F.when(~hopeless, peel(subtract(
-            lookup_table(part["a"]), lookup_table(part["b"])))).alias("peeled"))
+        # Where only one text has digests, these are the difference.
+        alone = F.struct(F.concat(signed(part["a"], 1), signed(part["b"], -1)).alias("found"), F.lit(True).alias("whole"))
+        return F.struct(part.alias("part"), F.when((F.size(part["a"]) == 0) | (F.size(part["b"]) == 0), alone).when(
+            ~hopeless, peel(subtract(lookup_table(part["a"]), lookup_table(part["b"])))).alias("peeled"))
 
     def larger(part: Column, retry: Column) -> Column:
         def share(digests: Column, number: Column) -> Column:
@@ -152,19 +160,31 @@ def difference(left: Column, right: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(_RETRIES - 1)), start, step, lambda s: s["found"])
 
 
+def digest_likeness(left: Column, right: Column) -> Column:
+    """The Jaccard similarity of two arrays of digests, from their difference; 1 if both are empty."""
+    both = F.size(left) + F.size(right)
+    return F.when(both == 0, F.lit(1.0)).otherwise(_bind(F.size(difference(left, right)), lambda n: (both - n) / (both + n)))
+
+
 def likeness(left: Column, right: Column) -> Column:
     """How alike two texts are, from 0 to 1: the Jaccard similarity of their paragraphs.
 
     It comes from the difference of their fingerprints, made anew in a larger size where that
     can't be peeled. Two empty texts are alike, and null counts as empty.
     """
+    return _bind(F.struct(paragraph_digests(left).alias("a"), paragraph_digests(right).alias("b")),
+                 lambda pair: digest_likeness(pair["a"], pair["b"]))
 
-    def similarity(pair: Column) -> Column:
-        both = F.size(pair["a"]) + F.size(pair["b"])
-        return F.when(both == 0, F.lit(1.0)).otherwise(_bind(
-            F.size(difference(pair["a"], pair["b"])), lambda n: (both - n) / (both + n)))
 
-    return _bind(F.struct(paragraph_digests(left).alias("a"), paragraph_digests(right).alias("b")), similarity)
+def compare_versions(text: Column, edited: Column, other: Column) -> Column:
+    """(fingerprint, edited_fingerprint, near_edited, near_other) of a text, its edited version and another text.
+
+    Each text is digested once.
+    """
+    digests = F.struct(*[paragraph_digests(t).alias(name) for t, name in ((text, "a"), (edited, "b"), (other, "c"))])
+    return _bind(digests, lambda d: F.struct(
+        digest_fingerprint(d["a"]).alias("fingerprint"), digest_fingerprint(d["b"]).alias("edited_fingerprint"),
+        digest_likeness(d["a"], d["b"]).alias("near_edited"), digest_likeness(d["a"], d["c"]).alias("near_other")))
 
 
 def changed_paragraphs(versions: DataFrame, old: str, new: str, out: str = "changed") -> DataFrame:
