@@ -69,6 +69,14 @@ def test_repeated_passages_link_their_documents(frame):
     assert (exact.first_word, exact.last_word, exact.similarity) == (80, 139, 1.0)
 
 
+def test_every_two_different_texts_with_a_common_passage_are_linked(frame):
+    shared = prose(1, 60)
+    rows = [(i, " ".join(prose(100 + i, 80) + shared + prose(200 + i, 40))) for i in range(6)]
+    # A copy of a whole text is linked to the first one that has it.
+    found = {(r.doc_id, r.other_id) for r in passages.repeated_passages(frame([*rows, (6, rows[2][1])])).collect()}
+    assert found == {(i, j) for j in range(6) for i in range(j)} | {(2, 6)}
+
+
 def test_a_common_line_does_not_hide_rarer_passages(frame):
     line, rows = prose(5, 30), []
     for i in range(40):
