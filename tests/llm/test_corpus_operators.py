@@ -77,6 +77,19 @@ def test_every_two_different_texts_with_a_common_passage_are_linked(frame):
     assert found == {(i, j) for j in range(6) for i in range(j)} | {(2, 6)}
 
 
+def test_every_document_lists_its_repeated_passages(spark, tmp_path):
+    shared = prose(1, 60)
+    texts = [prose(100 + i, 10 * i) + shared + prose(200 + i, 40) for i in range(3)]
+    rows = [(i, " ".join(t)) for i, t in enumerate([*texts, texts[0], prose(300, 90)])]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = passages.repeated_document_passages(spark, str(tmp_path)).collect()
+    links = {(0, 1), (0, 2), (1, 2), (0, 3)}
+    assert {(r.doc_id, r.other_id) for r in got} == links | {(b, a) for a, b in links}
+    for r in got:
+        words, others = rows[r.doc_id][1].split(), rows[r.other_id][1].split()
+        assert words[r.first_word : r.last_word + 1] == others[r.other_first : r.other_last + 1]
+
+
 def test_a_common_line_does_not_hide_rarer_passages(frame):
     line, rows = prose(5, 30), []
     for i in range(40):
